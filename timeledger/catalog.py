@@ -10,16 +10,27 @@ as-of date that an empty end date stands for.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from timeledger.operators import entries as E
+from timeledger.operators import estimates as X
+from timeledger.operators import history as H
+from timeledger.operators import overlaps as O
+from timeledger.operators import quality as Q
+from timeledger.operators import suggest as SG
+from timeledger.operators import taskdocs as TD
+from timeledger.plans import jobs as J
+from timeledger.session import work_path
+from timeledger.sources import snapshots as SN
 from timeledger.operators import grid as G
 from timeledger.operators import periods as P
 from timeledger.operators import roster as R
 from timeledger.operators import summaries as S
 from timeledger.operators.versions import current_time_entries as _current
 from timeledger.plans.report import WeeklyReport
-from timeledger.settings import ReportSpec
+from timeledger.settings import ReportSpec, local_instant_ms
 from timeledger.sources.tables import read_table
 
 AS_OF = "2026-07-06"
@@ -184,3 +195,138 @@ def period_labels(spark, base):
 
 def date_spine(spark, base):
     return P.date_spine(_t(spark, base, "report_requests"), AS_OF)
+
+
+# -- entry versions, quality and history ------------------------------------------------
+def repeated_entry_ids(spark, base):
+    return Q.repeated_entry_ids(_t(spark, base, "time_entries"))
+
+
+def running_timers(spark, base):
+    return Q.running_timers(current_time_entries(spark, base))
+
+
+def quarantine_bad_entries(spark, base):
+    return Q.quarantine_bad_entries(_t(spark, base, "time_entries"))
+
+
+def entry_quality_summary(spark, base):
+    return Q.entry_quality_summary(_t(spark, base, "time_entries"))
+
+
+def load_task_docs(spark, base):
+    return TD.load_task_docs(_t(spark, base, "tasks"))
+
+
+def task_redirects(spark, base):
+    return TD.task_redirects(TD.load_task_docs(_t(spark, base, "tasks")))
+
+
+def entries_asof_task_list(spark, base):
+    return TD.entries_asof_task_list(current_time_entries(spark, base), _t(spark, base, "tasks"))
+
+
+def _published(spark, base):
+    return H.publish_enriched_entries(current_time_entries(spark, base), _t(spark, base, "tasks"), STANDARD_SPEC.tz)
+
+
+def publish_enriched_entries(spark, base):
+    return J.publish_entries(
+        current_time_entries(spark, base), _t(spark, base, "tasks"), STANDARD_SPEC.tz, work_path(spark, "published")
+    )
+
+
+def weekly_project_hours(spark, base):
+    return H.weekly_project_hours(_published(spark, base))
+
+
+def team_project_totals(spark, base):
+    return H.team_project_totals(_published(spark, base))
+
+
+def unmatched_entry_hours(spark, base):
+    return H.unmatched_entry_hours(_published(spark, base))
+
+
+def weekly_restatements(spark, base):
+    return H.weekly_restatements(_t(spark, base, "time_entries"), STANDARD_SPEC.tz)
+
+
+def missing_timesheet_days(spark, base):
+    spec = STANDARD_SPEC
+    members = R.first_listing(_t(spark, base, "teams"), spec.team_pos)
+    next_midnight = local_instant_ms(spec.end_day + dt.timedelta(days=1), spec.tz)
+    return H.missing_timesheet_days(
+        _t(spark, base, "time_entries"), members, spec.days, spec.tz, spec.start_ms, next_midnight
+    )
+
+
+def overlapping_user_entries(spark, base):
+    return O.overlapping_user_entries(current_time_entries(spark, base))
+
+
+def approx_distinct_tasks(spark, base):
+    return X.approx_distinct_tasks(current_time_entries(spark, base))
+
+
+def approx_duration_quantiles(spark, base):
+    return X.approx_duration_quantiles(current_time_entries(spark, base))
+
+
+def suggest_entry_project(spark, base):
+    return SG.suggest_entry_project(current_time_entries(spark, base), _published(spark, base))
+
+
+# -- responses, merges and snapshots ----------------------------------------------------------
+def ingest_entry_responses(spark, base):
+    landed, quarantine = work_path(spark, "landed"), work_path(spark, "quarantine")
+    J.land_responses(_t(spark, base, "entry_responses"), landed, quarantine)
+    return J.read_landed(spark, landed)
+
+
+def upsert_time_entries(spark, base):
+    landed, quarantine = work_path(spark, "landed"), work_path(spark, "quarantine")
+    J.land_responses(_t(spark, base, "entry_responses"), landed, quarantine)
+    return J.merge_into_entries(_t(spark, base, "time_entries"), J.read_landed(spark, landed), work_path(spark, "merged"))
+
+
+def write_entries_snapshot(spark, base):
+    path = work_path(spark, "snapshots", "time_entries")
+    SN.write_entries_snapshot(weekly_report(spark, base).selected, path)
+    return SN.read_entries_snapshot(spark, path)
+
+
+def write_tasks_snapshot(spark, base):
+    path = work_path(spark, "snapshots", "tasks")
+    SN.write_tasks_snapshot(weekly_report(spark, base).lookups, path)
+    return SN.read_tasks_snapshot(spark, path)
+
+
+# -- report files and whole runs ----------------------------------------------------------------
+def export_task_reports(spark, base):
+    return J.export_task_reports(weekly_report(spark, base), work_path(spark, "task_reports"))
+
+
+def export_daily_timesheets(spark, base):
+    return J.export_daily_timesheets(weekly_report(spark, base), work_path(spark, "daily_timesheets"))
+
+
+def export_instant_timesheets(spark, base):
+    return J.export_instant_timesheets(weekly_report(spark, base), work_path(spark, "instant_timesheets"))
+
+
+def timesheet_report_job(spark, base):
+    return J.timesheet_report_job(weekly_report(spark, base), work_path(spark, "weekly_run")).files
+
+
+def report_requests_batch(spark, base):
+    return J.run_report_requests(
+        _t(spark, base, "time_entries"), _t(spark, base, "teams"), _t(spark, base, "tasks"),
+        _t(spark, base, "report_requests"), AS_OF, work_path(spark, "requests"),
+    )
+
+
+def project_share_all_teams(spark, base):
+    return J.project_share_all_teams(
+        _t(spark, base, "time_entries"), _t(spark, base, "teams"), _t(spark, base, "tasks"), STANDARD_SPEC
+    )
