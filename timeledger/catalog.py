@@ -31,7 +31,9 @@ from timeledger.operators import summaries as S
 from timeledger.operators.versions import current_time_entries as _current
 from timeledger.plans.report import WeeklyReport
 from timeledger.settings import ReportSpec, local_instant_ms
-from timeledger.sources.tables import read_table
+from timeledger.sources.tables import read_table, table_path
+from timeledger.streaming import daily_hours as ST_D
+from timeledger.streaming import ingest as ST_I
 
 AS_OF = "2026-07-06"
 STANDARD_SPEC = ReportSpec(
@@ -330,3 +332,41 @@ def project_share_all_teams(spark, base):
     return J.project_share_all_teams(
         _t(spark, base, "time_entries"), _t(spark, base, "teams"), _t(spark, base, "tasks"), STANDARD_SPEC
     )
+
+
+# -- streaming ----------------------------------------------------------------------------------
+def stream_ingest_entry_responses(spark, base):
+    landed, quarantine = work_path(spark, "stream_landed"), work_path(spark, "stream_quarantine")
+    stream = ST_I.response_stream(spark, _stream_glob(base, "entry_responses"))
+    query = ST_I.start_response_ingest(stream, landed, quarantine, work_path(spark, "checkpoints"))
+    query.awaitTermination()
+    return read_parts_landed(spark, landed)
+
+
+def stream_upsert_entries(spark, base):
+    landed, quarantine = work_path(spark, "stream_landed"), work_path(spark, "stream_quarantine")
+    stream = ST_I.response_stream(spark, _stream_glob(base, "entry_responses"))
+    query = ST_I.start_response_ingest(stream, landed, quarantine, work_path(spark, "checkpoints"))
+    query.awaitTermination()
+    return J.merge_into_entries(
+        _t(spark, base, "time_entries"), read_parts_landed(spark, landed), work_path(spark, "merged")
+    )
+
+
+def stream_daily_user_hours(spark, base):
+    deltas = work_path(spark, "daily_deltas")
+    stream = ST_D.entry_stream(spark, _stream_glob(base, "time_entries"))
+    query = ST_D.start_daily_user_hours(stream, STANDARD_SPEC.tz, deltas, work_path(spark, "checkpoints"))
+    query.awaitTermination()
+    return ST_D.daily_user_hours(spark, deltas)
+
+
+def _stream_glob(base, name):
+    """A file-stream path for a saved table: a glob, so a table stored as one file streams too."""
+    return table_path(base, name) + "*"
+
+
+def read_parts_landed(spark, landed):
+    from timeledger.sources.versioned import read_parts
+
+    return read_parts(spark, landed, "batch", J.LANDED_SCHEMA).select(*J.LANDED_COLUMNS)
