@@ -190,8 +190,13 @@ FROM ({CURRENT_TIME_ENTRIES}) c WHERE "end" IS NULL
 """
 
 LOAD_TASK_DOCS = """
-SELECT lookup_id, id, name, list.id AS list_id, list.name AS list_name, folder.id AS folder_id,
-    space.id AS space_id, fetched_at, id IS NULL AS failed, err
+SELECT lookup_id, id,
+    CASE WHEN id IS NOT NULL THEN name END AS name,
+    CASE WHEN id IS NOT NULL THEN list.id END AS list_id,
+    CASE WHEN id IS NOT NULL THEN list.name END AS list_name,
+    CASE WHEN id IS NOT NULL THEN folder.id END AS folder_id,
+    CASE WHEN id IS NOT NULL THEN space.id END AS space_id,
+    fetched_at, id IS NULL AS failed, err
 FROM (SELECT *, row_number() OVER (PARTITION BY lookup_id ORDER BY fetched_at DESC) AS rn FROM tasks)
 WHERE rn = 1
 """
