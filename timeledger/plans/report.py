@@ -6,8 +6,11 @@
     flat entries LEFT JOIN task dimension --> report rows (enriched)
     report rows --> project share, task report, timesheet grids
 
-Nothing is collected to the driver; each property is a lazy DataFrame, and
-``persist_rows`` lets a caller writing several reports reuse the report rows.
+Nothing is collected to the driver. The selected entries (the period's
+current entries of the selected members) are checkpointed once per run in the
+shared checkpoint folder, so the history is scanned and de-duplicated once and
+every report branch (flattening, the referenced tasks, counts, snapshots) reads
+that small result; the other properties are lazy DataFrames.
 """
 
 from __future__ import annotations
@@ -24,17 +27,21 @@ from timeledger.operators import summaries as S
 from timeledger.operators.periods import in_period
 from timeledger.operators.roster import filter_assignees
 from timeledger.operators.versions import current_entries_where
+from timeledger.session import reliable_checkpoint
 from timeledger.settings import ReportSpec
 
 
 class WeeklyReport:
     """Lazy DataFrames of one report run over the saved tables."""
 
-    def __init__(self, time_entries: DataFrame, teams: DataFrame, tasks: DataFrame, spec: ReportSpec):
+    def __init__(
+        self, time_entries: DataFrame, teams: DataFrame, tasks: DataFrame, spec: ReportSpec, materialize: bool = True
+    ):
         self.time_entries = time_entries
         self.teams = teams
         self.tasks = tasks
         self.spec = spec
+        self.materialize = materialize
 
     # -- selection ---------------------------------------------------------
     @cached_property
@@ -45,7 +52,8 @@ class WeeklyReport:
     @cached_property
     def selected(self) -> DataFrame:
         """Entries of the period whose user is a selected member, blocked ones included."""
-        return filter_assignees(self.in_period, self.teams, self.spec.team_pos, self.spec.member_no)
+        selected = filter_assignees(self.in_period, self.teams, self.spec.team_pos, self.spec.member_no)
+        return reliable_checkpoint(selected) if self.materialize else selected
 
     @cached_property
     def report_entries(self) -> DataFrame:
