@@ -54,35 +54,39 @@ def _versions(entries: DataFrame, tz: str) -> DataFrame:
     )
 
 
-def _replace_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one entry; emit (retraction, addition) when it changes."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values(["fetched_us", "response_id", "entry_pos"]).iloc[-1]
-    order = (int(newest["fetched_us"]), int(newest["response_id"]), int(newest["entry_pos"]))
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1], old[2]) >= order:
-        return
-    out = []
-    if old is not None and old[6]:
-        out.append((old[3], old[4], -old[5], -1))
-    counted = all(pd.notna(newest[c]) for c in ("user_id", "day", "duration_ms"))
-    if counted:
-        out.append((newest["user_id"], int(newest["day"]), int(newest["duration_ms"]), 1))
-    state.update((
-        order[0], order[1], order[2],
-        newest["user_id"] if pd.notna(newest["user_id"]) else None,
-        int(newest["day"]) if pd.notna(newest["day"]) else None,
-        int(newest["duration_ms"]) if pd.notna(newest["duration_ms"]) else None,
-        counted,
-    ))
-    if out:
-        yield pd.DataFrame(out, columns=["user_id", "day", "delta_ms", "delta_n"])
-
-
 def start_daily_user_hours(
     entries: DataFrame, tz: str, deltas_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start maintaining per-user daily deltas from an entry stream."""
+    """Start maintaining per-user daily deltas from an entry stream.
+
+    The state function is defined here so that it is shipped to the workers
+    with the job rather than imported there.
+    """
+
+    def _replace_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Keep the newest version of one entry; emit (retraction, addition) when it changes."""
+        rows = pd.concat(list(batches), ignore_index=True)
+        newest = rows.sort_values(["fetched_us", "response_id", "entry_pos"]).iloc[-1]
+        order = (int(newest["fetched_us"]), int(newest["response_id"]), int(newest["entry_pos"]))
+        old = state.get if state.exists else None
+        if old is not None and (old[0], old[1], old[2]) >= order:
+            return
+        out = []
+        if old is not None and old[6]:
+            out.append((old[3], old[4], -old[5], -1))
+        counted = all(pd.notna(newest[c]) for c in ("user_id", "day", "duration_ms"))
+        if counted:
+            out.append((newest["user_id"], int(newest["day"]), int(newest["duration_ms"]), 1))
+        state.update((
+            order[0], order[1], order[2],
+            newest["user_id"] if pd.notna(newest["user_id"]) else None,
+            int(newest["day"]) if pd.notna(newest["day"]) else None,
+            int(newest["duration_ms"]) if pd.notna(newest["duration_ms"]) else None,
+            counted,
+        ))
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "day", "delta_ms", "delta_n"])
+
     deltas = _versions(entries, tz).groupBy("id").applyInPandasWithState(
         _replace_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
