@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeledger.functions.parsing import int_text
+from timeledger.session import reliable_checkpoint
 
 BASE_BUCKET_MS = 3_600_000
 LEVEL_FACTOR = 32
@@ -43,6 +44,8 @@ def overlapping_user_entries(current: DataFrame) -> DataFrame:
         int_text("duration").alias("d"),
     ).where(F.col("user_id").isNotNull() & F.col("s").isNotNull() & (F.col("d") > 0))
     intervals = intervals.withColumn("e", F.try_add(F.col("s"), F.col("d"))).where(F.col("e").isNotNull())
+    # Read twice below (levels in use, then the join): materialise once.
+    intervals = reliable_checkpoint(intervals)
 
     # Finest level whose buckets cut the interval into at most MAX_SPAN pieces.
     levels = F.filter(F.sequence(F.lit(0), F.lit(MAX_LEVEL)), lambda k: _span(k) <= MAX_SPAN)
