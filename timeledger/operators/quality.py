@@ -23,7 +23,7 @@ def entry_reasons(df: DataFrame) -> DataFrame:
         "bad_end": F.col("end").isNotNull() & end.isNull(),
         "running": F.col("end").isNull(),
         "negative_duration": duration < 0,
-        "duration_mismatch": (end - start) != duration,
+        "duration_mismatch": (end.cast("decimal(20,0)") - start.cast("decimal(20,0)")) != duration,
         "no_task": F.col("task").isNull(),
         "bad_task": F.col("task").isNotNull() & (F.col("task") != "0") & ~is_task_object("task"),
         "no_user": F.col("user").isNull() | F.col("user.id").isNull(),

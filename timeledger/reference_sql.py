@@ -201,6 +201,87 @@ FROM (SELECT *, row_number() OVER (PARTITION BY lookup_id ORDER BY fetched_at DE
 WHERE rn = 1
 """
 
+# Every current unblocked entry with an integer start, joined to its task's latest document.
+PUBLISHED_STEPS = r"""
+WITH cur AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, entry_pos DESC) AS rn
+        FROM time_entries) WHERE rn = 1
+),
+ent AS (
+    SELECT id AS time_id, team_id, "user".id AS user_id, "user".username AS user_name,
+        CASE WHEN json_valid(task) AND json_type(task) = 'OBJECT' THEN json_extract_string(task, '$.id') END AS task_id,
+        CASE WHEN json_valid(task) AND json_type(task) = 'OBJECT' THEN json_extract_string(task, '$.name') END AS task_name,
+        TRY_CAST(regexp_extract(start, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS start_ms,
+        TRY_CAST(regexp_extract(duration, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS time_duration
+    FROM cur
+),
+docs AS (
+    SELECT id, list.id AS list_id, list.name AS list_name, folder.id AS folder_id, space.id AS space_id
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, lookup_id ASC) AS rn
+          FROM tasks WHERE id IS NOT NULL)
+    WHERE rn = 1
+),
+pub AS (
+    SELECT e.time_id, e.team_id, e.user_id, e.user_name, e.task_id, e.task_name, d.list_id, d.list_name,
+        d.folder_id, d.space_id, e.start_ms,
+        CAST(timezone('America/Sao_Paulo', make_timestamptz(e.start_ms * 1000)) AS DATE) AS local_date,
+        e.time_duration, e.time_duration / 3600000.0 AS hours
+    FROM ent e LEFT JOIN docs d ON e.task_id = d.id
+    WHERE e.task_id IS NOT NULL AND e.start_ms IS NOT NULL
+)
+"""
+
+PUBLISH_ENRICHED_ENTRIES = PUBLISHED_STEPS + "SELECT * FROM pub"
+
+WEEKLY_PROJECT_HOURS = PUBLISHED_STEPS + """
+SELECT CAST(date_trunc('week', local_date) AS DATE) AS week_start, user_name, list_name,
+    sum(time_duration) / 3600000.0 AS hours, count(*)::BIGINT AS n_entries
+FROM pub WHERE user_name IS NOT NULL AND list_name IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TEAM_PROJECT_TOTALS = PUBLISHED_STEPS + """
+SELECT team_id, list_name, sum(time_duration) / 3600000.0 AS hours,
+    count(DISTINCT user_id)::BIGINT AS n_users, count(*)::BIGINT AS n_entries
+FROM pub WHERE list_name IS NOT NULL GROUP BY team_id, list_name
+"""
+
+UNMATCHED_ENTRY_HOURS = PUBLISHED_STEPS + """
+SELECT user_id, min(user_name) AS user_name, count(*)::BIGINT AS n_entries,
+    sum(time_duration) / 3600000.0 AS hours, count(DISTINCT task_id)::BIGINT AS n_tasks
+FROM pub WHERE list_name IS NULL GROUP BY user_id
+"""
+
+QUARANTINE_BAD_ENTRIES = r"""
+WITH parsed AS (
+    SELECT response_id, entry_pos, id, task, "end", "user",
+        TRY_CAST(regexp_extract(start, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS s,
+        TRY_CAST(regexp_extract("end", '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS e,
+        TRY_CAST(regexp_extract(duration, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS d,
+        coalesce(json_valid(task) AND json_type(task) = 'OBJECT'
+                 AND json_extract_string(task, '$.id') IS NOT NULL, false) AS task_object
+    FROM time_entries
+),
+checked AS (
+    SELECT response_id, entry_pos, id, list_sort(list_filter([
+        CASE WHEN s IS NULL THEN 'bad_start' END,
+        CASE WHEN d IS NULL THEN 'bad_duration' END,
+        CASE WHEN "end" IS NOT NULL AND e IS NULL THEN 'bad_end' END,
+        CASE WHEN "end" IS NULL THEN 'running' END,
+        CASE WHEN d < 0 THEN 'negative_duration' END,
+        CASE WHEN e::HUGEINT - s::HUGEINT <> d THEN 'duration_mismatch' END,
+        CASE WHEN task IS NULL THEN 'no_task' END,
+        CASE WHEN task IS NOT NULL AND task <> '0' AND NOT task_object THEN 'bad_task' END,
+        CASE WHEN "user" IS NULL OR "user".id IS NULL THEN 'no_user' END
+    ], lambda x: x IS NOT NULL)) AS reasons
+    FROM parsed
+)
+SELECT DISTINCT ON (response_id, entry_pos) response_id, entry_pos, id, reasons
+FROM checked WHERE len(reasons) > 0
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -229,4 +310,9 @@ ALL = {
     "repeated_entry_ids": REPEATED_ENTRY_IDS,
     "running_timers": RUNNING_TIMERS,
     "load_task_docs": LOAD_TASK_DOCS,
+    "publish_enriched_entries": PUBLISH_ENRICHED_ENTRIES,
+    "weekly_project_hours": WEEKLY_PROJECT_HOURS,
+    "team_project_totals": TEAM_PROJECT_TOTALS,
+    "unmatched_entry_hours": UNMATCHED_ENTRY_HOURS,
+    "quarantine_bad_entries": QUARANTINE_BAD_ENTRIES,
 }
