@@ -282,6 +282,100 @@ SELECT DISTINCT ON (response_id, entry_pos) response_id, entry_pos, id, reasons
 FROM checked WHERE len(reasons) > 0
 """
 
+LOCALIZE_TIMES = REPORT_STEPS + """
+SELECT time_id,
+    timezone('America/Sao_Paulo', make_timestamptz(start_ms * 1000)) AS start_local,
+    timezone('America/Sao_Paulo', make_timestamptz(end_ms * 1000)) AS end_local,
+    CAST(timezone('America/Sao_Paulo', make_timestamptz(start_ms * 1000)) AS DATE) AS local_date
+FROM flat
+"""
+
+# Report rows with a project, plus a zero-hour row per user and day of the period.
+PADDED_STEPS = REPORT_STEPS + """
+, users AS (SELECT DISTINCT user_name FROM rows WHERE user_name IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-03-02', DATE '2026-03-16', INTERVAL 1 DAY) t(d)),
+padded AS (
+    SELECT user_name, list_name, make_timestamptz(start_ms * 1000) AS time_start, time_duration, false AS is_padding
+    FROM rows WHERE user_name IS NOT NULL AND list_name IS NOT NULL
+    UNION ALL
+    SELECT u.user_name, NULL, make_timestamptz(year(d.day), month(d.day), day(d.day), 0, 0, 0, 'America/Sao_Paulo'),
+        0, true
+    FROM users u, days d
+)
+"""
+
+PAD_ENTRIES = PADDED_STEPS + """
+SELECT user_name, list_name, time_start, time_duration / 3600000.0 AS hours, is_padding FROM padded
+"""
+
+TIMESHEET_BY_INSTANT = PADDED_STEPS + """
+SELECT user_name, list_name, time_start AS slot, sum(time_duration) / 3600000.0 AS hours,
+    grouping(list_name) = 1 AS all_projects, grouping(time_start) = 1 AS all_slots
+FROM padded
+GROUP BY GROUPING SETS ((user_name, list_name, time_start), (user_name, list_name), (user_name, time_start), (user_name))
+HAVING grouping(list_name) = 1 OR list_name IS NOT NULL
+"""
+
+DAILY_TIMESHEET = PADDED_STEPS + """
+SELECT user_name, list_name, day, sum(time_duration) / 3600000.0 AS hours,
+    grouping(list_name) = 1 AS all_projects, grouping(day) = 1 AS all_days
+FROM (SELECT *, CAST(timezone('America/Sao_Paulo', time_start) AS DATE) AS day FROM padded)
+GROUP BY GROUPING SETS ((user_name, list_name, day), (user_name, list_name), (user_name, day), (user_name))
+HAVING grouping(list_name) = 1 OR list_name IS NOT NULL
+"""
+
+ORDER_TIMESHEET = f"""
+SELECT row_number() OVER (ORDER BY user_name COLLATE "C", all_projects, list_name COLLATE "C", all_days, day)::BIGINT
+    AS pos, user_name, list_name, day, hours, all_projects, all_days
+FROM ({DAILY_TIMESHEET}) g
+"""
+
+BLANK_CELLS = f"""
+WITH grid AS ({DAILY_TIMESHEET}),
+line AS (
+    SELECT DISTINCT user_name, list_name, false AS all_projects FROM grid WHERE NOT all_projects
+    UNION ALL
+    SELECT DISTINCT user_name, NULL, true FROM grid WHERE all_projects
+),
+col AS (
+    SELECT CAST(d AS DATE) AS day, false AS all_days
+    FROM range(DATE '2026-03-02', DATE '2026-03-16', INTERVAL 1 DAY) t(d)
+    UNION ALL SELECT NULL, true
+)
+SELECT l.user_name, l.list_name, l.all_projects, c.day, c.all_days,
+    CASE WHEN g.user_name IS NULL OR g.hours IS NULL THEN '' ELSE CAST(g.hours AS VARCHAR) END AS cell
+FROM line l CROSS JOIN col c
+LEFT JOIN grid g ON g.user_name = l.user_name AND g.list_name IS NOT DISTINCT FROM l.list_name
+    AND g.all_projects = l.all_projects AND g.day IS NOT DISTINCT FROM c.day AND g.all_days = c.all_days
+"""
+
+SUMMARY_LINES = f"""
+SELECT user_name, list_name, upper(user_name) AS header,
+    '### ' || CASE WHEN length(list_name) < 20 THEN rpad(list_name, 20, ' ') ELSE list_name END
+    || ' | ' || CASE WHEN length(h) < 4 THEN lpad(h, 4, ' ') ELSE h END
+    || ' hrs | ' || CASE WHEN length(p) < 6 THEN lpad(p, 6, ' ') ELSE p END AS line
+FROM (SELECT *, coalesce(printf('%.1f', hours), 'nan') AS h, coalesce(printf('%.2f', share * 100.0), 'nan') || '%' AS p
+      FROM ({PROJECT_SHARE}) s0) s
+"""
+
+REPORT_FILE_NAMES = REPORT_STEPS + """
+SELECT u.user_name, l.lang,
+    u.user_name || ' - ' || CASE WHEN l.lang = 'en' THEN 'tasks' ELSE 'tarefas' END || ' Mar 02 - Mar 15.csv' AS tasks_file,
+    u.user_name || ' - timesheet Mar 02 - Mar 15.csv' AS timesheet_file
+FROM (SELECT DISTINCT user_name FROM rows WHERE user_name IS NOT NULL) u
+CROSS JOIN (VALUES ('pt'), ('en')) l(lang)
+"""
+
+WRITE_ENTRIES_SNAPSHOT = REPORT_STEPS + """
+SELECT id, task, description, start, "end", duration, "user" FROM sel
+"""
+
+WRITE_TASKS_SNAPSHOT = REPORT_STEPS + """
+SELECT lookup_id, id, list_id, list_name, folder_id, space_id FROM lookups
+"""
+
+EXPORT_TASK_REPORTS = TASK_REPORT_ROWS
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -315,4 +409,15 @@ ALL = {
     "team_project_totals": TEAM_PROJECT_TOTALS,
     "unmatched_entry_hours": UNMATCHED_ENTRY_HOURS,
     "quarantine_bad_entries": QUARANTINE_BAD_ENTRIES,
+    "localize_times": LOCALIZE_TIMES,
+    "pad_entries": PAD_ENTRIES,
+    "timesheet_by_instant": TIMESHEET_BY_INSTANT,
+    "daily_timesheet": DAILY_TIMESHEET,
+    "order_timesheet": ORDER_TIMESHEET,
+    "blank_cells": BLANK_CELLS,
+    "summary_lines": SUMMARY_LINES,
+    "report_file_names": REPORT_FILE_NAMES,
+    "write_entries_snapshot": WRITE_ENTRIES_SNAPSHOT,
+    "write_tasks_snapshot": WRITE_TASKS_SNAPSHOT,
+    "export_task_reports": EXPORT_TASK_REPORTS,
 }
