@@ -148,4 +148,4 @@ def missing_timesheet_days(
         F.col("user.id").alias("user_id"), local_date_of_ms(int_text("start"), tz).alias("day")
     ).distinct()
     expected = members.select("user_id", "username", F.explode(days_literal(weekdays)).alias("day"))
-    return expected.join(logged, ["user_id", "day"], "left_anti")
+    return expected.join(logged, ["user_id", "day"], "left_anti").select("user_id", "username", "day")

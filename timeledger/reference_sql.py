@@ -376,6 +376,81 @@ SELECT lookup_id, id, list_id, list_name, folder_id, space_id FROM lookups
 
 EXPORT_TASK_REPORTS = TASK_REPORT_ROWS
 
+# Each request's period days and bounds in its own zone; an empty end means 2026-07-06.
+REQUEST_PERIODS = r"""
+WITH parts AS (
+    SELECT request_id, tz,
+        regexp_replace(start_date, '^\s+|\s+$', '', 'g') AS s_txt,
+        regexp_replace(end_date, '^\s+|\s+$', '', 'g') AS e_txt
+    FROM report_requests
+),
+days AS (
+    SELECT request_id, tz,
+        TRY_CAST(regexp_extract(s_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 1) || '-'
+            || lpad(regexp_extract(s_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 2), 2, '0') || '-'
+            || lpad(regexp_extract(s_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 3), 2, '0') AS DATE) AS start_day,
+        CASE WHEN e_txt = '' THEN DATE '2026-07-06' ELSE
+        TRY_CAST(regexp_extract(e_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 1) || '-'
+            || lpad(regexp_extract(e_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 2), 2, '0') || '-'
+            || lpad(regexp_extract(e_txt, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$', 3), 2, '0') AS DATE) END AS end_day
+    FROM parts
+),
+bounds AS (
+    SELECT request_id, tz, start_day, end_day,
+        epoch_ms(make_timestamptz(year(start_day), month(start_day), day(start_day), 0, 0, 0, tz)) AS start_ms,
+        epoch_ms(make_timestamptz(year(end_day), month(end_day), day(end_day), 23, 59, 59, tz)) AS end_ms
+    FROM days
+)
+"""
+
+PERIOD_BOUNDS = REQUEST_PERIODS + "SELECT request_id, start_day, end_day, start_ms, end_ms FROM bounds"
+
+PERIOD_LABELS = REQUEST_PERIODS + """
+SELECT request_id,
+    strftime(CAST(timezone(tz, make_timestamptz(start_ms * 1000)) AS DATE), '%b %d') AS start_label,
+    strftime(CAST(timezone(tz, make_timestamptz(end_ms * 1000)) AS DATE), '%b %d') AS end_label,
+    strftime(CAST(timezone(tz, make_timestamptz(end_ms * 1000)) AS DATE), '%Y-%m-%d') AS end_text
+FROM bounds WHERE start_ms IS NOT NULL AND end_ms IS NOT NULL
+"""
+
+DATE_SPINE = REQUEST_PERIODS + """
+SELECT request_id, CAST(d AS DATE) AS day,
+    make_timestamptz(year(CAST(d AS DATE)), month(CAST(d AS DATE)), day(CAST(d AS DATE)), 0, 0, 0, tz) AS midnight
+FROM bounds, LATERAL (SELECT unnest(generate_series(start_day, end_day, INTERVAL 1 DAY)) AS d) g
+WHERE start_day <= end_day
+"""
+
+USER_DIRECTORY = f"""
+WITH m AS (
+    SELECT t.team_pos, n.* FROM ({NUMBER_MEMBERS}) n JOIN teams t USING (team_id)
+)
+SELECT user_id,
+    arg_min(username, {{'p': team_pos, 'n': member_no}}) AS username,
+    lower(regexp_replace(arg_min(email, {{'p': team_pos, 'n': member_no}}), '^\\s+|\\s+$', '', 'g')) AS email_norm,
+    list_sort(list_distinct(list(team_id))) AS team_ids,
+    count(DISTINCT team_id)::INTEGER AS n_teams
+FROM m WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+MISSING_TIMESHEET_DAYS = CURRENT_TIME_ENTRIES.replace("SELECT * EXCLUDE (rn) FROM (", "WITH cur AS (SELECT * EXCLUDE (rn) FROM (", 1) + f"""),
+members AS (
+    SELECT user_id, arg_min(username, member_no) AS username FROM ({TEAM_MEMBERS}) tm
+    WHERE user_id IS NOT NULL GROUP BY user_id
+),
+days AS (
+    SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-03-02', DATE '2026-03-16', INTERVAL 1 DAY) t(d)
+    WHERE dayofweek(CAST(d AS DATE)) BETWEEN 1 AND 5
+),
+logged AS (
+    SELECT DISTINCT "user".id AS user_id,
+        CAST(timezone('America/Sao_Paulo', make_timestamptz(
+            TRY_CAST(regexp_extract(start, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) * 1000)) AS DATE) AS day
+    FROM cur WHERE TRY_CAST(regexp_extract(start, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) IS NOT NULL
+)
+SELECT m.user_id, m.username, d.day FROM members m CROSS JOIN days d
+WHERE NOT EXISTS (SELECT 1 FROM logged l WHERE l.user_id = m.user_id AND l.day = d.day)
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -420,4 +495,9 @@ ALL = {
     "write_entries_snapshot": WRITE_ENTRIES_SNAPSHOT,
     "write_tasks_snapshot": WRITE_TASKS_SNAPSHOT,
     "export_task_reports": EXPORT_TASK_REPORTS,
+    "period_bounds": PERIOD_BOUNDS,
+    "period_labels": PERIOD_LABELS,
+    "date_spine": DATE_SPINE,
+    "user_directory": USER_DIRECTORY,
+    "missing_timesheet_days": MISSING_TIMESHEET_DAYS,
 }

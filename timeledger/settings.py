@@ -14,7 +14,7 @@ import re
 from dataclasses import dataclass, field
 from zoneinfo import ZoneInfo
 
-_DAY_TEXT = re.compile(r"^\s*(\d{1,4})-(\d{1,2})-(\d{1,2})\s*$")
+_DAY_TEXT = re.compile(r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})\s*$")
 
 
 def parse_day(text: str | None) -> dt.date | None:
