@@ -451,6 +451,103 @@ SELECT m.user_id, m.username, d.day FROM members m CROSS JOIN days d
 WHERE NOT EXISTS (SELECT 1 FROM logged l WHERE l.user_id = m.user_id AND l.day = d.day)
 """
 
+# Integer fields of every saved entry version.
+ENTRY_VERSIONS = r"""
+WITH v AS (
+    SELECT id, task, fetched_at, response_id, entry_pos, team_id, "user".id AS user_id,
+        TRY_CAST(regexp_extract(start, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS s,
+        TRY_CAST(regexp_extract(duration, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS d
+    FROM time_entries
+),
+cur AS (
+    SELECT * FROM v QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, entry_pos DESC) = 1
+)
+"""
+
+WEEKLY_RESTATEMENTS = ENTRY_VERSIONS + """
+, vw AS (
+    SELECT *, CAST(date_trunc('week', CAST(timezone('America/Sao_Paulo', make_timestamptz(s * 1000)) AS DATE)) AS DATE) AS wk
+    FROM v
+),
+weeks AS (SELECT DISTINCT wk FROM vw WHERE wk IS NOT NULL),
+seen AS (
+    SELECT w.wk AS report_week, x.* FROM weeks w JOIN vw x
+        ON epoch_ms(x.fetched_at) < epoch_ms(CAST(w.wk + INTERVAL 14 DAY AS TIMESTAMP))
+    QUALIFY row_number() OVER (
+        PARTITION BY w.wk, x.id ORDER BY x.fetched_at DESC, x.response_id DESC, x.entry_pos DESC) = 1
+),
+reported AS (
+    SELECT user_id, report_week AS week_start, sum(d) AS ms FROM seen
+    WHERE wk = report_week AND user_id IS NOT NULL AND s IS NOT NULL GROUP BY 1, 2
+),
+final AS (
+    SELECT user_id,
+        CAST(date_trunc('week', CAST(timezone('America/Sao_Paulo', make_timestamptz(s * 1000)) AS DATE)) AS DATE) AS week_start,
+        sum(d) AS ms
+    FROM cur WHERE user_id IS NOT NULL AND s IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT coalesce(r.user_id, f.user_id) AS user_id, coalesce(r.week_start, f.week_start) AS week_start,
+    coalesce(r.ms, 0)::BIGINT AS reported_ms, coalesce(f.ms, 0)::BIGINT AS final_ms
+FROM reported r FULL JOIN final f ON r.user_id = f.user_id AND r.week_start = f.week_start
+WHERE coalesce(r.ms, 0) <> coalesce(f.ms, 0)
+"""
+
+OVERLAPPING_USER_ENTRIES = ENTRY_VERSIONS + """
+, iv AS (
+    SELECT id, user_id, s, s::HUGEINT + d AS e FROM cur
+    WHERE user_id IS NOT NULL AND s IS NOT NULL AND d > 0
+)
+SELECT a.user_id, a.id AS time_id_a, b.id AS time_id_b, (least(a.e, b.e) - greatest(a.s, b.s))::BIGINT AS overlap_ms
+FROM iv a JOIN iv b ON a.user_id = b.user_id AND a.id < b.id
+WHERE least(a.e, b.e) - greatest(a.s, b.s) >= 1
+"""
+
+ENTRIES_ASOF_TASK_LIST = ENTRY_VERSIONS + """
+, e AS (
+    SELECT id AS time_id, json_extract_string(task, '$.id') AS task_id, fetched_at FROM cur
+    WHERE json_valid(task) AND json_type(task) = 'OBJECT' AND json_extract_string(task, '$.id') IS NOT NULL
+),
+docs AS (
+    SELECT DISTINCT id, lookup_id, fetched_at, list.id AS list_id, list.name AS list_name
+    FROM tasks WHERE id IS NOT NULL
+),
+m AS (
+    SELECT e.*, docs.fetched_at AS doc_fetched_at, docs.list_id, docs.list_name,
+        row_number() OVER (PARTITION BY e.time_id ORDER BY docs.fetched_at DESC, docs.lookup_id ASC) AS rn
+    FROM e LEFT JOIN docs ON docs.id = e.task_id AND docs.fetched_at <= e.fetched_at
+)
+SELECT time_id, task_id, fetched_at, doc_fetched_at, list_id, list_name FROM m WHERE rn = 1
+"""
+
+TASK_REDIRECTS = f"""
+WITH RECURSIVE docs AS ({LOAD_TASK_DOCS}),
+edges AS (SELECT lookup_id AS src, id AS dst FROM docs WHERE NOT failed AND id <> lookup_id),
+walk(start_id, cur, hops, visited) AS (
+    SELECT src, dst, 1, [src, dst] FROM edges
+    UNION ALL
+    SELECT w.start_id, e.dst, w.hops + 1, list_append(w.visited, e.dst)
+    FROM walk w JOIN edges e ON e.src = w.cur
+    WHERE NOT list_contains(w.visited, e.dst)
+),
+ends AS (SELECT start_id, cur, hops FROM walk WHERE cur NOT IN (SELECT src FROM edges))
+SELECT e.src AS lookup_id, ends.cur AS final_id, ends.hops::INTEGER AS hops
+FROM edges e LEFT JOIN ends ON ends.start_id = e.src
+"""
+
+ENTRY_QUALITY_SUMMARY = QUARANTINE_BAD_ENTRIES.replace(
+    "SELECT response_id, entry_pos, id, task,", "SELECT response_id, entry_pos, id, team_id, task,"
+).replace(
+    "SELECT response_id, entry_pos, id, list_sort(", "SELECT response_id, entry_pos, id, team_id, list_sort("
+).replace(
+    """SELECT DISTINCT ON (response_id, entry_pos) response_id, entry_pos, id, reasons
+FROM checked WHERE len(reasons) > 0""",
+    """SELECT team_id, reason, count(DISTINCT (response_id, entry_pos))::BIGINT AS n_rows
+FROM (SELECT team_id, response_id, entry_pos, unnest(reasons) AS reason FROM checked)
+GROUP BY team_id, reason""",
+)
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -500,4 +597,9 @@ ALL = {
     "date_spine": DATE_SPINE,
     "user_directory": USER_DIRECTORY,
     "missing_timesheet_days": MISSING_TIMESHEET_DAYS,
+    "weekly_restatements": WEEKLY_RESTATEMENTS,
+    "overlapping_user_entries": OVERLAPPING_USER_ENTRIES,
+    "entries_asof_task_list": ENTRIES_ASOF_TASK_LIST,
+    "task_redirects": TASK_REDIRECTS,
+    "entry_quality_summary": ENTRY_QUALITY_SUMMARY,
 }
