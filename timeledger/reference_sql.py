@@ -548,6 +548,137 @@ FROM (SELECT team_id, response_id, entry_pos, unnest(reasons) AS reason FROM che
 GROUP BY team_id, reason""",
 )
 
+INGEST_ENTRY_RESPONSES = r"""
+WITH good AS (
+    SELECT response_id, team_id, fetched_at, body FROM entry_responses
+    WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
+),
+el AS (
+    SELECT response_id, team_id, fetched_at, i::INTEGER AS entry_pos, json_extract(body, '$.data[' || i || ']') AS e
+    FROM good, range(CAST(json_array_length(body, '$.data') AS BIGINT)) t(i)
+),
+f AS (
+    SELECT *, coalesce(json_extract_string(e, '$.task') = '0', false) AS blocked FROM el
+)
+SELECT response_id, entry_pos,
+    json_extract_string(e, '$.id') AS id,
+    CASE WHEN NOT blocked THEN json_extract_string(e, '$.task.id') END AS task_id,
+    CASE WHEN NOT blocked THEN json_extract_string(e, '$.task.name') END AS task_name,
+    blocked AS task_blocked,
+    json_extract_string(e, '$.description') AS description,
+    TRY_CAST(regexp_extract(json_extract_string(e, '$.start'), '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS start_ms,
+    TRY_CAST(regexp_extract(json_extract_string(e, '$.end'), '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS end_ms,
+    TRY_CAST(regexp_extract(json_extract_string(e, '$.duration'), '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS duration_ms,
+    json_extract_string(e, '$.user.id') AS user_id,
+    json_extract_string(e, '$.user.username') AS user_name,
+    CASE lower(trim(json_extract_string(e, '$.billable'))) WHEN 'true' THEN true WHEN 'false' THEN false END AS billable,
+    team_id, fetched_at
+FROM f
+"""
+
+UPSERT_TIME_ENTRIES = f"""
+WITH saved AS (
+    SELECT id, 'saved' AS source, fetched_at, response_id, entry_pos,
+        TRY_CAST(regexp_extract(start, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS start_ms,
+        TRY_CAST(regexp_extract(duration, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS duration_ms,
+        "user".id AS user_id,
+        CASE WHEN json_valid(task) AND json_type(task) = 'OBJECT' THEN json_extract_string(task, '$.id') END AS task_id
+    FROM time_entries
+),
+resp AS (
+    SELECT id, 'response' AS source, fetched_at, response_id, entry_pos, start_ms, duration_ms, user_id, task_id
+    FROM ({INGEST_ENTRY_RESPONSES}) i WHERE id IS NOT NULL
+),
+candidates AS (SELECT * FROM saved UNION ALL SELECT * FROM resp)
+SELECT * FROM candidates
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, entry_pos DESC) = 1
+"""
+
+
+def _keyed_share(selected_cte: str, key: str) -> str:
+    """Project shares per ``key`` from a CTE text defining ``sel`` (key plus entry columns)."""
+    return selected_cte + f"""
+, rep AS (
+    SELECT *,
+        CASE WHEN json_valid(task) AND json_type(task) = 'OBJECT' THEN json_extract_string(task, '$.id') END AS _task_id,
+        CASE WHEN json_valid(task) AND json_type(task) = 'OBJECT' THEN json_extract_string(task, '$.name') END AS _task_name
+    FROM sel
+),
+flat AS (
+    SELECT {key}, _task_id AS task_id, _task_name AS task_name, "user".username AS user_name,
+        TRY_CAST(regexp_extract(duration, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS time_duration
+    FROM rep WHERE task IS NOT NULL AND task <> '0' AND _task_id IS NOT NULL
+),
+refs AS (SELECT DISTINCT {key}, task_id FROM flat),
+latest AS (
+    SELECT lookup_id, id, list.name AS list_name FROM tasks WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY fetched_at DESC) = 1
+),
+dim AS (SELECT r.{key}, l.id AS doc_id, l.list_name FROM refs r JOIN latest l ON l.lookup_id = r.task_id),
+rows AS (
+    SELECT f.*, d.list_name FROM flat f LEFT JOIN dim d ON d.{key} = f.{key} AND d.doc_id = f.task_id
+),
+totals AS (SELECT {key}, user_name, sum(time_duration) AS total FROM rows WHERE user_name IS NOT NULL GROUP BY 1, 2),
+pairs AS (
+    SELECT {key}, user_name, list_name, sum(time_duration) AS ms FROM rows
+    WHERE user_name IS NOT NULL AND list_name IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT p.{key}, p.user_name, p.list_name, p.ms / 3600000.0 AS hours,
+    CASE WHEN t.total <> 0 THEN p.ms::DOUBLE / t.total END AS share
+FROM pairs p JOIN totals t ON t.{key} = p.{key} AND t.user_name = p.user_name
+"""
+
+
+CURRENT_ENTRIES_CTE = r"""
+cur AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, entry_pos DESC) AS rn
+        FROM time_entries) WHERE rn = 1
+)"""
+
+PROJECT_SHARE_ALL_TEAMS = _keyed_share(
+    "WITH" + CURRENT_ENTRIES_CTE + r""",
+team_users AS (
+    SELECT DISTINCT team_id AS sel_team, m.user.id AS user_id
+    FROM (SELECT team_id, unnest(members) AS m FROM teams) WHERE m.user.id IS NOT NULL
+),
+sel AS (
+    SELECT tu.sel_team, c.* FROM cur c JOIN team_users tu ON c."user".id = tu.user_id
+    WHERE TRY_CAST(regexp_extract(c.start, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)
+          BETWEEN 1772420400000 AND 1773629999000
+)""",
+    "sel_team",
+).replace("SELECT p.sel_team, p.user_name", "SELECT p.sel_team AS team_id, p.user_name")
+
+REPORT_REQUESTS_BATCH = _keyed_share(
+    REQUEST_PERIODS + "," + CURRENT_ENTRIES_CTE + f""",
+req AS (
+    SELECT r.request_id, coalesce(r.team_id, (SELECT min(team_id) FROM teams WHERE team_pos = 0)) AS team,
+        r.member_no, b.start_ms, b.end_ms
+    FROM report_requests r JOIN bounds b USING (request_id)
+    WHERE (r.member_no IS NULL OR r.member_no >= 1) AND b.start_ms IS NOT NULL AND b.end_ms IS NOT NULL
+),
+sel_users AS (
+    SELECT DISTINCT q.request_id, ro.user_id, q.start_ms, q.end_ms
+    FROM req q JOIN ({NUMBER_MEMBERS}) ro
+        ON ro.team_id = q.team AND (q.member_no IS NULL OR ro.member_no = q.member_no)
+    WHERE ro.user_id IS NOT NULL
+),
+sel AS (
+    SELECT su.request_id, c.* FROM cur c JOIN sel_users su ON c."user".id = su.user_id
+    WHERE TRY_CAST(regexp_extract(c.start, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) BETWEEN su.start_ms AND su.end_ms
+)""",
+    "request_id",
+)
+
+STREAM_DAILY_USER_HOURS = ENTRY_VERSIONS + """
+SELECT user_id, CAST(timezone('America/Sao_Paulo', make_timestamptz(s * 1000)) AS DATE) AS local_date,
+    sum(d)::BIGINT AS total_ms, count(*)::BIGINT AS n_entries
+FROM cur WHERE user_id IS NOT NULL AND s IS NOT NULL AND d IS NOT NULL
+GROUP BY 1, 2
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -602,4 +733,11 @@ ALL = {
     "entries_asof_task_list": ENTRIES_ASOF_TASK_LIST,
     "task_redirects": TASK_REDIRECTS,
     "entry_quality_summary": ENTRY_QUALITY_SUMMARY,
+    "ingest_entry_responses": INGEST_ENTRY_RESPONSES,
+    "stream_ingest_entry_responses": INGEST_ENTRY_RESPONSES,
+    "upsert_time_entries": UPSERT_TIME_ENTRIES,
+    "stream_upsert_entries": UPSERT_TIME_ENTRIES,
+    "project_share_all_teams": PROJECT_SHARE_ALL_TEAMS,
+    "report_requests_batch": REPORT_REQUESTS_BATCH,
+    "stream_daily_user_hours": STREAM_DAILY_USER_HOURS,
 }
