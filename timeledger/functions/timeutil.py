@@ -23,9 +23,21 @@ def _zone(tz: Column | str) -> Column:
     return tz if isinstance(tz, Column) else F.lit(tz)
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """The instant's UTC wall-clock time as TIMESTAMP_NTZ, by arithmetic on epoch microseconds.
+
+    Casting a TIMESTAMP to TIMESTAMP_NTZ would go through the session zone,
+    whose repeated local hours would make the result ambiguous.
+    """
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
 def local_time(instant: Column | str, tz: Column | str) -> Column:
-    """Wall-clock TIMESTAMP_NTZ of an instant in zone ``tz``."""
-    return F.convert_timezone(None, _zone(tz), _col(instant))
+    """Wall-clock TIMESTAMP_NTZ of an instant in zone ``tz``, whatever the session zone."""
+    return F.convert_timezone(F.lit("UTC"), _zone(tz), utc_wall_clock(instant))
 
 
 def local_date(instant: Column | str, tz: Column | str) -> Column:
@@ -72,3 +84,17 @@ def days_literal(days: list[dt.date]) -> Column:
 def day_label(day: Column | str) -> Column:
     """Short English label such as 'Mar 02' (no year), as report file names use."""
     return F.date_format(_col(day), "MMM dd")
+
+
+def local_label(instant: Column | str, tz: Column | str) -> Column:
+    """Local wall-clock time with its UTC offset, e.g. '2024-01-01 09:00:00-03:00'.
+
+    The offset keeps two instants apart when the local clock repeats an hour.
+    """
+    instant = _col(instant)
+    local = local_time(instant, tz)
+    offset = F.timestamp_diff("MINUTE", utc_wall_clock(instant), local)
+    sign = F.when(offset < 0, F.lit("-")).otherwise(F.lit("+"))
+    hours = F.lpad((F.abs(offset) / 60).cast("int").cast("string"), 2, "0")
+    minutes = F.lpad((F.abs(offset) % 60).cast("string"), 2, "0")
+    return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), sign, hours, F.lit(":"), minutes)
