@@ -158,3 +158,31 @@ def test_blank_cells(report):
     assert got[("ana", "Alpha", dt.date(2024, 1, 2), False)] == ""
     assert got[("ana", "Alpha", dt.date(2024, 1, 1), False)] == "3.5"
     assert got[("cy", None, dt.date(2024, 1, 1), False)] == "0.0"
+
+
+def test_task_documents_and_snapshots_read_back(spark, report, tmp_path):
+    from timeledger.sources.api_json import scan_tasks
+    from timeledger.sources.snapshots import (
+        read_entries_snapshot, read_tasks_snapshot, write_entries_snapshot, write_tasks_snapshot,
+    )
+
+    docs = tmp_path / "task_docs.jsonl"
+    docs.write_text("\n".join(json.dumps({
+        "id": i, "name": "n", "list": {"id": lid, "name": lname}, "folder": {"id": fid}, "space": {"id": sid},
+    }) for _, i, lid, lname, fid, sid in TASKS) + "\n" + json.dumps({"err": "Task not found", "ECODE": "ITEM_013"}) + "\n")
+    scanned = scan_tasks(spark, str(docs), multi_line=False)
+    assert scanned.where(F.col("id").isNotNull()).count() == len(TASKS)
+    assert scanned.where(F.col("err").isNotNull()).select("ecode").first()["ecode"] == "ITEM_013"
+
+    entries_path, tasks_path = str(tmp_path / "entries_snapshot"), str(tmp_path / "tasks_snapshot")
+    write_entries_snapshot(report.selected, entries_path, rows_per_document=3)
+    back = read_entries_snapshot(spark, entries_path)
+    assert back.count() == 8
+    assert back.exceptAll(report.selected.select("id", "task", "description", "start", "end", "duration", "user")).count() == 0
+    raw_docs = [json.loads(line) for f in (tmp_path / "entries_snapshot").glob("part-*") for line in f.read_text().splitlines()]
+    assert all(set(doc) == {"data"} and len(doc["data"]) <= 3 for doc in raw_docs)
+
+    write_tasks_snapshot(report.lookups, tasks_path)
+    write_tasks_snapshot(report.lookups, tasks_path)
+    tasks_back = {r["lookup_id"]: r["id"] for r in read_tasks_snapshot(spark, tasks_path).collect()}
+    assert tasks_back == {"t1": "t1", "t2": "t2", "t3": "t3", "t4": "t4x"}

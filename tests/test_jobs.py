@@ -44,6 +44,10 @@ def test_batch_ingest_rerun_loads_nothing_new(spark, data_root, tmp_path):
     assert first is not None
     assert J.land_responses(responses, landed, quarantine) is None
     assert J.read_landed(spark, landed).count() == catalog.ingest_entry_responses(spark, _base(data_root)).count()
+    bad = J.read_quarantine(spark, quarantine)
+    failed = responses.where((F.col("status") != 200)).count()
+    assert bad.count() >= failed
+    assert set(r["reason"] for r in bad.collect()) <= {"http_status", "unreadable_body"}
 
 
 def test_merge_is_idempotent_and_versioned(spark, data_root, tmp_path):

@@ -11,7 +11,7 @@ from timeledger.operators.estimates import approx_distinct_tasks, approx_duratio
 from timeledger.operators.history import weekly_restatements
 from timeledger.operators.ordering import with_global_position
 from timeledger.operators.overlaps import overlapping_user_entries
-from timeledger.operators.quality import quarantine_bad_entries
+from timeledger.operators.quality import REASONS, quarantine_bad_entries
 from timeledger.operators.taskdocs import task_redirects
 from timeledger.operators.versions import current_time_entries
 from timeledger.streaming.daily_hours import daily_user_hours, entry_stream, start_daily_user_hours
@@ -89,6 +89,7 @@ def test_quarantine_reasons(spark):
         _row("nt", "u1", "100", "10", task=None, pos=5),
     ]
     got = {r["id"]: r["reasons"] for r in quarantine_bad_entries(spark.createDataFrame(rows, ENTRY_SCHEMA)).collect()}
+    assert all(set(reasons) <= set(REASONS) for reasons in got.values())
     assert got == {
         "run": ["negative_duration", "running"],
         "mis": ["duration_mismatch"],

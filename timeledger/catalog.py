@@ -276,7 +276,9 @@ def approx_duration_quantiles(spark, base):
 
 
 def suggest_entry_project(spark, base):
-    return SG.suggest_entry_project(current_time_entries(spark, base), _published(spark, base))
+    current = current_time_entries(spark, base)
+    published = H.publish_enriched_entries(current, _t(spark, base, "tasks"), STANDARD_SPEC.tz)
+    return SG.suggest_entry_project(current, published)
 
 
 # -- responses, merges and snapshots ----------------------------------------------------------

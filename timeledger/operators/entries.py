@@ -19,13 +19,6 @@ from timeledger.operators.versions import latest_per_key
 
 MS_PER_HOUR = 3_600_000.0
 
-FLAT_ENTRY_COLUMNS = [
-    "task_id", "task_name", "time_id", "time_description", "time_start", "time_end",
-    "time_duration", "user_id", "user_name",
-]
-
-TASK_DIM_COLUMNS = ["lookup_id", "space_id", "folder_id", "list_id", "list_name", "task_id"]
-
 
 def hours_of(ms: Column | str) -> Column:
     """Milliseconds to hours as a double, unrounded; null stays null."""

@@ -109,8 +109,11 @@ def weekly_restatements(time_entries: DataFrame, tz: str, report_lag_days: int =
         int_text("duration").alias("duration_ms"),
     )
     order = Window.partitionBy("id").orderBy(*[F.col(c) for c in ENTRY_VERSION_ORDER])
-    versions = versions.withColumn("_next_fetch", F.lead("fetched_at").over(order)).withColumn(
-        "week_start", week_start(local_date_of_ms("start_ms", tz))
+    versions = versions.select(
+        "*",
+        F.lead("fetched_at").over(order).alias("_next_fetch"),
+        F.lead(F.lit(True)).over(order).isNull().alias("_newest"),
+        week_start(local_date_of_ms("start_ms", tz)).alias("week_start"),
     )
     cut = local_instant(F.date_add("week_start", report_lag_days), "UTC")
     reported = versions.where(
@@ -120,9 +123,8 @@ def weekly_restatements(time_entries: DataFrame, tz: str, report_lag_days: int =
         & (F.col("_next_fetch").isNull() | (cut <= F.col("_next_fetch")))
     )
     reported_ms = reported.groupBy("user_id", "week_start").agg(F.sum("duration_ms").alias("reported_ms"))
-    current = latest_per_key(
-        versions.drop("_next_fetch"), ["id"], [F.col(c).desc() for c in ENTRY_VERSION_ORDER]
-    ).where(F.col("start_ms").isNotNull() & F.col("user_id").isNotNull())
+    # The newest version is the one without a successor, so one window gives both sides.
+    current = versions.where(F.col("_newest") & F.col("start_ms").isNotNull() & F.col("user_id").isNotNull())
     final_ms = current.groupBy("user_id", "week_start").agg(F.sum("duration_ms").alias("final_ms"))
     both = reported_ms.join(final_ms, ["user_id", "week_start"], "full")
     both = both.select(

@@ -28,7 +28,7 @@ def entry_reasons(df: DataFrame) -> DataFrame:
         "bad_task": F.col("task").isNotNull() & (F.col("task") != "0") & ~is_task_object("task"),
         "no_user": F.col("user").isNull() | F.col("user.id").isNull(),
     }
-    flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()]
+    flags = [F.when(F.coalesce(checks[name], F.lit(False)), F.lit(name)) for name in REASONS]
     return df.withColumn("reasons", F.array_sort(F.array_compact(F.array(*flags))))
 
 

@@ -24,7 +24,7 @@ from timeledger.plans.selections import project_share_by
 from timeledger.settings import ReportSpec
 from timeledger.sources import report_files as RF
 from timeledger.sources import snapshots as SN
-from timeledger.sources.versioned import committed_parts, read_latest, read_parts, write_new_version, write_part
+from timeledger.sources.versioned import read_latest, read_parts, write_new_version, write_part
 
 LANDED_SCHEMA = (
     "response_id BIGINT, entry_pos INT, id STRING, task_id STRING, task_name STRING, task_blocked BOOLEAN, "
@@ -278,6 +278,3 @@ def project_share_all_teams(time_entries: DataFrame, teams: DataFrame, tasks: Da
     shares = project_share_by(time_entries, tasks, team_selections(teams, spec), "team_id")
     return shares.select("team_id", "user_name", "list_name", "hours", "share")
 
-
-def committed_runs(spark: SparkSession, base: str) -> list[str]:
-    return committed_parts(spark, base, "run")

@@ -8,7 +8,6 @@ for the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,13 +42,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path.rstrip("/")), exist_ok=True)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ENTRY_FIELDS = ["id", "task", "description", "start", "end", "duration", "user"]
@@ -30,9 +30,16 @@ DEFAULT_ROWS_PER_DOCUMENT = 50_000
 
 
 def _buckets(df: DataFrame, key: str, rows_per_document: int) -> tuple[DataFrame, int]:
+    """Tag rows with a document key: a hash bucket of about ``rows_per_document`` rows,
+    split further by row number within the bucket so no document exceeds the bound."""
     n = df.count()
     n_buckets = max(1, math.ceil(n / rows_per_document))
-    return df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(n_buckets))), n_buckets
+    hashed = df.withColumn("_hash_bucket", F.pmod(F.xxhash64(key), F.lit(n_buckets)))
+    within = F.row_number().over(Window.partitionBy("_hash_bucket").orderBy(key)) - 1
+    tagged = hashed.withColumn(
+        "_bucket", F.struct("_hash_bucket", F.floor(within / F.lit(rows_per_document)).alias("_part"))
+    )
+    return tagged.drop("_hash_bucket"), n_buckets
 
 
 def write_entries_snapshot(selected: DataFrame, path: str, rows_per_document: int = DEFAULT_ROWS_PER_DOCUMENT) -> None:

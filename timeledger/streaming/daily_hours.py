@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,23 +66,28 @@ def start_daily_user_hours(
 
     def _replace_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Keep the newest version of one entry; emit (retraction, addition) when it changes."""
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.sort_values(["fetched_us", "response_id", "entry_pos"]).iloc[-1]
-        order = (int(newest["fetched_us"]), int(newest["response_id"]), int(newest["entry_pos"]))
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        fetched = rows["fetched_us"].to_numpy()
+        response = rows["response_id"].to_numpy()
+        position = rows["entry_pos"].to_numpy()
+        i = int(np.lexsort((position, response, fetched))[-1]) if len(rows) > 1 else 0
+        order = (int(fetched[i]), int(response[i]), int(position[i]))
         old = state.get if state.exists else None
         if old is not None and (old[0], old[1], old[2]) >= order:
             return
+        user, day, duration = rows["user_id"].iat[i], rows["day"].iat[i], rows["duration_ms"].iat[i]
+        counted = not (pd.isna(user) or pd.isna(day) or pd.isna(duration))
         out = []
         if old is not None and old[6]:
             out.append((old[3], old[4], -old[5], -1))
-        counted = all(pd.notna(newest[c]) for c in ("user_id", "day", "duration_ms"))
         if counted:
-            out.append((newest["user_id"], int(newest["day"]), int(newest["duration_ms"]), 1))
+            out.append((user, int(day), int(duration), 1))
         state.update((
             order[0], order[1], order[2],
-            newest["user_id"] if pd.notna(newest["user_id"]) else None,
-            int(newest["day"]) if pd.notna(newest["day"]) else None,
-            int(newest["duration_ms"]) if pd.notna(newest["duration_ms"]) else None,
+            None if pd.isna(user) else user,
+            None if pd.isna(day) else int(day),
+            None if pd.isna(duration) else int(duration),
             counted,
         ))
         if out:
