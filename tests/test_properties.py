@@ -161,3 +161,37 @@ def test_stream_daily_hours_equals_batch(spark, tmp_path):
         ("u1", dt.date(2026, 3, 3)): (4000, 1),
         ("u2", dt.date(2026, 3, 3)): (-50, 1),
     }
+
+
+def test_estimates_on_saved_entries(spark, data_root):
+    import os
+
+    from timeledger import catalog
+    from timeledger.functions.parsing import int_text, is_task_object, task_id_of
+
+    base = os.path.join(data_root, "sf0.01")
+    current = catalog.current_time_entries(spark, base)
+    exact = {
+        r["team_id"]: r["n"]
+        for r in current.where(is_task_object("task")).groupBy("team_id").agg(
+            F.count_distinct(task_id_of("task")).alias("n")
+        ).collect()
+    }
+    est = {r["team_id"]: r["n_tasks_est"] for r in catalog.approx_distinct_tasks(spark, base).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[t] - exact[t]) <= 0.05 * exact[t] for t in exact)
+
+    durations = {}
+    rows = current.select(F.col("user.id").alias("u"), int_text("duration").alias("d")).where(
+        F.col("u").isNotNull() & (F.col("d") >= 0)
+    ).collect()
+    for r in rows:
+        durations.setdefault(r["u"], []).append(r["d"])
+    for r in catalog.approx_duration_quantiles(spark, base).collect():
+        values = sorted(durations[r["user_id"]])
+        n = len(values)
+        assert r["n_entries"] == n
+        for q, got in ((0.5, r["p50_ms"]), (0.9, r["p90_ms"])):
+            exact_rank = -(-int(round(q * n * 1000)) // 1000)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, n // 100)

@@ -679,6 +679,39 @@ FROM cur WHERE user_id IS NOT NULL AND s IS NOT NULL AND d IS NOT NULL
 GROUP BY 1, 2
 """
 
+EXPORT_DAILY_TIMESHEETS = f"""
+WITH cells AS ({BLANK_CELLS}),
+lines AS (
+    SELECT DISTINCT user_name, list_name, all_projects FROM cells
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY all_projects, list_name COLLATE "C")::INTEGER AS line_no
+    FROM lines
+)
+SELECT c.user_name, n.line_no, CASE WHEN c.all_projects THEN 'Total' ELSE c.list_name END AS label,
+    CASE WHEN c.all_days THEN 'Total' ELSE strftime(c.day, '%Y-%m-%d') END AS "column", c.cell
+FROM cells c JOIN numbered n ON n.user_name = c.user_name AND n.all_projects = c.all_projects
+    AND n.list_name IS NOT DISTINCT FROM c.list_name
+"""
+
+TIMESHEET_REPORT_JOB = REPORT_STEPS + """
+, users AS (SELECT DISTINCT user_name FROM rows WHERE user_name IS NOT NULL),
+task_lines AS (
+    SELECT user_name, count(DISTINCT (list_name, task_name)) AS n FROM rows
+    WHERE user_name IS NOT NULL AND list_name IS NOT NULL AND task_name IS NOT NULL GROUP BY user_name
+),
+projects AS (
+    SELECT user_name, count(DISTINCT list_name) AS n FROM rows
+    WHERE user_name IS NOT NULL AND list_name IS NOT NULL GROUP BY user_name
+)
+SELECT u.user_name, 'tarefas' AS kind, u.user_name || ' - tarefas Mar 02 - Mar 15.csv' AS file_name,
+    coalesce(t.n, 0)::BIGINT AS n_rows
+FROM users u LEFT JOIN task_lines t USING (user_name)
+UNION ALL
+SELECT u.user_name, 'timesheet', u.user_name || ' - timesheet Mar 02 - Mar 15.csv', (coalesce(p.n, 0) + 1)::BIGINT
+FROM users u LEFT JOIN projects p USING (user_name)
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -740,4 +773,6 @@ ALL = {
     "project_share_all_teams": PROJECT_SHARE_ALL_TEAMS,
     "report_requests_batch": REPORT_REQUESTS_BATCH,
     "stream_daily_user_hours": STREAM_DAILY_USER_HOURS,
+    "export_daily_timesheets": EXPORT_DAILY_TIMESHEETS,
+    "timesheet_report_job": TIMESHEET_REPORT_JOB,
 }
