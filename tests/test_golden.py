@@ -186,3 +186,24 @@ def test_task_documents_and_snapshots_read_back(spark, report, tmp_path):
     write_tasks_snapshot(report.lookups, tasks_path)
     tasks_back = {r["lookup_id"]: r["id"] for r in read_tasks_snapshot(spark, tasks_path).collect()}
     assert tasks_back == {"t1": "t1", "t2": "t2", "t3": "t3", "t4": "t4x"}
+
+
+def test_instant_timesheet_file_round_trip(spark, report, tmp_path):
+    from timeledger.sources.report_files import read_lines, split_fields, write_instant_timesheets
+
+    grid = report.timesheet_by_instant()
+    out = str(tmp_path / "instant")
+    write_instant_timesheets(grid, SPEC.tz, out)
+    lines = read_lines(spark, out).select("user_name", "line_no", split_fields(F.col("record")).alias("f")).collect()
+    ana = sorted((r["line_no"], r["f"]) for r in lines if r["user_name"] == "ana")
+    header = ana[0][1]
+    assert header[0] == "list_name" and header[-1] == "Total"
+    assert header[1:-1] == [
+        "2024-01-01 00:00:00-03:00", "2024-01-01 09:00:00-03:00", "2024-01-01 14:00:00-03:00",
+        "2024-01-01 23:30:00-03:00", "2024-01-02 00:00:00-03:00", "2024-01-03 00:00:00-03:00",
+    ]
+    body = {fields[0]: fields[1:] for _, fields in ana[1:]}
+    assert list(body) == ["Alpha", "Customer onboarding programme", "Total"]
+    assert body["Alpha"] == ["", "2.0", "1.5", "", "", "0.5", "4.0"]
+    assert body["Customer onboarding programme"] == ["", "", "", "1.0", "", "", "1.0"]
+    assert body["Total"] == ["0.0", "2.0", "1.5", "1.0", "0.0", "0.5", "5.0"]

@@ -41,9 +41,8 @@ def summary_line(list_name: Column | str, hours: Column | str, share: Column | s
     )
 
 
-def report_file_name(user_name: Column | str, kind: Column | str, start_label: str, end_label: str) -> Column:
+def report_file_name(user_name: Column | str, kind: Column, start_label: str, end_label: str) -> Column:
     """'<user> - <kind> <start> - <end>.csv', the user name inserted unchanged."""
-    kind = F.lit(kind) if isinstance(kind, str) and kind in ("tarefas", "tasks", "timesheet") else _col(kind)
     return F.concat(_col(user_name), F.lit(" - "), kind, F.lit(f" {start_label} - {end_label}.csv"))
 
 

@@ -118,5 +118,5 @@ class WeeklyReport:
             "user_name",
             "lang",
             report_file_name("user_name", task_file_kind("lang"), start, end).alias("tasks_file"),
-            report_file_name("user_name", "timesheet", start, end).alias("timesheet_file"),
+            report_file_name("user_name", F.lit("timesheet"), start, end).alias("timesheet_file"),
         )
