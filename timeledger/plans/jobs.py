@@ -170,10 +170,17 @@ def merge_into_entries(time_entries: DataFrame, landed: DataFrame, table_dir: st
     previous version in place.
     """
     spark = time_entries.sparkSession
+    incoming = response_candidates(landed)
     base = read_latest(spark, table_dir, MERGED_SCHEMA)
     if base is None:
-        base = saved_candidates(time_entries)
-    merged = newest_versions(base.unionByName(response_candidates(landed)))
+        merged = newest_versions(saved_candidates(time_entries).unionByName(incoming))
+    else:
+        # The stored version has one row per id: only ids with incoming rows are
+        # re-resolved; the rest pass through an anti-join without a shuffle of the table.
+        ids = incoming.select("id").distinct()
+        untouched = base.join(ids, "id", "left_anti")
+        touched = newest_versions(base.join(ids, "id", "left_semi").unionByName(incoming))
+        merged = untouched.unionByName(touched)
     write_new_version(merged, table_dir)
     return read_latest(spark, table_dir, MERGED_SCHEMA)
 
