@@ -108,6 +108,9 @@ def weekly_restatements(time_entries: DataFrame, tz: str, report_lag_days: int =
         int_text("start").alias("start_ms"),
         int_text("duration").alias("duration_ms"),
     )
+    # Exact copies (one saved row stored twice) collapse map-side first, so a huge
+    # group of copies never lands whole in one window partition.
+    versions = versions.dropDuplicates(["id", "response_id", "entry_pos", "fetched_at"])
     order = Window.partitionBy("id").orderBy(*[F.col(c) for c in ENTRY_VERSION_ORDER])
     versions = versions.select(
         "*",

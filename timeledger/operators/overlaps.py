@@ -7,10 +7,16 @@ intervals overlap exactly when the later-starting one starts inside the other,
 so every overlapping pair is found once, from the entry that starts first
 (ties broken by id), and entries far apart in time are never compared.
 
-Bucket widths grow geometrically by level (1 h, 32 h, 1024 h, ...). Each
-interval uses the finest level at which it spans at most ``MAX_SPAN`` buckets,
-so no entry is copied more than ``MAX_SPAN`` times however long it is, and
-starts are copied once per level that some interval uses (usually one or two).
+Bucket widths adapt twice:
+
+* per user, the finest width is chosen so that a bucket holds about
+  ``TARGET_PER_BUCKET`` of that user's entries on average (between one second
+  and one hour), so a user logging a large share of all entries is spread over
+  many more buckets than a light user;
+* per entry, widths grow geometrically by level (x32), and each interval uses
+  the finest level at which it spans at most ``MAX_SPAN`` buckets, so no entry
+  is copied more than ``MAX_SPAN`` times however long it is. Starts are copied
+  once per level in use (usually one or two).
 """
 
 from __future__ import annotations
@@ -19,16 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timeledger.functions.parsing import int_text
+from timeledger.operators.joins import bounded_broadcast
 from timeledger.session import reliable_checkpoint
 
-BASE_BUCKET_MS = 3_600_000
+MIN_BUCKET_MS = 1_000
+MAX_BUCKET_MS = 3_600_000
+TARGET_PER_BUCKET = 16
 LEVEL_FACTOR = 32
 MAX_SPAN = 64
-MAX_LEVEL = 8
+MAX_LEVEL = 10
 
 
 def _width(level):
-    return F.lit(BASE_BUCKET_MS) * F.pow(F.lit(LEVEL_FACTOR), level).cast("bigint")
+    """Bucket width in ms at ``level``, as a double so coarse levels never overflow."""
+    return F.col("_base_ms") * F.pow(F.lit(LEVEL_FACTOR), level)
 
 
 def _span(level):
@@ -44,10 +54,21 @@ def overlapping_user_entries(current: DataFrame) -> DataFrame:
         int_text("duration").alias("d"),
     ).where(F.col("user_id").isNotNull() & F.col("s").isNotNull() & (F.col("d") > 0))
     intervals = intervals.withColumn("e", F.try_add(F.col("s"), F.col("d"))).where(F.col("e").isNotNull())
+
+    # Per-user base width from the user's own density; one row per user, so it is broadcast.
+    per_user = intervals.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("s").alias("_first"), F.max("e").alias("_last")
+    )
+    density_width = F.floor((F.col("_last") - F.col("_first")) * TARGET_PER_BUCKET / F.col("_n"))
+    per_user = per_user.select(
+        F.col("user_id").alias("_uid"),
+        F.least(F.lit(MAX_BUCKET_MS), F.greatest(F.lit(MIN_BUCKET_MS), density_width)).cast("bigint").alias("_base_ms"),
+    )
+    per_user = bounded_broadcast(per_user)
+    intervals = intervals.join(per_user, F.col("user_id") == F.col("_uid")).drop("_uid")
     # Read twice below (levels in use, then the join): materialise once.
     intervals = reliable_checkpoint(intervals)
 
-    # Finest level whose buckets cut the interval into at most MAX_SPAN pieces.
     levels = F.filter(F.sequence(F.lit(0), F.lit(MAX_LEVEL)), lambda k: _span(k) <= MAX_SPAN)
     first = intervals.withColumn("level", F.array_min(levels))
     width = _width(F.col("level"))
@@ -65,8 +86,9 @@ def overlapping_user_entries(current: DataFrame) -> DataFrame:
         F.col("time_id").alias("b_id"),
         F.col("s").alias("b_s"),
         F.col("e").alias("b_e"),
+        "_base_ms",
         F.explode(F.array(*[F.lit(k) for k in used] or [F.lit(0)])).alias("_level"),
-    ).withColumn("_bucket", F.floor(F.col("b_s") / _width(F.col("_level"))))
+    ).withColumn("_bucket", F.floor(F.col("b_s") / _width(F.col("_level")))).drop("_base_ms")
     cond = (
         (F.col("user_id") == F.col("_user"))
         & (F.col("level") == F.col("_level"))
