@@ -207,3 +207,27 @@ def test_instant_timesheet_file_round_trip(spark, report, tmp_path):
     assert body["Alpha"] == ["", "2.0", "1.5", "", "", "0.5", "4.0"]
     assert body["Customer onboarding programme"] == ["", "", "", "1.0", "", "", "1.0"]
     assert body["Total"] == ["0.0", "2.0", "1.5", "1.0", "0.0", "0.5", "5.0"]
+
+
+def test_export_replaces_earlier_run(spark, report, tmp_path):
+    from timeledger.sources.report_files import read_task_reports, write_task_reports
+
+    out = str(tmp_path / "tasks")
+    rows = report.task_report().where(F.col("user_name").isNotNull())
+    write_task_reports(rows, out)
+    write_task_reports(rows.where(F.col("user_name") == "bo"), out)
+    assert sorted({r["user_name"] for r in read_task_reports(spark, out).collect()}) == ["bo"]
+    assert [d.name for d in (tmp_path / "tasks").iterdir() if d.name.startswith("user_name=")] == ["user_name=bo"]
+
+
+def test_odd_user_names_make_valid_directories(spark, tmp_path):
+    from timeledger.sources.report_files import read_task_reports, write_task_reports
+
+    # Made-up user names with a slash, non-ASCII letters, spaces and a percent sign.
+    names = ["wen/chen", "joão", "ana maria", "50%"]
+    rows = spark.createDataFrame(
+        [(n, 0, "P", "T", 1.5) for n in names], "user_name STRING, row_no INT, Project STRING, Task STRING, hours DOUBLE"
+    )
+    out = str(tmp_path / "names")
+    write_task_reports(rows, out)
+    assert sorted(r["user_name"] for r in read_task_reports(spark, out).collect()) == sorted(names)
