@@ -231,3 +231,16 @@ def test_odd_user_names_make_valid_directories(spark, tmp_path):
     out = str(tmp_path / "names")
     write_task_reports(rows, out)
     assert sorted(r["user_name"] for r in read_task_reports(spark, out).collect()) == sorted(names)
+
+
+def test_instant_timesheet_with_padding_row(spark, report, tmp_path):
+    from timeledger.sources.report_files import read_lines, split_fields, write_instant_timesheets
+
+    grid = report.timesheet_by_instant(keep_padding_row=True)
+    out = str(tmp_path / "instant_padded")
+    write_instant_timesheets(grid, SPEC.tz, out)
+    lines = read_lines(spark, out).select("user_name", "line_no", split_fields(F.col("record")).alias("f")).collect()
+    ana = [fields for _, fields in sorted((r["line_no"], r["f"]) for r in lines if r["user_name"] == "ana")]
+    assert [f[0] for f in ana] == ["list_name", "0", "Alpha", "Customer onboarding programme", "Total"]
+    assert ana[1][1:] == ["0.0", "", "", "", "0.0", "0.0", "0.0"]
+    assert ana[-1][1:] == ["0.0", "2.0", "1.5", "1.0", "0.0", "0.5", "5.0"]

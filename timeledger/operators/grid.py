@@ -45,30 +45,38 @@ def pad_entries(enriched: DataFrame, spec: ReportSpec) -> DataFrame:
     return padded.select("user_name", "list_name", "time_start", hours_of("time_duration").alias("hours"), "is_padding")
 
 
-def _grid(padded: DataFrame, slot: str, slot_flag: str) -> DataFrame:
+def _grid(padded: DataFrame, slot: str, slot_flag: str, keep_padding_row: bool = False) -> DataFrame:
     sets = [["user_name", "list_name", slot], ["user_name", "list_name"], ["user_name", slot], ["user_name"]]
     agg = padded.groupingSets(sets, "user_name", "list_name", slot).agg(
         F.sum("time_duration").alias("_ms"),
         (F.grouping("list_name") == 1).alias("all_projects"),
         (F.grouping(slot) == 1).alias(slot_flag),
     )
-    # Padding rows form a null-project group; only the total row may lack a project.
-    kept = agg.where(F.col("all_projects") | F.col("list_name").isNotNull())
+    # Padding rows form a null-project group. It is hidden unless asked for, in
+    # which case it is a row of zeros with a null project and all_projects false.
+    if keep_padding_row:
+        kept = agg
+    else:
+        kept = agg.where(F.col("all_projects") | F.col("list_name").isNotNull())
     return kept.select(
         "user_name", "list_name", slot, hours_of("_ms").alias("hours"), "all_projects", slot_flag
     )
 
 
-def timesheet_by_instant(padded: DataFrame) -> DataFrame:
-    """The grid at the exact start-instant grain; padding midnights show as 0.0 slot totals."""
+def timesheet_by_instant(padded: DataFrame, keep_padding_row: bool = False) -> DataFrame:
+    """The grid at the exact start-instant grain; padding midnights show as 0.0 slot totals.
+
+    ``keep_padding_row`` also returns the padding row itself (null project,
+    zeros at every midnight), which the weekly file then shows first as '0'.
+    """
     slotted = padded.select("user_name", "list_name", F.col("time_start").alias("slot"), "time_duration")
-    return _grid(slotted, "slot", "all_slots")
+    return _grid(slotted, "slot", "all_slots", keep_padding_row)
 
 
-def daily_timesheet(padded: DataFrame, tz: str) -> DataFrame:
+def daily_timesheet(padded: DataFrame, tz: str, keep_padding_row: bool = False) -> DataFrame:
     """The grid by local calendar day; an entry counts wholly on its start day."""
     daily = padded.select("user_name", "list_name", local_date("time_start", tz).alias("day"), "time_duration")
-    return _grid(daily, "day", "all_days")
+    return _grid(daily, "day", "all_days", keep_padding_row)
 
 
 def order_timesheet(daily: DataFrame) -> DataFrame:

@@ -95,8 +95,8 @@ class WeeklyReport:
     def padded(self) -> DataFrame:
         return G.padded_rows(self.rows, self.spec)
 
-    def timesheet_by_instant(self) -> DataFrame:
-        return G.timesheet_by_instant(self.padded())
+    def timesheet_by_instant(self, keep_padding_row: bool = False) -> DataFrame:
+        return G.timesheet_by_instant(self.padded(), keep_padding_row)
 
     def daily_timesheet(self) -> DataFrame:
         return G.daily_timesheet(self.padded(), self.spec.tz)
