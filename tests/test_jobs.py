@@ -107,9 +107,10 @@ def test_weekly_job_writes_two_files_per_user(spark, data_root, tmp_path):
         assert r["file_name"] == f"{r['user_name']} - {r['kind']} Mar 02 - Mar 15.csv"
     tasks_dir = tmp_path / "run" / "report" / "tarefas Mar 02 - Mar 15"
     sheets_dir = tmp_path / "run" / "report" / "timesheet Mar 02 - Mar 15"
-    assert len([d for d in os.listdir(tasks_dir) if d.startswith("user_name=")]) == len(
-        [r for r in files if r["kind"] == "tarefas" and r["n_rows"] > 0]
-    )
+    assert len([d for d in os.listdir(tasks_dir) if d.startswith("user_name=")]) == len(users)
+    written = list(tasks_dir.glob("user_name=*/*.txt"))
+    assert len(written) == len(users)
+    assert all(f.read_text().splitlines()[0] == ",Project,Task,hours" for f in written)
     assert len([d for d in os.listdir(sheets_dir) if d.startswith("user_name=")]) == len(users)
     assert (tmp_path / "run" / "data" / "time_entries").exists()
     assert (tmp_path / "run" / "data" / "tasks").exists()

@@ -96,14 +96,16 @@ def timesheet_report_job(report: WeeklyReport, out_dir: str) -> ReportRun:
     SN.write_entries_snapshot(report.selected, f"{out_dir}/data/time_entries")
     SN.write_tasks_snapshot(report.lookups, f"{out_dir}/data/tasks")
     task_kind = "tasks" if spec.lang == "en" else "tarefas"
+    rows = report.rows.where(F.col("user_name").isNotNull())
+    users = rows.select("user_name").distinct()
     RF.write_task_reports(
-        report.task_report().where(F.col("user_name").isNotNull()), f"{out_dir}/report/{_period_folder(task_kind, spec)}"
+        report.task_report().where(F.col("user_name").isNotNull()),
+        f"{out_dir}/report/{_period_folder(task_kind, spec)}",
+        users=users,
     )
     RF.write_instant_timesheets(
         report.timesheet_by_instant(), spec.tz, f"{out_dir}/report/{_period_folder('timesheet', spec)}"
     )
-    rows = report.rows.where(F.col("user_name").isNotNull())
-    users = rows.select("user_name").distinct()
     task_lines = S.task_hours(rows).groupBy("user_name").agg(F.count(F.lit(1)).alias("_n"))
     projects = rows.where(F.col("list_name").isNotNull()).groupBy("user_name").agg(
         F.count_distinct("list_name").alias("_n")
