@@ -45,8 +45,13 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def weekly_report(spark: SparkSession, base: str, spec: ReportSpec = STANDARD_SPEC) -> WeeklyReport:
-    return WeeklyReport(_t(spark, base, "time_entries"), _t(spark, base, "teams"), _t(spark, base, "tasks"), spec)
+def weekly_report(
+    spark: SparkSession, base: str, spec: ReportSpec = STANDARD_SPEC, materialize: bool = True
+) -> WeeklyReport:
+    """The weekly report over the saved tables under ``base``."""
+    return WeeklyReport(
+        _t(spark, base, "time_entries"), _t(spark, base, "teams"), _t(spark, base, "tasks"), spec, materialize
+    )
 
 
 # -- entry versions and selection ---------------------------------------------
@@ -67,7 +72,7 @@ def filter_assignees(spark, base):
 
 def drop_blocked(spark, base):
     """The report entries: selected entries with a visible task that has an id."""
-    return weekly_report(spark, base).report_entries
+    return E.drop_blocked(weekly_report(spark, base).selected)
 
 
 def count_entries(spark, base):

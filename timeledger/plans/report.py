@@ -6,11 +6,11 @@
     flat entries LEFT JOIN task dimension --> report rows (enriched)
     report rows --> project share, task report, timesheet grids
 
-Nothing is collected to the driver. The selected entries (the period's
-current entries of the selected members) are checkpointed once per run in the
-shared checkpoint folder, so the history is scanned and de-duplicated once and
-every report branch (flattening, the referenced tasks, counts, snapshots) reads
-that small result; the other properties are lazy DataFrames.
+Nothing is collected to the driver. The report entries (the period's current,
+unblocked entries of the selected members, in the columns reports use) are
+checkpointed once per run in the shared checkpoint folder, so the history is
+scanned and de-duplicated once for both report branches (flattening and the
+referenced tasks); the other properties are lazy DataFrames.
 """
 
 from __future__ import annotations
@@ -31,6 +31,12 @@ from timeledger.session import reliable_checkpoint
 from timeledger.settings import ReportSpec
 
 
+# Entry columns the report branches read (flattening and the task lookup).
+REPORT_ENTRY_COLUMNS = [
+    "id", "task", "description", "start", "end", "duration", "user", "response_id", "entry_pos",
+]
+
+
 class WeeklyReport:
     """Lazy DataFrames of one report run over the saved tables."""
 
@@ -52,12 +58,18 @@ class WeeklyReport:
     @cached_property
     def selected(self) -> DataFrame:
         """Entries of the period whose user is a selected member, blocked ones included."""
-        selected = filter_assignees(self.in_period, self.teams, self.spec.team_pos, self.spec.member_no)
-        return reliable_checkpoint(selected) if self.materialize else selected
+        return filter_assignees(self.in_period, self.teams, self.spec.team_pos, self.spec.member_no)
 
     @cached_property
     def report_entries(self) -> DataFrame:
-        return E.drop_blocked(self.selected)
+        """Selected entries with a visible task, in the columns the reports use.
+
+        Both the flat entries and the referenced tasks derive from these rows,
+        so they are checkpointed once instead of being recomputed from the
+        history by each branch.
+        """
+        entries = E.drop_blocked(self.selected).select(*REPORT_ENTRY_COLUMNS)
+        return reliable_checkpoint(entries) if self.materialize else entries
 
     @cached_property
     def flat(self) -> DataFrame:
