@@ -195,3 +195,33 @@ def test_estimates_on_saved_entries(spark, data_root):
             exact_rank = -(-int(round(q * n * 1000)) // 1000)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= max(1, n // 100)
+
+
+def test_suggestions_beat_the_majority_guess_on_held_out_entries(spark, data_root):
+    import os
+
+    from timeledger import catalog
+    from timeledger.catalog import STANDARD_SPEC
+    from timeledger.operators.history import publish_enriched_entries
+    from timeledger.operators.suggest import suggest_entry_project
+    from timeledger.sources.tables import read_table
+
+    base = os.path.join(data_root, "sf0.01")
+    current = catalog.current_time_entries(spark, base).where(F.col("task").startswith("{"))
+    published = publish_enriched_entries(current, read_table(spark, base, "tasks"), STANDARD_SPEC.tz)
+    matched = published.where(F.col("list_name").isNotNull())
+    held_out = F.pmod(F.xxhash64("time_id"), F.lit(5)) == 0
+    truth = matched.where(held_out).select("time_id", F.col("list_name").alias("truth"))
+    training = matched.select(
+        *[F.when(held_out, F.lit(None)).otherwise(F.col(c)).alias(c) if c == "list_name" else F.col(c)
+          for c in matched.columns]
+    )
+    suggested = suggest_entry_project(current.join(truth.select(F.col("time_id").alias("id")), "id", "left_semi"), training)
+    scored = truth.join(suggested, "time_id", "left")
+    n = scored.count()
+    correct = scored.where(F.col("suggested_list_name") == F.col("truth")).count()
+    majority = training.where(F.col("list_name").isNotNull()).groupBy("list_name").count().orderBy(F.desc("count")).first()
+    baseline = scored.where(F.col("truth") == majority["list_name"]).count()
+    assert n > 0
+    assert correct / n > 0.5
+    assert correct > baseline
