@@ -102,39 +102,42 @@ def weekly_restatements(time_entries: DataFrame, tz: str, report_lag_days: int =
     own start, so every version belongs to at most one week and no entry is
     paired with every week.
     """
-    versions = time_entries.select(
-        "id", "fetched_at", "response_id", "entry_pos",
+    # One group per entry id holding its distinct versions: collect_set merges map-side,
+    # so exact copies (one saved row stored many times) never travel or gather whole.
+    version = F.struct(
+        F.col("fetched_at").alias("f"),
+        F.col("response_id").alias("r"),
+        F.col("entry_pos").alias("p"),
         F.col("user.id").alias("user_id"),
         int_text("start").alias("start_ms"),
         int_text("duration").alias("duration_ms"),
     )
-    # Exact copies (one saved row stored twice) collapse map-side first, so a huge
-    # group of copies never lands whole in one window partition.
-    versions = versions.dropDuplicates(["id", "response_id", "entry_pos", "fetched_at"])
-    order = Window.partitionBy("id").orderBy(*[F.col(c) for c in ENTRY_VERSION_ORDER])
-    versions = versions.select(
-        "*",
-        F.lead("fetched_at").over(order).alias("_next_fetch"),
-        F.lead(F.lit(True)).over(order).isNull().alias("_newest"),
-        week_start(local_date_of_ms("start_ms", tz)).alias("week_start"),
+    grouped = time_entries.groupBy("id").agg(F.array_sort(F.collect_set(version)).alias("_v"))
+    # Each version with the fetch time of the next one in (fetched_at, response_id, entry_pos) order.
+    chained = grouped.select(
+        F.inline(
+            F.transform(
+                "_v",
+                lambda v, i: F.struct(
+                    v["f"].alias("fetched_at"),
+                    v["user_id"].alias("user_id"),
+                    v["start_ms"].alias("start_ms"),
+                    v["duration_ms"].alias("duration_ms"),
+                    F.get(F.col("_v"), i + 1)["f"].alias("_next_fetch"),
+                    (i == F.size("_v") - 1).alias("_newest"),
+                ),
+            )
+        )
     )
+    versions = chained.withColumn("week_start", week_start(local_date_of_ms("start_ms", tz)))
     cut = local_instant(F.date_add("week_start", report_lag_days), "UTC")
-    reported = versions.where(
-        F.col("start_ms").isNotNull()
-        & F.col("user_id").isNotNull()
-        & (F.col("fetched_at") < cut)
-        & (F.col("_next_fetch").isNull() | (cut <= F.col("_next_fetch")))
-    )
-    reported_ms = reported.groupBy("user_id", "week_start").agg(F.sum("duration_ms").alias("reported_ms"))
-    # The newest version is the one without a successor, so one window gives both sides.
-    current = versions.where(F.col("_newest") & F.col("start_ms").isNotNull() & F.col("user_id").isNotNull())
-    final_ms = current.groupBy("user_id", "week_start").agg(F.sum("duration_ms").alias("final_ms"))
-    both = reported_ms.join(final_ms, ["user_id", "week_start"], "full")
-    both = both.select(
-        "user_id",
-        "week_start",
-        F.coalesce("reported_ms", F.lit(0)).cast("bigint").alias("reported_ms"),
-        F.coalesce("final_ms", F.lit(0)).cast("bigint").alias("final_ms"),
+    seen_by_report = (F.col("fetched_at") < cut) & (F.col("_next_fetch").isNull() | (cut <= F.col("_next_fetch")))
+    # Both sides in one aggregation: the reported version of its week, and the
+    # newest version (the one without a successor).
+    counted = versions.where(F.col("start_ms").isNotNull() & F.col("user_id").isNotNull())
+    both = counted.groupBy("user_id", "week_start").agg(
+        F.coalesce(F.sum(F.when(seen_by_report, F.col("duration_ms"))), F.lit(0)).cast("bigint").alias("reported_ms"),
+        F.coalesce(F.sum(F.when(F.col("_newest"), F.col("duration_ms"))), F.lit(0)).cast("bigint").alias("final_ms"),
     )
     return both.where(F.col("reported_ms") != F.col("final_ms"))
 
