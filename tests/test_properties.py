@@ -201,22 +201,22 @@ def test_suggestions_beat_the_majority_guess_on_held_out_entries(spark, data_roo
     import os
 
     from timeledger import catalog
-    from timeledger.catalog import STANDARD_SPEC
-    from timeledger.operators.history import publish_enriched_entries
-    from timeledger.operators.suggest import suggest_entry_project
+    from timeledger.operators.suggest import placement_rows, suggest_projects
     from timeledger.sources.tables import read_table
 
     base = os.path.join(data_root, "sf0.01")
-    current = catalog.current_time_entries(spark, base).where(F.col("task").startswith("{"))
-    published = publish_enriched_entries(current, read_table(spark, base, "tasks"), STANDARD_SPEC.tz)
-    matched = published.where(F.col("list_name").isNotNull())
+    current = catalog.current_time_entries(spark, base)
+    rows = placement_rows(current, read_table(spark, base, "tasks"))
+    matched = rows.where(F.col("list_name").isNotNull())
     held_out = F.pmod(F.xxhash64("time_id"), F.lit(5)) == 0
     truth = matched.where(held_out).select("time_id", F.col("list_name").alias("truth"))
+    # Held-out entries lose their project and become the rows to place.
     training = matched.select(
-        *[F.when(held_out, F.lit(None)).otherwise(F.col(c)).alias(c) if c == "list_name" else F.col(c)
-          for c in matched.columns]
+        "time_id", "user_id", "task_name", "time_duration",
+        F.when(held_out, F.lit(None)).otherwise(F.col("list_name")).alias("list_name"),
+        F.when(held_out, F.lit("held_out")).alias("reason"),
     )
-    suggested = suggest_entry_project(current.join(truth.select(F.col("time_id").alias("id")), "id", "left_semi"), training)
+    suggested = suggest_projects(training)
     scored = truth.join(suggested, "time_id", "left")
     n = scored.count()
     correct = scored.where(F.col("suggested_list_name") == F.col("truth")).count()

@@ -334,9 +334,7 @@ def approx_duration_quantiles(spark, base):
 
 def suggest_entry_project(spark, base):
     """A suggested project for entries no report can place."""
-    current = current_time_entries(spark, base)
-    published = H.publish_enriched_entries(current, _t(spark, base, "tasks"), STANDARD_SPEC.tz)
-    return SG.suggest_entry_project(current, published)
+    return SG.suggest_entry_project(current_time_entries(spark, base), _t(spark, base, "tasks"))
 
 
 # -- responses, merges and snapshots ----------------------------------------------------------

@@ -10,8 +10,10 @@ from the entries that do have a project:
    matched hours.
 
 ``confidence`` is the winning project's share of the hours behind the signal.
-Everything is a grouped aggregation followed by a top-1 per key, so heavy
-users or names never gather into one task.
+The history is read once: every current entry with its task's project becomes
+one narrow, checkpointed row; both signals come from one grouping-sets
+aggregation followed by a top-1 per key over aggregated rows, so heavy users or
+names never gather into one task.
 """
 
 from __future__ import annotations
@@ -19,14 +21,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timeledger.functions.parsing import is_task_object
+from timeledger.functions.parsing import int_text, is_task_object, task_doc
+from timeledger.operators.history import latest_task_by_id
+from timeledger.session import reliable_checkpoint
+
+
+def placement_rows(current: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Every current entry with its task name, its task's project (if any) and why it has none."""
+    doc = task_doc("task")
+    entries = current.select(
+        F.col("id").alias("time_id"),
+        F.col("user.id").alias("user_id"),
+        F.when(is_task_object("task"), doc.getField("id")).alias("task_id"),
+        F.when(is_task_object("task"), doc.getField("name")).alias("task_name"),
+        int_text("duration").alias("time_duration"),
+    )
+    docs = latest_task_by_id(tasks).select("_doc_id", "list_name")
+    joined = entries.join(docs, F.col("task_id") == F.col("_doc_id"), "left")
+    reason = F.when(F.col("task_id").isNull(), F.lit("hidden_task")).when(
+        F.col("list_name").isNull(), F.lit("no_document")
+    )
+    return joined.select("time_id", "user_id", "task_name", "list_name", "time_duration", reason.alias("reason"))
 
 
 def _top_project(hours: DataFrame, key: str) -> DataFrame:
     """Per ``key``: the project with most milliseconds (ties to the smaller name) and its share."""
     w = Window.partitionBy(key).orderBy(F.col("_ms").desc(), F.col("list_name"))
     total = F.sum("_ms").over(Window.partitionBy(key))
-    ranked = hours.select("*", F.row_number().over(w).alias("_rank"), total.alias("_total"))
+    ranked = hours.select(key, "list_name", "_ms", F.row_number().over(w).alias("_rank"), total.alias("_total"))
     return ranked.where("_rank = 1").select(
         key,
         F.col("list_name").alias(f"{key}_project"),
@@ -34,33 +56,19 @@ def _top_project(hours: DataFrame, key: str) -> DataFrame:
     )
 
 
-def suggest_entry_project(current: DataFrame, published: DataFrame) -> DataFrame:
-    """A suggested project per current entry that has none.
+def suggest_projects(rows: DataFrame) -> DataFrame:
+    """Suggestions for the rows with a ``reason``, learned from the rows with a project.
 
-    ``published`` is the enriched entry table (entries joined to their task's
-    list). Entries with a hidden or missing task, or a task without a
-    document, receive a suggestion when a signal exists.
+    ``rows`` has time_id, user_id, task_name, list_name, time_duration and reason.
     """
-    matched = published.where(F.col("list_name").isNotNull() & (F.coalesce(F.col("time_duration"), F.lit(0)) > 0))
-    by_name = matched.where(F.col("task_name").isNotNull()).groupBy("task_name", "list_name").agg(
-        F.sum("time_duration").alias("_ms")
-    )
-    by_user = matched.where(F.col("user_id").isNotNull()).groupBy("user_id", "list_name").agg(
-        F.sum("time_duration").alias("_ms")
-    )
-    name_top = _top_project(by_name, "task_name")
-    user_top = _top_project(by_user, "user_id")
-
-    hidden = current.where(~is_task_object("task")).select(
-        F.col("id").alias("time_id"),
-        F.col("user.id").alias("user_id"),
-        F.lit(None).cast("string").alias("task_name"),
-        F.lit("hidden_task").alias("reason"),
-    )
-    undocumented = published.where(F.col("list_name").isNull()).select(
-        "time_id", "user_id", "task_name", F.lit("no_document").alias("reason")
-    )
-    unplaced = hidden.unionByName(undocumented)
+    rows = reliable_checkpoint(rows)
+    matched = rows.where(F.col("list_name").isNotNull() & (F.coalesce(F.col("time_duration"), F.lit(0)) > 0))
+    sums = matched.groupingSets(
+        [["task_name", "list_name"], ["user_id", "list_name"]], "task_name", "user_id", "list_name"
+    ).agg(F.sum("time_duration").alias("_ms"), F.grouping("user_id").alias("_by_name"))
+    name_top = _top_project(sums.where((F.col("_by_name") == 1) & F.col("task_name").isNotNull()), "task_name")
+    user_top = _top_project(sums.where((F.col("_by_name") == 0) & F.col("user_id").isNotNull()), "user_id")
+    unplaced = rows.where(F.col("reason").isNotNull()).select("time_id", "user_id", "task_name", "reason")
     joined = unplaced.join(name_top, "task_name", "left").join(user_top, "user_id", "left")
     use_name = F.col("task_name_project").isNotNull()
     return joined.select(
@@ -73,3 +81,7 @@ def suggest_entry_project(current: DataFrame, published: DataFrame) -> DataFrame
         F.when(use_name, F.col("task_name_confidence")).otherwise(F.col("user_id_confidence")).alias("confidence"),
     )
 
+
+def suggest_entry_project(current: DataFrame, tasks: DataFrame) -> DataFrame:
+    """A suggested project for every current entry whose task is hidden or has no document."""
+    return suggest_projects(placement_rows(current, tasks))
