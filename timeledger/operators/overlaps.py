@@ -54,6 +54,8 @@ def overlapping_user_entries(current: DataFrame) -> DataFrame:
         int_text("duration").alias("d"),
     ).where(F.col("user_id").isNotNull() & F.col("s").isNotNull() & (F.col("d") > 0))
     intervals = intervals.withColumn("e", F.try_add(F.col("s"), F.col("d"))).where(F.col("e").isNotNull())
+    # Read several times below (per-user density, levels in use, both join sides): materialise once.
+    intervals = reliable_checkpoint(intervals)
 
     # Per-user base width from the user's own density; one row per user, so it is broadcast.
     per_user = intervals.groupBy("user_id").agg(
@@ -66,8 +68,6 @@ def overlapping_user_entries(current: DataFrame) -> DataFrame:
     )
     per_user = bounded_broadcast(per_user)
     intervals = intervals.join(per_user, F.col("user_id") == F.col("_uid")).drop("_uid")
-    # Read twice below (levels in use, then the join): materialise once.
-    intervals = reliable_checkpoint(intervals)
 
     levels = F.filter(F.sequence(F.lit(0), F.lit(MAX_LEVEL)), lambda k: _span(k) <= MAX_SPAN)
     first = intervals.withColumn("level", F.array_min(levels))
