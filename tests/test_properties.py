@@ -225,3 +225,23 @@ def test_suggestions_beat_the_majority_guess_on_held_out_entries(spark, data_roo
     assert n > 0
     assert correct / n > 0.5
     assert correct > baseline
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1_000_000, 0])
+def test_skew_safe_join_matches_plain_join(spark, max_broadcast_rows):
+    from timeledger.operators.joins import skew_safe_join
+
+    # One hot key holding most rows, a few cold keys, unmatched keys on both sides.
+    big = spark.createDataFrame(
+        [(i, "hot" if i % 10 else f"k{i % 7}") for i in range(2000)] + [(5000, "none"), (5001, None)],
+        "row_id INT, key STRING",
+    )
+    small = spark.createDataFrame(
+        [("hot", "H", 1), ("k0", "A", 2), ("k3", "B", 3), ("k3", "B2", 4), ("orphan", "O", 5)],
+        "_key STRING, label STRING, rank INT",
+    )
+    extra = F.col("rank") < 4
+    got = skew_safe_join(big, small, "key", "_key", "left", extra=extra, max_broadcast_rows=max_broadcast_rows,
+                         hot_key_rows=100, salts=8)
+    want = big.join(small, (F.col("key") == F.col("_key")) & extra, "left")
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())

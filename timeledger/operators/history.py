@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from timeledger.functions.parsing import int_text, is_task_object, task_doc
 from timeledger.functions.timeutil import days_literal, local_date_of_ms, local_instant, week_start
 from timeledger.operators.entries import hours_of
+from timeledger.operators.joins import skew_safe_join
 from timeledger.operators.versions import ENTRY_VERSION_ORDER, current_entries_where, latest_per_key
 
 PUBLISHED_COLUMNS = [
@@ -51,7 +52,7 @@ def publish_enriched_entries(current: DataFrame, tasks: DataFrame, tz: str) -> D
         int_text("start").alias("start_ms"),
         int_text("duration").alias("time_duration"),
     )
-    joined = entries.join(latest_task_by_id(tasks), F.col("task_id") == F.col("_doc_id"), "left")
+    joined = skew_safe_join(entries, latest_task_by_id(tasks), "task_id", "_doc_id", "left")
     return joined.select(
         "time_id", "team_id", "user_id", "user_name", "task_id", "task_name", "list_id", "list_name",
         "folder_id", "space_id", "start_ms", local_date_of_ms("start_ms", tz).alias("local_date"),

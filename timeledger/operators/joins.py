@@ -1,13 +1,19 @@
-"""Join helpers."""
+"""Join helpers: checked broadcasts and skew-safe joins on a possibly hot key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that is broadcast by an explicit hint.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# A key is hot when it holds more than this many rows of the large side.
+HOT_KEY_ROWS = 5_000_000
+
+# Number of salts a hot key's rows are spread over.
+SALTS = 64
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the side is proven small by counting it.
@@ -17,3 +23,43 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    how: str = "left",
+    extra: Column | None = None,
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    hot_key_rows: int = HOT_KEY_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Join ``big`` to ``small`` on big_key = small_key (plus an optional ``extra`` condition).
+
+    A small side proven small by counting is broadcast, which no key skew can
+    hurt. Otherwise the keys of ``big`` holding more than ``hot_key_rows`` rows
+    are found with a narrow count (there are at most len(big) / hot_key_rows of
+    them); rows of those keys are spread over ``salts`` salts on the big side
+    and the matching small rows are copied once per salt, so no hot key lands
+    in a single task. Other keys join as usual (salt 0).
+    """
+    cond = F.col(big_key) == F.col(small_key)
+    if extra is not None:
+        cond = cond & extra
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), cond, how)
+    counts = big.groupBy(big_key).count().where(F.col("count") > hot_key_rows)
+    hot = [r[big_key] for r in counts.select(big_key).collect()]
+    if not hot:
+        return big.join(small, cond, how)
+    is_hot_big = F.col(big_key).isin(hot)
+    is_hot_small = F.col(small_key).isin(hot)
+    salted_big = big.withColumn(
+        "_salt", F.when(is_hot_big, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(F.lit(0))
+    )
+    copies = F.when(is_hot_small, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("_small_salt", F.explode(copies))
+    joined = salted_big.join(salted_small, cond & (F.col("_salt") == F.col("_small_salt")), how)
+    return joined.drop("_salt", "_small_salt")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from timeledger.functions.parsing import int_text, is_task_object, task_doc
 from timeledger.operators.history import latest_task_by_id
+from timeledger.operators.joins import skew_safe_join
 from timeledger.session import reliable_checkpoint
 
 
@@ -37,7 +38,7 @@ def placement_rows(current: DataFrame, tasks: DataFrame) -> DataFrame:
         int_text("duration").alias("time_duration"),
     )
     docs = latest_task_by_id(tasks).select("_doc_id", "list_name")
-    joined = entries.join(docs, F.col("task_id") == F.col("_doc_id"), "left")
+    joined = skew_safe_join(entries, docs, "task_id", "_doc_id", "left")
     reason = F.when(F.col("task_id").isNull(), F.lit("hidden_task")).when(
         F.col("list_name").isNull(), F.lit("no_document")
     )

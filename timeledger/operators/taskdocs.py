@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeledger.functions.parsing import is_task_object, task_doc
+from timeledger.operators.joins import skew_safe_join
 from timeledger.operators.versions import latest_per_key
 from timeledger.session import reliable_checkpoint
 
@@ -109,10 +110,8 @@ def entries_asof_task_list(current: DataFrame, tasks: DataFrame) -> DataFrame:
     valid = document_validity(tasks).select(
         F.col("id").alias("_doc_id"), F.col("fetched_at").alias("doc_fetched_at"), "valid_until", "list_id", "list_name"
     )
-    cond = (
-        (F.col("task_id") == F.col("_doc_id"))
-        & (F.col("doc_fetched_at") <= F.col("fetched_at"))
-        & (F.col("valid_until").isNull() | (F.col("fetched_at") < F.col("valid_until")))
+    within = (F.col("doc_fetched_at") <= F.col("fetched_at")) & (
+        F.col("valid_until").isNull() | (F.col("fetched_at") < F.col("valid_until"))
     )
-    joined = with_task.join(valid, cond, "left")
+    joined = skew_safe_join(with_task, valid, "task_id", "_doc_id", "left", extra=within)
     return joined.select("time_id", "task_id", "fetched_at", "doc_fetched_at", "list_id", "list_name")
