@@ -442,3 +442,13 @@ def read_parts_landed(spark, landed):
     from timeledger.sources.versioned import read_parts
 
     return read_parts(spark, landed, "batch", J.LANDED_SCHEMA).select(*J.LANDED_COLUMNS)
+
+
+def report_request_status(spark, base):
+    """Each report request's outcome after a batch run: done, empty or invalid."""
+    out = work_path(spark, "requests")
+    J.run_report_requests(
+        _t(spark, base, "time_entries"), _t(spark, base, "teams"), _t(spark, base, "tasks"),
+        _t(spark, base, "report_requests"), AS_OF, out,
+    )
+    return J.read_request_status(spark, out)

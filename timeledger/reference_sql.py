@@ -712,6 +712,14 @@ SELECT u.user_name, 'timesheet', u.user_name || ' - timesheet Mar 02 - Mar 15.cs
 FROM users u LEFT JOIN projects p USING (user_name)
 """
 
+REPORT_REQUEST_STATUS = REQUEST_PERIODS + f"""
+SELECT r.request_id,
+    CASE WHEN coalesce(r.member_no < 1, false) OR b.start_ms IS NULL OR b.end_ms IS NULL THEN 'invalid'
+         WHEN r.request_id IN (SELECT request_id FROM ({REPORT_REQUESTS_BATCH}) shares) THEN 'done'
+         ELSE 'empty' END AS status
+FROM report_requests r JOIN bounds b USING (request_id)
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -775,4 +783,5 @@ ALL = {
     "stream_daily_user_hours": STREAM_DAILY_USER_HOURS,
     "export_daily_timesheets": EXPORT_DAILY_TIMESHEETS,
     "timesheet_report_job": TIMESHEET_REPORT_JOB,
+    "report_request_status": REPORT_REQUEST_STATUS,
 }
