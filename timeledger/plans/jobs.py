@@ -124,10 +124,10 @@ def timesheet_report_job(report: WeeklyReport, out_dir: str) -> ReportRun:
 
 
 # -- ingestion of saved responses ----------------------------------------------
-def _run_key(response_ids: DataFrame) -> str:
-    """A key that depends only on the set of response ids, so a re-run of the same set reuses it."""
-    row = response_ids.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("response_id").cast("decimal(38,0)")).alias("h")
+def _run_key(ids: DataFrame, column: str) -> str:
+    """A key that depends only on the set of values in ``column``, so a re-run of the same set reuses it."""
+    row = ids.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(column).cast("decimal(38,0)")).alias("h")
     ).first()
     return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 62):x}"
 
@@ -148,7 +148,7 @@ def land_responses(responses: DataFrame, landed_dir: str, quarantine_dir: str) -
     ids = fresh.select("response_id")
     if ids.limit(1).count() == 0:
         return None
-    key = _run_key(ids)
+    key = _run_key(ids, "response_id")
     good, bad = parse_responses(fresh)
     write_part(bad, quarantine_dir, "run", key)
     write_part(good.select(*LANDED_COLUMNS), landed_dir, "run", key)
@@ -259,7 +259,7 @@ def run_report_requests(
             "request_id",
             F.when(F.col("invalid"), F.lit("invalid")).when(F.col("_has_rows"), F.lit("done")).otherwise(F.lit("empty")).alias("status"),
         )
-        key = _run_key(pending.select(F.col("request_id").cast("bigint").alias("response_id")))
+        key = _run_key(pending.select("request_id"), "request_id")
         write_part(status, status_dir, "run", key)
     try:
         result = spark.read.schema(REQUEST_SHARE_SCHEMA).parquet(shares_dir)
