@@ -93,8 +93,9 @@ class WeeklyReport:
         """The report rows: flat entries joined to their project, with hours."""
         return E.enrich_entries(self.flat, self.task_dim)
 
-    def persist_rows(self) -> "WeeklyReport":
-        self.__dict__["rows"] = self.rows.persist()
+    def checkpoint_rows(self) -> "WeeklyReport":
+        """Materialise the report rows in the shared checkpoint folder, for runs that build several reports."""
+        self.__dict__["rows"] = reliable_checkpoint(self.rows)
         return self
 
     # -- reports -----------------------------------------------------------
