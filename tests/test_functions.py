@@ -98,3 +98,16 @@ def test_csv_field_quoting(spark):
     values = ["plain", " padded ", 'say "hi"', "a,b", "tab\there", "two\nlines", "", None]
     got = _one(spark, csv_field("v"), [(v,) for v in values], "v STRING")
     assert got == ["plain", " padded ", '"say ""hi"""', '"a,b"', '"tab\there"', '"two\nlines"', "", ""]
+
+
+def test_unknown_zone_gives_null_bounds(spark):
+    from timeledger.operators.periods import period_bounds, period_labels
+
+    # Made-up requests: one with a zone that does not exist.
+    requests = spark.createDataFrame(
+        [(1, "2026-03-02", "2026-03-15", "America/Sao_Paulo"), (2, "2026-03-02", "2026-03-15", "Mars/Olympus")],
+        "request_id INT, start_date STRING, end_date STRING, tz STRING",
+    )
+    bounds = {r["request_id"]: (r["start_ms"], r["end_ms"]) for r in period_bounds(requests, "2026-07-06").collect()}
+    assert bounds == {1: (1772420400000, 1773629999000), 2: (None, None)}
+    assert [r["request_id"] for r in period_labels(requests, "2026-07-06").collect()] == [1]

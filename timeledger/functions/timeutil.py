@@ -59,10 +59,11 @@ def local_instant(day: Column | str, tz: Column | str, hour: int = 0, minute: in
     """Instant of a local wall-clock time on ``day`` in zone ``tz``.
 
     A time in a daylight-saving gap moves forward by the gap; a repeated time
-    takes the earlier instant.
+    takes the earlier instant. An unknown zone gives null rather than failing
+    the query, so one bad request cannot stop a batch of them.
     """
     day = _col(day)
-    return F.make_timestamp(
+    return F.try_make_timestamp(
         F.year(day), F.month(day), F.dayofmonth(day),
         F.lit(hour), F.lit(minute), F.lit(second), _zone(tz),
     )
