@@ -115,3 +115,19 @@ def test_weekly_job_writes_two_files_per_user(spark, data_root, tmp_path):
     assert (tmp_path / "run" / "data" / "time_entries").exists()
     assert (tmp_path / "run" / "data" / "tasks").exists()
     assert run.summary.count() == report.project_share().count()
+
+
+def test_quarantine_job_splits_rows(spark, data_root, tmp_path):
+    from timeledger.operators.quality import quarantine_bad_entries
+
+    entries = read_table(spark, _base(data_root), "time_entries")
+    out = str(tmp_path / "quarantine")
+    good = J.quarantine_entries(entries, out)
+    stored = J.read_quarantined_entries(spark, out)
+    expected = quarantine_bad_entries(entries)
+    assert stored.count() == expected.count()
+    assert stored.select("response_id", "entry_pos", "id", "reasons").exceptAll(expected).count() == 0
+    bad_keys = stored.select("response_id", "entry_pos")
+    assert good.join(bad_keys, ["response_id", "entry_pos"], "left_semi").count() == 0
+    assert good.count() + entries.join(bad_keys, ["response_id", "entry_pos"], "left_semi").count() == entries.count()
+    assert good.columns == entries.columns

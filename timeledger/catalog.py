@@ -252,8 +252,10 @@ def running_timers(spark, base):
 
 
 def quarantine_bad_entries(spark, base):
-    """Saved entry rows breaking field rules, with every reason."""
-    return Q.quarantine_bad_entries(_t(spark, base, "time_entries"))
+    """Write saved entry rows breaking field rules, with every reason, to a quarantine table; read it back."""
+    out = work_path(spark, "quarantined_entries")
+    J.quarantine_entries(_t(spark, base, "time_entries"), out)
+    return J.read_quarantined_entries(spark, out).select("response_id", "entry_pos", "id", "reasons")
 
 
 def entry_quality_summary(spark, base):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeledger.operators import grid as G
+from timeledger.operators import quality as Q
 from timeledger.operators import roster as R
 from timeledger.operators import summaries as S
 from timeledger.operators.history import PUBLISHED_COLUMNS, publish_enriched_entries
@@ -287,3 +288,22 @@ def project_share_all_teams(time_entries: DataFrame, teams: DataFrame, tasks: Da
     shares = project_share_by(time_entries, tasks, team_selections(teams, spec), "team_id")
     return shares.select("team_id", "user_name", "list_name", "hours", "share")
 
+
+# -- validation of saved entries ------------------------------------------------------
+QUARANTINED_ENTRY_SCHEMA = "response_id BIGINT, entry_pos INT, id STRING, team_id STRING, reasons ARRAY<STRING>"
+
+
+def quarantine_entries(time_entries: DataFrame, quarantine_dir: str) -> DataFrame:
+    """Write the saved rows that break a field rule, with every reason, as a new version of
+    the quarantine table; return the other rows unchanged for the next step."""
+    good, bad = Q.split_entries(time_entries)
+    failing = bad.select("response_id", "entry_pos", "id", "team_id", "reasons").dropDuplicates(
+        ["response_id", "entry_pos"]
+    )
+    write_new_version(failing, quarantine_dir)
+    return good
+
+
+def read_quarantined_entries(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    table = read_latest(spark, quarantine_dir, QUARANTINED_ENTRY_SCHEMA)
+    return table if table is not None else spark.createDataFrame([], QUARANTINED_ENTRY_SCHEMA)
