@@ -192,8 +192,11 @@ def publish_entries(current: DataFrame, tasks: DataFrame, tz: str, table_dir: st
     """Write the enriched entries partitioned by team and local date; re-runs replace only
     the partitions they write. Returns the table read back."""
     published = publish_enriched_entries(current, tasks, tz)
+    # One task per (team, day) file; an explicit count keeps the writers parallel
+    # instead of letting the shuffle be coalesced into a few tasks.
+    n_writers = int(published.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        published.repartition("team_id", "local_date")
+        published.repartition(n_writers, "team_id", "local_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("team_id", "local_date")
