@@ -61,4 +61,5 @@ def csv_field(c: Column | str) -> Column:
 
 
 def csv_line(*fields: Column) -> Column:
+    """One CSV line from fields, each quoted only when needed."""
     return F.concat_ws(",", *[csv_field(f) for f in fields])

@@ -46,6 +46,7 @@ def local_date(instant: Column | str, tz: Column | str) -> Column:
 
 
 def local_date_of_ms(ms: Column | str, tz: Column | str) -> Column:
+    """Calendar date in zone ``tz`` of epoch milliseconds."""
     return local_date(millis_to_instant(ms), tz)
 
 

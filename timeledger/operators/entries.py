@@ -59,6 +59,7 @@ def localize_times(flat: DataFrame, tz: str) -> DataFrame:
 
 
 def with_hours(flat: DataFrame) -> DataFrame:
+    """Add ``hours``, the duration in hours (unrounded, negatives kept)."""
     return flat.withColumn("hours", hours_of("time_duration"))
 
 
@@ -143,8 +144,10 @@ def enrich_entries(flat: DataFrame, task_dim: DataFrame, by: Sequence[str] = ())
 
 
 def count_entries(selected: DataFrame) -> DataFrame:
+    """One row: the number of entries (blocked ones included when given the selected entries)."""
     return selected.agg(F.count(F.lit(1)).alias("n_entries"))
 
 
 def count_tasks(flat: DataFrame) -> DataFrame:
+    """One row: the exact number of distinct task ids."""
     return flat.agg(F.count_distinct("task_id").alias("n_tasks"))

@@ -41,6 +41,7 @@ def padded_rows(enriched: DataFrame, spec: ReportSpec) -> DataFrame:
 
 
 def pad_entries(enriched: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Padded report rows with hours instead of milliseconds."""
     padded = padded_rows(enriched, spec)
     return padded.select("user_name", "list_name", "time_start", hours_of("time_duration").alias("hours"), "is_padding")
 

@@ -19,6 +19,7 @@ from timeledger.session import reliable_checkpoint
 
 
 def with_global_position(df: DataFrame, order_by: Sequence[str], name: str = "pos") -> DataFrame:
+    """Add ``name``, the 1-based position of each row in ``order_by`` order, over all partitions."""
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)

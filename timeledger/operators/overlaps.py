@@ -47,6 +47,7 @@ def _span(level):
 
 
 def overlapping_user_entries(current: DataFrame) -> DataFrame:
+    """Every unordered pair of one user's current entries whose intervals overlap, with the overlap length."""
     intervals = current.select(
         F.col("id").alias("time_id"),
         F.col("user.id").alias("user_id"),

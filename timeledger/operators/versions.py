@@ -29,6 +29,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Co
 
 
 def entry_version_order() -> list[Column]:
+    """Sort expressions putting an entry's newest saved version first."""
     return [F.col(c).desc() for c in ENTRY_VERSION_ORDER]
 
 

@@ -80,6 +80,7 @@ def export_instant_timesheets(report: WeeklyReport, path: str) -> DataFrame:
 
 @dataclass
 class ReportRun:
+    """What a weekly run returns: the files written and the users' summary lines."""
     files: DataFrame
     summary: DataFrame
 
@@ -157,10 +158,12 @@ def land_responses(responses: DataFrame, landed_dir: str, quarantine_dir: str) -
 
 
 def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The landed response rows of every finished ingestion part."""
     return read_parts(spark, landed_dir, "run", LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The quarantined responses of every finished ingestion part."""
     return read_parts(spark, quarantine_dir, "run", QUARANTINE_SCHEMA)
 
 
@@ -275,6 +278,7 @@ def run_report_requests(
 
 
 def read_request_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The recorded outcome of every report request run under ``out_dir``."""
     return read_parts(spark, f"{out_dir}/status", "run", REQUEST_STATUS_SCHEMA)
 
 
@@ -308,5 +312,6 @@ def quarantine_entries(time_entries: DataFrame, quarantine_dir: str) -> DataFram
 
 
 def read_quarantined_entries(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The latest version of the quarantined entry rows (empty when none was written)."""
     table = read_latest(spark, quarantine_dir, QUARANTINED_ENTRY_SCHEMA)
     return table if table is not None else spark.createDataFrame([], QUARANTINED_ENTRY_SCHEMA)

@@ -36,6 +36,7 @@ DELTA_SCHEMA = "user_id STRING, day INT, delta_ms BIGINT, delta_n BIGINT"
 
 
 def entry_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Saved entry rows under ``path`` as a stream, with an explicit schema."""
     reader = spark.readStream.schema(TIME_ENTRIES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
