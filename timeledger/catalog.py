@@ -454,3 +454,8 @@ def report_request_status(spark, base):
         _t(spark, base, "report_requests"), AS_OF, out,
     )
     return J.read_request_status(spark, out)
+
+
+def billable_project_hours(spark, base):
+    """Billable, non-billable and unflagged hours per week and project over the whole history."""
+    return H.billable_project_hours(current_time_entries(spark, base), _t(spark, base, "tasks"), STANDARD_SPEC.tz)

@@ -158,3 +158,35 @@ def missing_timesheet_days(
     ).distinct()
     expected = members.select("user_id", "username", F.explode(days_literal(weekdays)).alias("day"))
     return expected.join(logged, ["user_id", "day"], "left_anti").select("user_id", "username", "day")
+
+
+def billable_project_hours(current: DataFrame, tasks: DataFrame, tz: str) -> DataFrame:
+    """Billable, non-billable and unflagged hours per week (Monday start) and project.
+
+    Rows are current unblocked entries with an integer start, joined to their
+    task's latest document like the published entries; entries without a
+    project are left out.
+    """
+    doc = task_doc("task")
+    entries = current.where(is_task_object("task") & int_text("start").isNotNull()).select(
+        doc.getField("id").alias("task_id"),
+        int_text("start").alias("start_ms"),
+        int_text("duration").alias("ms"),
+        "billable",
+    )
+    joined = skew_safe_join(entries, latest_task_by_id(tasks), "task_id", "_doc_id", "left")
+    named = joined.where(F.col("list_name").isNotNull()).select(
+        week_start(local_date_of_ms("start_ms", tz)).alias("week_start"), "list_name", "ms", "billable"
+    )
+    grouped = named.groupBy("week_start", "list_name").agg(
+        F.sum(F.when(F.col("billable"), F.col("ms"))).alias("_b"),
+        F.sum(F.when(~F.col("billable"), F.col("ms"))).alias("_n"),
+        F.sum(F.when(F.col("billable").isNull(), F.col("ms"))).alias("_u"),
+    )
+    return grouped.select(
+        "week_start",
+        "list_name",
+        hours_of(F.coalesce("_b", F.lit(0))).alias("billable_hours"),
+        hours_of(F.coalesce("_n", F.lit(0))).alias("non_billable_hours"),
+        hours_of(F.coalesce("_u", F.lit(0))).alias("unflagged_hours"),
+    )

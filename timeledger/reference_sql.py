@@ -720,6 +720,32 @@ SELECT r.request_id,
 FROM report_requests r JOIN bounds b USING (request_id)
 """
 
+BILLABLE_PROJECT_HOURS = ENTRY_VERSIONS.replace(
+    "SELECT id, task, fetched_at, response_id, entry_pos, team_id,",
+    "SELECT id, task, billable, fetched_at, response_id, entry_pos, team_id,",
+) + """
+, docs AS (
+    SELECT id, list.name AS list_name
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, lookup_id ASC) AS rn
+          FROM tasks WHERE id IS NOT NULL)
+    WHERE rn = 1
+),
+e AS (
+    SELECT json_extract_string(task, '$.id') AS task_id, s, d, billable FROM cur
+    WHERE json_valid(task) AND json_type(task) = 'OBJECT' AND json_extract_string(task, '$.id') IS NOT NULL
+        AND s IS NOT NULL
+)
+SELECT CAST(date_trunc('week', CAST(timezone('America/Sao_Paulo', make_timestamptz(e.s * 1000)) AS DATE)) AS DATE)
+        AS week_start,
+    docs.list_name,
+    coalesce(sum(d) FILTER (WHERE billable), 0) / 3600000.0 AS billable_hours,
+    coalesce(sum(d) FILTER (WHERE NOT billable), 0) / 3600000.0 AS non_billable_hours,
+    coalesce(sum(d) FILTER (WHERE billable IS NULL), 0) / 3600000.0 AS unflagged_hours
+FROM e JOIN docs ON docs.id = e.task_id
+WHERE docs.list_name IS NOT NULL
+GROUP BY 1, 2
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -784,4 +810,5 @@ ALL = {
     "export_daily_timesheets": EXPORT_DAILY_TIMESHEETS,
     "timesheet_report_job": TIMESHEET_REPORT_JOB,
     "report_request_status": REPORT_REQUEST_STATUS,
+    "billable_project_hours": BILLABLE_PROJECT_HOURS,
 }
