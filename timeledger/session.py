@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up for local runs when unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) must name the folder in their settings.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from None
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
