@@ -13,14 +13,10 @@ from timeledger.sources.versioned import committed_versions, read_parts
 from timeledger.streaming.ingest import response_stream, start_response_ingest
 
 
-def _base(data_root):
-    return os.path.join(data_root, "odd")
-
-
-def test_ingest_stream_restart_loads_each_response_once(spark, data_root, tmp_path):
+def test_ingest_stream_restart_loads_each_response_once(spark, odd_root, tmp_path):
     src = tmp_path / "responses"
     src.mkdir()
-    table = pq.read_table(os.path.join(_base(data_root), "entry_responses.parquet"))
+    table = pq.read_table(os.path.join(odd_root, "entry_responses.parquet"))
     half = table.num_rows // 2
     pq.write_table(table.slice(0, half), str(src / "part-a.parquet"))
     landed, quarantine, ckpt = str(tmp_path / "landed"), str(tmp_path / "quarantine"), str(tmp_path / "ckpt")
@@ -30,28 +26,28 @@ def test_ingest_stream_restart_loads_each_response_once(spark, data_root, tmp_pa
     pq.write_table(table.slice(0, 3), str(src / "part-c-again.parquet"))
     start_response_ingest(response_stream(spark, str(src)), landed, quarantine, ckpt).awaitTermination()
     got = catalog.read_parts_landed(spark, landed)
-    want = catalog.ingest_entry_responses(spark, _base(data_root))
+    want = catalog.ingest_entry_responses(spark, odd_root)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     bad = read_parts(spark, quarantine, "batch", J.QUARANTINE_SCHEMA)
     assert bad.groupBy("response_id").count().where("count > 1").count() == 0
 
 
-def test_batch_ingest_rerun_loads_nothing_new(spark, data_root, tmp_path):
-    responses = read_table(spark, _base(data_root), "entry_responses")
+def test_batch_ingest_rerun_loads_nothing_new(spark, odd_root, tmp_path):
+    responses = read_table(spark, odd_root, "entry_responses")
     landed, quarantine = str(tmp_path / "landed"), str(tmp_path / "quarantine")
     first = J.land_responses(responses, landed, quarantine)
     assert first is not None
     assert J.land_responses(responses, landed, quarantine) is None
-    assert J.read_landed(spark, landed).count() == catalog.ingest_entry_responses(spark, _base(data_root)).count()
+    assert J.read_landed(spark, landed).count() == catalog.ingest_entry_responses(spark, odd_root).count()
     bad = J.read_quarantine(spark, quarantine)
     failed = responses.where((F.col("status") != 200)).count()
     assert bad.count() >= failed
     assert set(r["reason"] for r in bad.collect()) <= {"http_status", "unreadable_body"}
 
 
-def test_merge_is_idempotent_and_versioned(spark, data_root, tmp_path):
-    base = _base(data_root)
+def test_merge_is_idempotent_and_versioned(spark, odd_root, tmp_path):
+    base = odd_root
     landed = str(tmp_path / "landed")
     J.land_responses(read_table(spark, base, "entry_responses"), landed, str(tmp_path / "quarantine"))
     merged_dir = str(tmp_path / "merged")
@@ -65,8 +61,8 @@ def test_merge_is_idempotent_and_versioned(spark, data_root, tmp_path):
     assert twice.groupBy("id").count().where("count > 1").count() == 0
 
 
-def test_request_batch_resumes_without_redoing(spark, data_root, tmp_path):
-    base = _base(data_root)
+def test_request_batch_resumes_without_redoing(spark, odd_root, tmp_path):
+    base = odd_root
     out = str(tmp_path / "requests")
     args = [read_table(spark, base, n) for n in ("time_entries", "teams", "tasks", "report_requests")]
     first = J.run_report_requests(*args, catalog.AS_OF, out)
@@ -81,8 +77,8 @@ def test_request_batch_resumes_without_redoing(spark, data_root, tmp_path):
     assert J.read_request_status(spark, out).count() == len(status)
 
 
-def test_publish_rerun_replaces_only_its_partitions(spark, data_root, tmp_path):
-    base = _base(data_root)
+def test_publish_rerun_replaces_only_its_partitions(spark, odd_root, tmp_path):
+    base = odd_root
     out = str(tmp_path / "published")
     current = catalog.current_time_entries(spark, base)
     tasks = read_table(spark, base, "tasks")
@@ -96,8 +92,8 @@ def test_publish_rerun_replaces_only_its_partitions(spark, data_root, tmp_path):
     assert len(team_dirs) == n_teams
 
 
-def test_weekly_job_writes_two_files_per_user(spark, data_root, tmp_path):
-    report = catalog.weekly_report(spark, _base(data_root))
+def test_weekly_job_writes_two_files_per_user(spark, odd_root, tmp_path):
+    report = catalog.weekly_report(spark, odd_root)
     run = J.timesheet_report_job(report, str(tmp_path / "run"))
     files = run.files.collect()
     users = {r["user_name"] for r in report.rows.where(F.col("user_name").isNotNull()).select("user_name").collect()}
@@ -117,10 +113,10 @@ def test_weekly_job_writes_two_files_per_user(spark, data_root, tmp_path):
     assert run.summary.count() == report.project_share().count()
 
 
-def test_quarantine_job_splits_rows(spark, data_root, tmp_path):
+def test_quarantine_job_splits_rows(spark, odd_root, tmp_path):
     from timeledger.operators.quality import quarantine_bad_entries
 
-    entries = read_table(spark, _base(data_root), "time_entries")
+    entries = read_table(spark, odd_root, "time_entries")
     out = str(tmp_path / "quarantine")
     good = J.quarantine_entries(entries, out)
     stored = J.read_quarantined_entries(spark, out)

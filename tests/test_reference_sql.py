@@ -35,6 +35,8 @@ def _rows(rows):
 def duck(data_root):
     cons = {}
     for scale in SCALES:
+        if not os.path.isdir(os.path.join(data_root, scale)):
+            continue
         con = duckdb.connect()
         con.execute("SET TimeZone='UTC'")
         for f in glob.glob(os.path.join(data_root, scale, "*.parquet")):
@@ -47,6 +49,8 @@ def duck(data_root):
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(reference_sql.ALL))
 def test_query_matches_reference_sql(spark, data_root, duck, scale, name):
+    if scale not in duck:
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
     base = os.path.join(data_root, scale)
     got = _rows(getattr(catalog, name)(spark, base).collect())
     want = _rows(duck[scale].sql(reference_sql.ALL[name]).fetchall())

@@ -9,8 +9,8 @@ from timeledger.functions.parsing import int_text
 from timeledger.functions.timeutil import local_date_of_ms
 
 
-def test_stream_daily_hours_equal_batch(spark, data_root):
-    base = os.path.join(data_root, "odd")
+def test_stream_daily_hours_equal_batch(spark, odd_root):
+    base = odd_root
     got = catalog.stream_daily_user_hours(spark, base)
     current = catalog.current_time_entries(spark, base)
     kept = current.where(int_text("start").isNotNull() & int_text("duration").isNotNull() & F.col("user.id").isNotNull())
@@ -22,8 +22,8 @@ def test_stream_daily_hours_equal_batch(spark, data_root):
     assert want.exceptAll(got).count() == 0
 
 
-def test_stream_ingest_equals_batch_ingest(spark, data_root):
-    base = os.path.join(data_root, "odd")
+def test_stream_ingest_equals_batch_ingest(spark, odd_root):
+    base = odd_root
     streamed = catalog.stream_ingest_entry_responses(spark, base)
     batch = catalog.ingest_entry_responses(spark, base)
     assert streamed.count() == batch.count()
