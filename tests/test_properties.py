@@ -245,3 +245,23 @@ def test_skew_safe_join_matches_plain_join(spark, max_broadcast_rows):
                          hot_key_rows=100, salts=8)
     want = big.join(small, (F.col("key") == F.col("_key")) & extra, "left")
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_redirects_long_chains_match_a_walk(spark):
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(150)]
+    cycle = [(f"y{i}", f"y{(i + 1) % 40}") for i in range(40)]
+    tail = [(f"t{i}", f"t{i + 1}") for i in range(10)] + [("t10", "y3")]
+    edges = dict(chain + cycle + tail)
+    docs = spark.createDataFrame([(s, d, False) for s, d in edges.items()], "lookup_id STRING, id STRING, failed BOOLEAN")
+
+    def walk(start):
+        seen, node, hops = {start}, edges[start], 1
+        while node in edges:
+            if node in seen:
+                return (None, None)
+            seen.add(node)
+            node, hops = edges[node], hops + 1
+        return (node, hops)
+
+    got = {r["lookup_id"]: (r["final_id"], r["hops"]) for r in task_redirects(docs).collect()}
+    assert got == {s: walk(s) for s in edges}
