@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 # Largest side, in rows, that is broadcast by an explicit hint.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -56,8 +57,10 @@ def skew_safe_join(
         return big.join(small, cond, how)
     is_hot_big = F.col(big_key).isin(hot)
     is_hot_small = F.col(small_key).isin(hot)
+    # The salt is a hash of the row's own values, so a retried task rebuilds the same salts.
+    hashable = [f.name for f in big.schema.fields if not isinstance(f.dataType, MapType)]
     salted_big = big.withColumn(
-        "_salt", F.when(is_hot_big, F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(F.lit(0))
+        "_salt", F.when(is_hot_big, F.pmod(F.xxhash64(*hashable), F.lit(salts))).otherwise(F.lit(0))
     )
     copies = F.when(is_hot_small, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn("_small_salt", F.explode(copies))
