@@ -9,6 +9,7 @@ and the report zone are arguments and no function changes session settings.
 """
 
 from timeledger.settings import ReportSpec
+from timeledger.plans.report import WeeklyReport
 
-__all__ = ["ReportSpec"]
+__all__ = ["ReportSpec", "WeeklyReport"]
 __version__ = "0.1.0"
