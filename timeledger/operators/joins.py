@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from timeledger.session import reliable_checkpoint
+
 # Largest side, in rows, that is broadcast by an explicit hint.
 BROADCAST_ROW_LIMIT = 1_000_000
 
-# A key is hot when it holds more than this many rows of the large side.
-HOT_KEY_ROWS = 5_000_000
+# A key is never hot below this many rows of the large side.
+HOT_KEY_ROWS = 1_000_000
 
 # Number of salts a hot key's rows are spread over.
 SALTS = 64
@@ -40,19 +42,23 @@ def skew_safe_join(
     """Join ``big`` to ``small`` on big_key = small_key (plus an optional ``extra`` condition).
 
     A small side proven small by counting is broadcast, which no key skew can
-    hurt. Otherwise the keys of ``big`` holding more than ``hot_key_rows`` rows
-    are found with a narrow count (there are at most len(big) / hot_key_rows of
-    them); rows of those keys are spread over ``salts`` salts on the big side
-    and the matching small rows are copied once per salt, so no hot key lands
-    in a single task. Other keys join as usual (salt 0).
+    hurt. Otherwise ``big`` is counted per key (one narrow, checkpointed row per
+    key). A key is hot when it holds more than half of one shuffle partition's
+    fair share of the rows, and at least ``hot_key_rows`` rows; there are at most
+    2 x partitions such keys. Rows of hot keys are spread over ``salts`` salts on
+    the big side and the matching small rows are copied once per salt, so no hot
+    key lands in a single task. Other keys join as usual (salt 0).
     """
     cond = F.col(big_key) == F.col(small_key)
     if extra is not None:
         cond = cond & extra
     if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), cond, how)
-    counts = big.groupBy(big_key).count().where(F.col("count") > hot_key_rows)
-    hot = [r[big_key] for r in counts.select(big_key).collect()]
+    per_key = reliable_checkpoint(big.groupBy(big_key).count())
+    total = per_key.agg(F.sum("count").alias("n")).first()["n"] or 0
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    threshold = max(hot_key_rows, total // (2 * partitions))
+    hot = [r[big_key] for r in per_key.where(F.col("count") > threshold).select(big_key).collect()]
     if not hot:
         return big.join(small, cond, how)
     is_hot_big = F.col(big_key).isin(hot)
