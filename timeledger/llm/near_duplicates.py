@@ -6,16 +6,18 @@ collection is the key of a table: 14 keys from 28 MinHash values make 49 tables
 of four values each.
 
 Documents with equal sets are one node. In each bucket, every node is first
-compared with the bucket's smallest node, which joins groups of copies without
-pairing them all. Only nodes that share a bucket but are still apart are then
-compared with each other. All comparisons use the full sets.
+compared with the bucket's hub, the node that shares most buckets with others.
+Edited copies of one text are closest to that text, so this joins them without
+pairing them all. Nodes that are still apart are then compared with each other
+in buckets of up to CROWD nodes, and in larger ones with the nodes next to them
+when sorted by further MinHash values. All comparisons use the full sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +28,8 @@ from timeledger.llm.shingles import mixed, shingle_sets
 SHINGLE = 5
 #: Keys in each of the two collections, and MinHash values in a key.
 KEYS, VALUES = 7, 2
+#: Nodes of a bucket that are all compared with each other.
+CROWD = 32
 #: Equal MinHash values of 28 below which two sets aren't compared; sets that are alike in 0.8 have fewer once in 10^5 pairs.
 LEAST_EQUAL = 13
 FACTORS = np.random.default_rng(7).integers(0, 2**63, 2 * KEYS * VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,6 +115,21 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: in
     return stored(compared.filter("alike").select("a", "b").distinct(), "near-duplicate-links")
 
 
+def _neighbours(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of members that have the same next values and follow each other, for every place in the MinHash values."""
+    spots = members.select("node", "root").distinct().join(nodes.select("node", "minima"), "node")
+    n = len(FACTORS)
+    order = F.array(*[
+        F.struct(*[F.get("minima", F.lit((i * step + shift) % n)).alias(f"v{i}") for i in range(6)])
+        for shift in range(n) for step in (1, 5)
+    ])
+    sorted_by = spots.select("node", "root", F.posexplode(order).alias("place", "values"))
+    following = Window.partitionBy("place", "values.v0", "values.v1").orderBy("values", "node")
+    pairs = sorted_by.select("node", "root", *[F.lead(F.struct("node", "root"), i).over(following).alias(f"next{i}") for i in (1, 2, 3, 4)])
+    listed = pairs.select("node", "root", F.explode(F.array("next1", "next2", "next3", "next4")).alias("next"))
+    return listed.filter(F.col("next.root") != F.col("root")).select("node", F.col("next.node").alias("node_2")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, ``n_shingles``, ``component_id``, ``kept``, ``node``) for every row of ``docs``.
 
@@ -135,28 +154,31 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc: str = "doc_id", tex
         "distinct-sets",
     )
     entries = _entries(nodes)
-    leaders = entries.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    led = stored(entries.join(leaders, "key").filter("node != a").select("a", F.col("node").alias("b"), "key", "n"), "buckets")
-    first = led.select("a", "b").distinct()
-    involved = first.select(F.explode(F.array("a", "b")).alias("own")).distinct()
-    texts = stored(named.select("own", "text").join(involved, "own", "left_semi"), "candidate-texts")
+    crowds = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = stored(entries.join(crowds, "key"), "buckets")
+    company = stored(shared.groupBy("node").agg(F.sum("n").alias("company")), "company")
+    ranked = shared.join(company, "node")
+    hubs = ranked.groupBy("key").agg(F.max(F.struct("company", -F.col("node"))).alias("hub")).select("key", (-F.col("hub.col2")).alias("hub"))
+    first = stored(
+        shared.join(hubs, "key").filter("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(),
+        "hub-pairs",
+    )
+    texts = stored(named.select("own", "text").join(company.select(F.col("node").alias("own")), "own", "left_semi"), "candidate-texts")
     links = _confirmed(first, nodes, texts, percent)
 
     # Who shares a bucket but isn't connected yet? Buckets of two have been compared.
     roots = components(links)
-    members = led.filter("n > 2").select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
-    apart = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    mixed_keys = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
-    open_members = stored(apart.join(mixed_keys, "key"), "open-buckets").join(nodes.select("node", "n_shingles"), "node")
-    other = open_members.toDF(*[f"{c}_2" for c in open_members.columns])
-    sizes = 100 * F.least("n_shingles", "n_shingles_2") >= percent * F.greatest("n_shingles", "n_shingles_2")
-    crossing = open_members.join(other, (F.col("key") == F.col("key_2")) & (F.col("root") < F.col("root_2")) & sizes)
-    second = crossing.select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct()
+    apart = shared.filter("n > 2").join(roots, "node", "left").select("key", "n", "node", F.coalesce("root", "node").alias("root"))
+    unsettled = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
+    still_open = stored(apart.join(unsettled, "key"), "open-buckets")
+    few, many = still_open.filter(F.col("n") <= CROWD), still_open.filter(F.col("n") > CROWD)
+    crossing = few.join(few.toDF("key", "n_2", "node_2", "root_2"), "key").filter(F.col("root") < F.col("root_2")).select("node", "node_2")
+    second = crossing.union(_neighbours(many, nodes)).select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct()
     more = _confirmed(second.join(first, ["a", "b"], "left_anti"), nodes, texts, percent)
 
     # Documents of one set, and the sets of one document, belong together.
-    shared = worded.join(nodes.select("set_sum", "set_xor", "node"), ["set_sum", "set_xor"])
-    same = shared.filter("own != node").select(F.col("node").alias("a"), F.col("own").alias("b")).distinct()
+    sets = worded.join(nodes.select("set_sum", "set_xor", "node"), ["set_sum", "set_xor"])
+    same = sets.filter("own != node").select(F.col("node").alias("a"), F.col("own").alias("b")).distinct()
     groups = components(links.union(more).union(same))
     named_groups = groups.groupBy("root").agg(F.min(F.when(F.col("node") >= 0, F.col("node"))).alias("smallest"), F.min("node").alias("stand_in"))
     labels = groups.join(named_groups, "root").select(F.col("node").alias("own"), "smallest", F.coalesce("smallest", "stand_in").alias("chosen"))
