@@ -30,7 +30,7 @@ SPLIT = (
 )
 NO_MERGE = np.int32(2**31 - 1)
 #: Words that a task remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -269,7 +269,7 @@ def encode_texts(
 
         def step(batch: pa.RecordBatch):
             packed, plain = [], []
-            for run in steps_of(column_of(batch, text), 4 * STEP_BYTES):
+            for run in steps_of(column_of(batch, text), 2 * STEP_BYTES):
                 found, counts = encoder.encode([t or "" for t in run.to_pylist()])
                 packed.append((found.astype("<u4").view(np.uint8), counts * 4))
                 if decoded:
