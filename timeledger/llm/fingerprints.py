@@ -3,7 +3,7 @@
 The terms of a text are its pairs of neighbouring words, weighted by how often
 they occur. Every term's 64-bit hash votes on each bit, and the fingerprint has
 the bits that most votes set. Votes on four bits at a time are added up in one
-number, 16 bits for each, over runs of 2^15 terms.
+number, 16 bits for each, over runs of 2^14 terms.
 
 Two fingerprints within a radius of r bits agree on at least b - r of b blocks.
 One table for each choice of b - r blocks, keyed by these blocks, therefore
@@ -22,7 +22,7 @@ from timeledger.llm.columns import fold_case, stored
 BITS = 64
 LANES = 4
 ROUNDS = BITS // LANES
-#: A lane's bits; a run of 2^15 terms can't overflow them.
+#: A lane's bits; a run of 2^14 terms can't overflow them.
 LANE = (1 << 16) - 1
 #: The lowest bit of each lane.
 MASK = sum(1 << (16 * lane) for lane in range(LANES))
@@ -46,7 +46,7 @@ def with_fingerprints(df: DataFrame, texts: dict[str, str]) -> DataFrame:
     # The last word is paired with nothing, so a text of one word has a term, too.
     pairs = F.arrays_zip(F.col("_words").alias("one"), F.slice("_words", 2, 2**31 - 1).alias("two"))
     terms = worded.select(*keys, F.posexplode(pairs).alias("_at", "_pair")).withColumn("_term", F.xxhash64("_pair.one", "_pair.two"))
-    packed = terms.groupBy(*keys, F.shiftright("_at", 15).alias("_run")).agg(
+    packed = terms.groupBy(*keys, F.shiftright("_at", 14).alias("_run")).agg(
         F.count("*").alias("_n"),
         *[F.sum(F.shiftrightunsigned("_term", i).bitwiseAND(F.lit(MASK))).alias(f"_votes{i}") for i in range(ROUNDS)],
     )

@@ -147,9 +147,14 @@ def score_texts(docs: DataFrame, tokens: Sequence[bytes], key: str = "doc_id", t
 
     def ask():
         def step(batch: pa.RecordBatch):
-            found = [np.unique(word_hashes(run)[0]).view(np.int64) for run in steps_of(column_of(batch, text))]
-            hashes = np.unique(np.concatenate(found))
-            return [pa.ListArray.from_arrays(pa.array([0] + [len(hashes)] * batch.num_rows, type=pa.int32()), pa.array(hashes))]
+            # Each block's words go into the first of its rows.
+            firsts, which = np.unique(np.asarray(column_of(batch, "block")), return_index=True, return_inverse=True)[1:]
+            lists = [np.empty(0, dtype=np.int64)] * batch.num_rows
+            for i, first in enumerate(firsts.tolist()):
+                own = column_of(batch, text).filter(pa.array(which == i))
+                lists[first] = np.unique(np.concatenate([np.unique(word_hashes(run)[0]) for run in steps_of(own)])).view(np.int64)
+            ends = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists)))]
         return step
 
     asked = with_arrow_columns(dealt, ask, [T.StructField("hashes", T.ArrayType(T.LongType()))], drop=(key, text, trained))
@@ -171,6 +176,8 @@ def score_texts(docs: DataFrame, tokens: Sequence[bytes], key: str = "doc_id", t
         for chunk in rows[text].chunks:
             for run in steps_of(chunk):
                 found, counts = word_hashes(run)
+                if not len(hashes):  # no text of the block has a word
+                    found, hashes, n, chance, base = found[:0], np.zeros(1, dtype=np.int64), np.zeros(1), np.zeros(1), np.zeros(1)
                 at = np.searchsorted(hashes, found.view(np.int64))
                 owner = np.repeat(np.arange(len(run)), counts)
                 results.append([
