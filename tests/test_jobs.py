@@ -101,8 +101,8 @@ def test_weekly_job_writes_two_files_per_user(spark, odd_root, tmp_path):
     assert len(files) == 2 * len(users)
     for r in files:
         assert r["file_name"] == f"{r['user_name']} - {r['kind']} Mar 02 - Mar 15.csv"
-    tasks_dir = tmp_path / "run" / "report" / "tarefas Mar 02 - Mar 15"
-    sheets_dir = tmp_path / "run" / "report" / "timesheet Mar 02 - Mar 15"
+    tasks_dir = tmp_path / "run" / "report" / "tarefas 2026-03-02 - 2026-03-15 America-Sao_Paulo team 0"
+    sheets_dir = tmp_path / "run" / "report" / "timesheet 2026-03-02 - 2026-03-15 America-Sao_Paulo team 0"
     assert len([d for d in os.listdir(tasks_dir) if d.startswith("user_name=")]) == len(users)
     written = list(tasks_dir.glob("user_name=*/*.txt"))
     assert len(written) == len(users)
@@ -127,3 +127,29 @@ def test_quarantine_job_splits_rows(spark, odd_root, tmp_path):
     assert good.join(bad_keys, ["response_id", "entry_pos"], "left_semi").count() == 0
     assert good.count() + entries.join(bad_keys, ["response_id", "entry_pos"], "left_semi").count() == entries.count()
     assert good.columns == entries.columns
+
+
+def test_long_report_with_quotes_reads_back(spark, tmp_path):
+    from timeledger.sources import report_files as RF
+
+    # Made-up task names with every character that needs quoting.
+    rows = spark.range(20_000).select(
+        F.lit("ana").alias("user_name"), F.col("id").cast("int").alias("row_no"), F.lit('a "b", c').alias("Project"),
+        F.concat(F.lit('line\n"'), F.col("id"), F.lit('", end')).alias("Task"), F.lit(1.5).alias("hours"),
+    )
+    RF.write_task_reports(rows, str(tmp_path / "reports"))
+    back = RF.read_task_reports(spark, str(tmp_path / "reports"))
+    assert back.count() == 20_000
+    assert back.exceptAll(rows.select(back.columns)).count() == 0
+
+
+def test_responses_without_entries_are_processed_once(spark, tmp_path):
+    from timeledger.streaming.ingest import RESPONSES_SCHEMA
+
+    # Made-up responses: one without entries, one failed.
+    responses = spark.createDataFrame([(1, "t", "", None, 200, '{"data": []}'), (2, "t", "", None, 500, '{"err": "x"}')], RESPONSES_SCHEMA)
+    landed, bad = str(tmp_path / "landed"), str(tmp_path / "bad")
+    assert J.land_responses(responses, landed, bad) is not None
+    assert J.land_responses(responses, landed, bad) is None
+    assert J.land_responses(responses, landed, bad) is None
+    assert J.read_quarantine(spark, bad).count() == 1

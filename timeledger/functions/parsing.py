@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Task field of an entry, parsed from its JSON text.
-TASK_JSON_SCHEMA = "id STRING, name STRING"
+TASK_JSON_FIELDS = "id: STRING, name: STRING"
 
 _INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
@@ -37,8 +37,13 @@ def millis_to_instant(ms: Column | str) -> Column:
 
 
 def task_doc(c: Column | str) -> Column:
-    """The task JSON text parsed to a struct (id, name); ids given as numbers become text."""
-    return F.from_json(_col(c), TASK_JSON_SCHEMA)
+    """The task JSON text parsed to a struct (id, name); ids given as numbers become text.
+
+    The text is read as the only element of an array, so anything after the
+    object makes it unreadable, as do single quotes.
+    """
+    alone = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"ARRAY<STRUCT<{TASK_JSON_FIELDS}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(alone) == 1, F.get(alone, F.lit(0)))
 
 
 def task_id_of(c: Column | str) -> Column:

@@ -62,7 +62,7 @@ def overlapping_user_entries(current: DataFrame) -> DataFrame:
     per_user = intervals.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("s").alias("_first"), F.max("e").alias("_last")
     )
-    density_width = F.floor((F.col("_last") - F.col("_first")) * TARGET_PER_BUCKET / F.col("_n"))
+    density_width = F.floor((F.col("_last").cast("double") - F.col("_first")) * TARGET_PER_BUCKET / F.col("_n"))
     per_user = per_user.select(
         F.col("user_id").alias("_uid"),
         F.least(F.lit(MAX_BUCKET_MS), F.greatest(F.lit(MIN_BUCKET_MS), density_width)).cast("bigint").alias("_base_ms"),

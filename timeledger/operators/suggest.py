@@ -45,13 +45,14 @@ def placement_rows(current: DataFrame, tasks: DataFrame) -> DataFrame:
     return joined.select("time_id", "user_id", "task_name", "list_name", "time_duration", reason.alias("reason"))
 
 
-def _top_project(hours: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: the project with most milliseconds (ties to the smaller name) and its share."""
-    w = Window.partitionBy(key).orderBy(F.col("_ms").desc(), F.col("list_name"))
-    total = F.sum("_ms").over(Window.partitionBy(key))
-    ranked = hours.select(key, "list_name", "_ms", F.row_number().over(w).alias("_rank"), total.alias("_total"))
+def _top_project(hours: DataFrame, key: str, *within: str) -> DataFrame:
+    """Per ``key`` (and each of ``within``): the project with most milliseconds (ties to the smaller name) and its share."""
+    w = Window.partitionBy(key, *within).orderBy(F.col("_ms").desc(), F.col("list_name"))
+    total = F.sum("_ms").over(Window.partitionBy(key, *within))
+    ranked = hours.select(key, *within, "list_name", "_ms", F.row_number().over(w).alias("_rank"), total.alias("_total"))
     return ranked.where("_rank = 1").select(
         key,
+        *within,
         F.col("list_name").alias(f"{key}_project"),
         F.try_divide(F.col("_ms"), F.col("_total")).cast("double").alias(f"{key}_confidence"),
     )
@@ -65,12 +66,12 @@ def suggest_projects(rows: DataFrame) -> DataFrame:
     rows = reliable_checkpoint(rows)
     matched = rows.where(F.col("list_name").isNotNull() & (F.coalesce(F.col("time_duration"), F.lit(0)) > 0))
     sums = matched.groupingSets(
-        [["task_name", "list_name"], ["user_id", "list_name"]], "task_name", "user_id", "list_name"
-    ).agg(F.sum("time_duration").alias("_ms"), F.grouping("user_id").alias("_by_name"))
-    name_top = _top_project(sums.where((F.col("_by_name") == 1) & F.col("task_name").isNotNull()), "task_name")
+        [["user_id", "task_name", "list_name"], ["user_id", "list_name"]], "task_name", "user_id", "list_name"
+    ).agg(F.sum("time_duration").alias("_ms"), (1 - F.grouping("task_name")).alias("_by_name"))
+    name_top = _top_project(sums.where((F.col("_by_name") == 1) & F.col("task_name").isNotNull()), "task_name", "user_id")
     user_top = _top_project(sums.where((F.col("_by_name") == 0) & F.col("user_id").isNotNull()), "user_id")
     unplaced = rows.where(F.col("reason").isNotNull()).select("time_id", "user_id", "task_name", "reason")
-    joined = unplaced.join(name_top, "task_name", "left").join(user_top, "user_id", "left")
+    joined = unplaced.join(name_top, ["task_name", "user_id"], "left").join(user_top, "user_id", "left")
     use_name = F.col("task_name_project").isNotNull()
     return joined.select(
         "time_id",

@@ -34,7 +34,7 @@ def load_task_docs(tasks: DataFrame) -> DataFrame:
     )
 
 
-def task_redirects(docs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def task_redirects(docs: DataFrame) -> DataFrame:
     """Follow moved-task ids (lookup_id -> id) to the id that finally answers.
 
     Edges come from successful lookups whose document id differs from the
@@ -58,7 +58,7 @@ def task_redirects(docs: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = reliable_checkpoint(state)
     covered = 1
     rounds = 0
-    while covered <= n_edges and rounds < max_rounds:
+    while covered <= n_edges:
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
         nxt = state.select(

@@ -45,7 +45,9 @@ PUBLISHED_SCHEMA = (
 
 
 def _period_folder(kind: str, spec: ReportSpec) -> str:
-    return f"{kind} {spec.start_label} - {spec.end_label}"
+    """A folder of its own for each period, zone, team and member, so that runs replace only their own files."""
+    who = f"team {spec.team_pos}" + (f" member {spec.member_no}" if spec.member_no else "")
+    return f"{kind} {spec.start_day} - {spec.end_day} {spec.tz.replace('/', '-')} {who}"
 
 
 # -- report files ----------------------------------------------------------------
@@ -137,16 +139,14 @@ def _run_key(ids: DataFrame, column: str) -> str:
 def land_responses(responses: DataFrame, landed_dir: str, quarantine_dir: str) -> str | None:
     """Parse responses not loaded before; append good rows and quarantine bad responses.
 
-    Responses already present in a finished part of either table are skipped,
-    so a restart never loads a response twice; an interrupted part has no
-    ``_SUCCESS`` marker, is ignored, and is rewritten under the same key.
+    Every processed response is listed in a ledger, also one without entries,
+    and is skipped from then on. The ledger's part is written last: after an
+    interruption the same responses are parsed again under the same key.
     Returns the key of the part written, or None when nothing was new.
     """
     spark = responses.sparkSession
-    done = read_parts(spark, landed_dir, "run", LANDED_SCHEMA).select("response_id").unionByName(
-        read_parts(spark, quarantine_dir, "run", QUARANTINE_SCHEMA).select("response_id")
-    )
-    fresh = responses.join(done.distinct(), "response_id", "left_anti")
+    done = read_parts(spark, landed_dir, "processed", "response_id BIGINT")
+    fresh = responses.join(done, "response_id", "left_anti")
     ids = fresh.select("response_id")
     if ids.limit(1).count() == 0:
         return None
@@ -154,6 +154,7 @@ def land_responses(responses: DataFrame, landed_dir: str, quarantine_dir: str) -
     good, bad = parse_responses(fresh)
     write_part(bad, quarantine_dir, "run", key)
     write_part(good.select(*LANDED_COLUMNS), landed_dir, "run", key)
+    write_part(ids.distinct(), landed_dir, "processed", key)
     return key
 
 

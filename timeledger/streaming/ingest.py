@@ -3,13 +3,15 @@
 Responses are read as a file stream and de-duplicated by response_id in the
 query's state, so a response delivered twice (for example after a restart)
 loads once. Each micro-batch parses its responses and writes good rows and
-quarantined responses as parts named by the batch id; a batch re-run after a
+quarantined responses as parts named by the query and its batch id; a batch re-run after a
 failure rewrites the same parts, so every response lands exactly once. The
 checkpoint folder holds the progress and the de-duplication state.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,10 +36,13 @@ def start_response_ingest(
 ) -> StreamingQuery:
     """Start landing a response stream; with ``available_now`` it stops once caught up."""
 
+    # The checkpoint folder tells queries apart that land in one folder, and stays the same after a restart.
+    query = hashlib.sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
+
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         good, bad = parse_responses(batch)
-        write_part(bad, quarantine_dir, "batch", str(batch_id))
-        write_part(good.select(*LANDED_COLUMNS), landed_dir, "batch", str(batch_id))
+        write_part(bad, quarantine_dir, "batch", f"{query}-{batch_id}")
+        write_part(good.select(*LANDED_COLUMNS), landed_dir, "batch", f"{query}-{batch_id}")
 
     writer = (
         responses.dropDuplicates(["response_id"])
