@@ -94,6 +94,16 @@ def test_near_duplicates_equal_a_full_comparison(spark):
     assert all(rows[i]["kept"] == (label[i] == i) for i in range(len(texts)))
 
 
+def test_near_duplicates_in_a_large_family_of_forms(spark):
+    # 300 made-up forms share most of their text; only the two of a pair are alike enough to be linked.
+    form = [f"f{i}" for i in range(364)]
+    texts = [" ".join(form + [f"p{i // 2}_{j}" for j in range(2)] + [f"d{i}_{j}" for j in range(31)]) for i in range(300)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    assert all((100 * len(x & y) >= 85 * len(x | y)) == (a // 2 == b // 2) for a, x in enumerate(sets) for b, y in enumerate(sets))
+    rows = near_duplicates(_docs(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i // 2 * 2 for i in range(300)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 101), (101, 101)], "a BIGINT, b BIGINT")
     roots = {r["node"]: r["root"] for r in components(links).collect()}

@@ -8,16 +8,19 @@ of four values each.
 Documents with equal sets are one node. In each bucket, every node is first
 compared with the bucket's hub, the node that shares most buckets with others.
 Edited copies of one text are closest to that text, so this joins them without
-pairing them all. Nodes that are still apart are then compared with each other
-in buckets of up to CROWD nodes, and in larger ones with the nodes next to them
-when sorted by further MinHash values. All comparisons use the full sets.
+pairing them all. Nodes that are still apart from others in a bucket are then
+looked up by the rarest shingles of their sets: two sets that are alike enough
+have one of these in common, however many nodes a bucket holds. All comparisons
+use the full sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +31,9 @@ from timeledger.llm.shingles import mixed, shingle_sets
 SHINGLE = 5
 #: Keys in each of the two collections, and MinHash values in a key.
 KEYS, VALUES = 7, 2
-#: Nodes of a bucket that are all compared with each other.
-CROWD = 32
-#: Equal MinHash values of 28 below which two sets aren't compared; sets that are alike in 0.8 have fewer once in 10^5 pairs.
+#: Counters for how often shingles occur. Shingles that share one only look more frequent, which costs time but no links.
+COUNTERS = 1 << 20
+#: Equal MinHash values of 28 below which a node isn't compared with its hub; sets that are alike in 0.8 have fewer once in 10^5 pairs.
 LEAST_EQUAL = 13
 FACTORS = np.random.default_rng(7).integers(0, 2**63, 2 * KEYS * VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -90,15 +93,19 @@ def _entries(nodes: DataFrame) -> DataFrame:
     return keyed.select("node", F.explode(pairs).alias("key"))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough."""
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can be alike enough by their sizes and MinHash values."""
     about = nodes.select("node", "n_shingles", "minima")
     one = about.toDF("a", "size_a", "minima_a")
     two = about.toDF("b", "size_b", "minima_b")
     equal = F.size(F.filter(F.zip_with("minima_a", "minima_b", lambda x, y: x == y), lambda same: same))
     sizes = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    likely = pairs.join(one, "a").join(two, "b").filter(sizes).filter(equal >= LEAST_EQUAL).select("a", "b")
-    both = likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    return pairs.join(one, "a").join(two, "b").filter(sizes).filter(equal >= LEAST_EQUAL).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike enough."""
+    both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
 
     def make():
         def step(batch: pa.RecordBatch):
@@ -115,19 +122,54 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: in
     return stored(compared.filter("alike").select("a", "b").distinct(), "near-duplicate-links")
 
 
-def _neighbours(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of members that have the same next values and follow each other, for every place in the MinHash values."""
-    spots = members.select("node", "root").distinct().join(nodes.select("node", "minima"), "node")
-    n = len(FACTORS)
-    order = F.array(*[
-        F.struct(*[F.get("minima", F.lit((i * step + shift) % n)).alias(f"v{i}") for i in range(6)])
-        for shift in range(n) for step in (1, 5)
-    ])
-    sorted_by = spots.select("node", "root", F.posexplode(order).alias("place", "values"))
-    following = Window.partitionBy("place", "values.v0", "values.v1").orderBy("values", "node")
-    pairs = sorted_by.select("node", "root", *[F.lead(F.struct("node", "root"), i).over(following).alias(f"next{i}") for i in (1, 2, 3, 4)])
-    listed = pairs.select("node", "root", F.explode(F.array("next1", "next2", "next3", "next4")).alias("next"))
-    return listed.filter(F.col("next.root") != F.col("root")).select("node", F.col("next.node").alias("node_2")).distinct()
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How many sets hold the shingles of each counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for run in steps_of(column_of(batch, "text")):
+                every = np.concatenate(shingle_sets(run, SHINGLE))
+                total += np.bincount((every % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "counter BIGINT, n BIGINT").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(COUNTERS, dtype=np.int64)
+    frequencies[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    return frequencies
+
+
+def _sharing_rare(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of members (node, root) with different roots that can be alike enough by their rarest shingles.
+
+    With every set in the same order, rarest shingles first, the first shingle
+    that two sets share leaves only those after it to be shared as well. So it
+    stands near the front of both, and in the smaller set even nearer.
+    """
+    sought = stored(texts.withColumnRenamed("own", "node").join(members, "node"), "texts-apart")
+    frequencies = _frequencies(sought)
+
+    def make():
+        def step(batch: pa.RecordBatch):
+            sizes, fronts = [], []
+            for run in steps_of(column_of(batch, "text")):
+                for s in shingle_sets(run, SHINGLE):
+                    order = np.lexsort((s, frequencies[(s % np.uint64(COUNTERS)).astype(np.int64)]))
+                    sizes.append(len(s))
+                    fronts.append(s[order[: len(s) - (percent * len(s) + 99) // 100 + 1]].view(np.int64))
+            offsets = np.cumsum([0, *map(len, fronts)]).astype(np.int32)
+            return [pa.array(sizes, type=pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(fronts)))]
+        return step
+
+    fields = [T.StructField("size", T.LongType()), T.StructField("front", T.ArrayType(T.LongType()))]
+    fronts = with_arrow_columns(sought, make, fields, drop=("text",))
+    placed = stored(fronts.select("node", "root", "size", F.posexplode("front").alias("place", "shingle")), "rare-shingles")
+    smaller = placed.filter(100 * (F.col("size") - F.col("place")) >= percent * (F.col("size") + F.col("place")))
+    larger = placed.toDF("node_2", "root_2", "size_2", "place_2", "shingle")
+    left = F.least(F.col("size") - F.col("place"), F.col("size_2") - F.col("place_2"))
+    fits = (F.col("size") <= F.col("size_2")) & (F.col("root") != F.col("root_2")) & (100 * left >= percent * (F.col("size") + F.col("size_2") - left))
+    met = smaller.join(larger, (smaller["shingle"] == larger["shingle"]) & fits)
+    return met.select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -164,17 +206,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc: str = "doc_id", tex
         "hub-pairs",
     )
     texts = stored(named.select("own", "text").join(company.select(F.col("node").alias("own")), "own", "left_semi"), "candidate-texts")
-    links = _confirmed(first, nodes, texts, percent)
+    links = _confirmed(_likely(first, nodes, percent), texts, percent)
 
     # Who shares a bucket but isn't connected yet? Buckets of two have been compared.
     roots = components(links)
-    apart = shared.filter("n > 2").join(roots, "node", "left").select("key", "n", "node", F.coalesce("root", "node").alias("root"))
+    apart = shared.filter("n > 2").join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     unsettled = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
-    still_open = stored(apart.join(unsettled, "key"), "open-buckets")
-    few, many = still_open.filter(F.col("n") <= CROWD), still_open.filter(F.col("n") > CROWD)
-    crossing = few.join(few.toDF("key", "n_2", "node_2", "root_2"), "key").filter(F.col("root") < F.col("root_2")).select("node", "node_2")
-    second = crossing.union(_neighbours(many, nodes)).select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct()
-    more = _confirmed(second.join(first, ["a", "b"], "left_anti"), nodes, texts, percent)
+    still_open = stored(apart.join(unsettled, "key").select("node", "root").distinct(), "nodes-apart")
+    more = _confirmed(_sharing_rare(still_open, texts, percent), texts, percent)
 
     # Documents of one set, and the sets of one document, belong together.
     sets = worded.join(nodes.select("set_sum", "set_xor", "node"), ["set_sum", "set_xor"])
