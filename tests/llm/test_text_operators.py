@@ -132,6 +132,9 @@ def test_shards_are_contiguous_and_balanced(spark):
     (None, ""), ("", ""), ("<nav>Menu</nav>", ""),
     ("<nav>Menu</nav><article><h1>Head</h1><p><b>One &amp; two.<br><p>Three</article><footer>x</footer>", "Head One & two. Three"),
     ("<div id=top>Home</div><div class='text'><p>Long text, with some sentences. And more.</p><div class=comments>me too</div></div>", "Long text, with some sentences. And more."),
+    ("<article><header><h1>Head</h1></header><p>Lead</p><div class=body>" + "Long text, with sentences. " * 20 + "</div></article>", "Head Lead" + " Long text, with sentences." * 20),
+    ("<div><a href=x>Home</a></div><div><section>" + "Long text, with sentences. " * 20 + "</section><section>A short one, also read.</section></div>", "Long text, with sentences. " * 20 + "A short one, also read."),
+    ("<div class='site has-sidebar'><div class='content-area no-sidebar'><p>Text, with a sentence.</p></div><div class='left sidebar'>More, to read.</div></div>", "Text, with a sentence."),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text

@@ -3,9 +3,10 @@
 A page's text is added up by tag path, the chain of elements from the root to
 the text. A path's ratio of text and punctuation to its number of pieces is
 high for prose and low for menus and lists of links. The ratios are smoothed
-along the page, fused into one score, and the container whose paths hold most
-of the score above the threshold is the article. Everything in it is kept, but
-for parts that are no article text by their element or their class.
+along the page and fused into one score. Where article and main elements hold
+most of it, they are kept whole. On other pages, the article is the innermost
+container around all prose, so that only links and menus are left out. Parts
+that are no article text by their element or their class are never kept.
 """
 
 from __future__ import annotations
@@ -38,18 +39,24 @@ INLINE = frozenset(
 CONTAINERS = frozenset("article main section div td body html".split())
 #: Elements that end an open element of the first kind.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-#: Words in a class, id or role that mark parts around the article.
+#: Whole class names, ids and roles that mark parts around the article; "has-sidebar" marks a page that has one.
 AROUND = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|masthead|menu|modal"
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|masthead|menu|modal"
     r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|reply|respond|search|share|sharing|sidebar|signup|social"
-    r"|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
+    r"|sponsor\w*|subscribe|toolbar|widget"
+    r"|comments?-(?:area|list|respond|section)|cookie-(?:banner|consent|notice)|(?:main|post|site)-navigation|nav-(?:links|menu)|related-(?:articles|posts)"
+    r"|(?:share|social)-(?:buttons|links)|site-(?:footer|header)|widget-area",
     re.IGNORECASE,
 )
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.DOTALL)
-NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?。，、]")
-#: Share of the best container's score that a container inside it must hold to take its place.
+#: Elements that are kept whole.
+WHOLE = frozenset(("article", "main"))
+#: Share of the page's score that these elements must hold to be the article.
 THRESHOLD = 0.8
+#: Least ratio of prose; text below it is a menu's, but for a page's heading.
+PROSE = 25
 
 
 def _pieces(page: str) -> list[tuple[tuple[tuple[str, int], ...], int, str]]:
@@ -90,7 +97,9 @@ def _pieces(page: str) -> list[tuple[tuple[tuple[str, int], ...], int, str]]:
             if name in SKIPPED or name == "title":
                 continue
         number += 1
-        around = name in SKIPPED or name != "body" and any(AROUND.search(v) for v in NAMED.findall(tag[3]))
+        heads = name == "header" and any(e in WHOLE for e, _, _ in path)  # an article's own heading
+        names = [] if name in ("html", "body") else [word for v in NAMED.findall(tag[3]) for word in v.strip("\"'").split()]
+        around = name in SKIPPED and not heads or any(AROUND.fullmatch(word) for word in names)
         path.append((name, number, around or bool(path and path[-1][2])))
     return found
 
@@ -106,24 +115,30 @@ def main_text(page: str | None) -> str:
             marks[path] += len(PUNCTUATION.findall(text))
             parts[path] += 1
     ratio = [letters[p] * (1 + marks[p]) / parts[p] if parts[p] else 0.0 for p in paths]
-    scores: dict[tuple[str, int], float] = defaultdict(float)
-    order: list[tuple[str, int]] = []
+    total = whole = 0.0
+    prose: dict[tuple[str, int], int] = defaultdict(int)  # pieces of prose in each container, outer ones first
+    n_prose = 0
     for i, (path, _, text) in enumerate(pieces):
         near = ratio[max(0, i - 1) : i + 2]
         linked = any(name == "a" for name, _ in path)
         score = len(text.strip()) * (sum(near) / len(near)) ** 0.5 * (0.1 if linked else 1.0)
-        for element in path:
-            if element[0] in CONTAINERS:
-                if element not in scores:
-                    order.append(element)
-                scores[element] += score * (4.0 if any(name in ("article", "main") for name, _ in path) else 1.0)
-    chosen = None
-    for element in order:  # outer ones come first
-        if chosen is None or scores[element] >= THRESHOLD * scores[chosen] and scores[element] > 0:
-            chosen = element
+        if any(name in WHOLE for name, _ in path):
+            score *= 4.0
+            whole += score
+        total += score
+        if text.strip() and not linked and (ratio[i] >= PROSE or any(name == "h1" for name, _ in path)):
+            n_prose += 1
+            for element in path:
+                if element[0] in CONTAINERS:
+                    prose[element] += 1
+    if whole and whole >= THRESHOLD * total:
+        outer = [next((e for e in path if e[0] in WHOLE), None) for path, _, _ in pieces]
+        chosen = {e for e in outer if e and prose.get(e)} or {e for e in outer if e}
+    else:
+        chosen = set([e for e, n in prose.items() if n == n_prose][-1:])
     blocks: dict[int, list[str]] = {}
     for path, block, text in pieces:
-        if chosen is None or chosen in path:
+        if not chosen or not chosen.isdisjoint(path):
             blocks.setdefault(block, []).append(text)
     return " ".join(line for block in blocks.values() if (line := " ".join("".join(block).split())))
 
