@@ -29,8 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id; repeated rows go, too."""
-    kept = stored(near_duplicates(docs).filter("kept").select("node").distinct(), "kept-documents")
+    """One document of each group of texts alike in 80 hundredths or more, the one with the smallest id; repeated rows go, too."""
+    kept = stored(near_duplicates(docs, percent=80).filter("kept").select("node").distinct(), "kept-documents")
     return with_nodes(docs).join(kept, "node", "left_semi").dropDuplicates(["node"]).select(*docs.columns)
 
 

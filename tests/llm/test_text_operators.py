@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from timeledger.llm import queries
 from timeledger.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from timeledger.llm.chat import format_conversations, loss_text, parse_turns
@@ -104,6 +105,13 @@ def test_near_duplicates_in_a_large_family_of_forms(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i // 2 * 2 for i in range(300)}
 
 
+def test_pipeline_drops_texts_alike_in_four_fifths(spark):
+    words = [f"w{i}" for i in range(120)]
+    edited = ["new" if i in (40, 80) else w for i, w in enumerate(words)]  # 106 of 126 shingles are shared
+    kept = corpus_pipeline.drop_near_duplicates(spark, _docs(spark, [" ".join(words), " ".join(edited), "another text"]), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 101), (101, 101)], "a BIGINT, b BIGINT")
     roots = {r["node"]: r["root"] for r in components(links).collect()}
