@@ -112,6 +112,16 @@ def test_pipeline_drops_texts_alike_in_four_fifths(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
 
 
+def test_pipeline_tells_rows_apart_without_unique_ids(spark, tmp_path):
+    rows = [(5, "one clean text"), (5, "a very different text"), (None, "the benchmark item"), (None, "a text without an id"), (7, "one clean text"), (5, "the benchmark item")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    spark.createDataFrame([(1, "the benchmark item")], "item_id INT, text STRING").write.parquet(str(tmp_path / "benchmark.parquet"))
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in single.collect()} == {rows[0], rows[1], rows[3], rows[5]}
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert {tuple(r) for r in clean.collect()} == {rows[0], rows[1], rows[3], rows[4]}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 101), (101, 101)], "a BIGINT, b BIGINT")
     roots = {r["node"]: r["root"] for r in components(links).collect()}

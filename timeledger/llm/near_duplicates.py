@@ -77,11 +77,6 @@ def _node(doc: str, text: str) -> Column:
     return F.coalesce(F.col(doc).cast("bigint"), -F.pmod(F.xxhash64(F.col(text)), F.lit(2**62)) - 2)
 
 
-def with_nodes(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the ``node`` under which ``near_duplicates`` knows each row."""
-    return docs.withColumn("node", _node(doc, text))
-
-
 def _entries(nodes: DataFrame) -> DataFrame:
     """(key, node) for every table."""
     def key(collection: int, i: int) -> Column:
