@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from timeledger.llm.byte_pairs import encode_texts, read_ranks
 from timeledger.llm.decontaminate import find_contamination
+from timeledger.llm.infill import infill_digests, infill_pieces
 from timeledger.llm.language import LanguageModels, fit_language_models, identify_language
 from timeledger.llm.likelihood import score_texts
 from timeledger.llm.main_text import extract_main_text
 from timeledger.llm.near_duplicates import near_duplicates
 from timeledger.llm.shards import balanced_shards
+from timeledger.llm.top_matches import build_index, top_matches
 from timeledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from timeledger.sources.tables import read_table
 
@@ -121,3 +123,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (~held_out("doc_id", 7, 2)).alias("trained"))
     scored = score_texts(docs, read_ranks(tokenizer_file()))
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle output, and of the text restored from it."""
+    return infill_digests(infill_pieces(read_table(spark, folder, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all other vectors."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_matches(build_index(vectors), vectors.filter(F.col("vec_id") % 100 == 0), 10)
