@@ -21,12 +21,14 @@ from timeledger.operators import history as H
 from timeledger.operators import overlaps as O
 from timeledger.operators import periods as P
 from timeledger.operators import quality as Q
+from timeledger.operators import requests as RQ
 from timeledger.operators import roster as R
 from timeledger.operators import suggest as SG
 from timeledger.operators import summaries as S
 from timeledger.operators import taskdocs as TD
 from timeledger.operators.versions import current_time_entries as _current
 from timeledger.plans import jobs as J
+from timeledger.plans import replay as RP
 from timeledger.plans.report import WeeklyReport
 from timeledger.session import work_path
 from timeledger.settings import ReportSpec, local_instant_ms
@@ -278,6 +280,11 @@ def entries_asof_task_list(spark, base):
     return TD.entries_asof_task_list(current_time_entries(spark, base), _t(spark, base, "tasks"))
 
 
+def task_project_history(spark, base):
+    """Each task's name and project as periods of validity."""
+    return TD.task_project_history(_t(spark, base, "tasks"))
+
+
 def _published(spark, base):
     return H.publish_enriched_entries(current_time_entries(spark, base), _t(spark, base, "tasks"), STANDARD_SPEC.tz)
 
@@ -347,6 +354,11 @@ def ingest_entry_responses(spark, base):
     return J.read_landed(spark, landed)
 
 
+def plan_refetches(spark, base):
+    """Time spans, per team and user, that failed requests left missing."""
+    return RQ.plan_refetches(_t(spark, base, "entry_responses"))
+
+
 def upsert_time_entries(spark, base):
     """Merge landed responses into the entries table as a new version and read it back."""
     landed, quarantine = work_path(spark, "landed"), work_path(spark, "quarantine")
@@ -368,6 +380,13 @@ def write_tasks_snapshot(spark, base):
     return SN.read_tasks_snapshot(spark, path)
 
 
+def replay_saved_report(spark, base):
+    """Save the documents behind the weekly report and rebuild its rows from them alone."""
+    path = work_path(spark, "saved_run")
+    RP.save_run(weekly_report(spark, base), path)
+    return RP.replay_report(spark, path)
+
+
 # -- report files and whole runs ----------------------------------------------------------------
 def export_task_reports(spark, base):
     """Write one task-report CSV per user and read the files back."""

@@ -97,6 +97,23 @@ def document_validity(tasks: DataFrame) -> DataFrame:
     return docs.select("*", F.lead("fetched_at").over(w).alias("valid_until"))
 
 
+def task_project_history(tasks: DataFrame) -> DataFrame:
+    """Each task's name and project as periods of validity, from one fetch to the next change.
+
+    Successful documents only; of several saved at the same time, the one with
+    the smallest lookup_id counts. Neighbouring versions with equal values form
+    one period, so the periods of a task have no gaps and no overlaps, and the
+    last one is open (``valid_to`` is null). An event at time t belongs to the
+    period with valid_from <= t < valid_to.
+    """
+    doc = F.struct("lookup_id", F.col("name").alias("task_name"), F.col("list.id").alias("list_id"), F.col("list.name").alias("list_name"))
+    versions = tasks.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("task_id"), F.col("fetched_at").alias("valid_from")).agg(F.min(doc).alias("d"))
+    in_time = Window.partitionBy("task_id").orderBy("valid_from")
+    values = versions.select("task_id", "valid_from", F.struct("d.task_name", "d.list_id", "d.list_name").alias("v"))
+    changed = values.withColumn("before", F.lag("v").over(in_time)).where(~F.col("v").eqNullSafe(F.col("before")))
+    return changed.select("task_id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "v.*")
+
+
 def entries_asof_task_list(current: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each entry with the project its task had when the entry was fetched.
 

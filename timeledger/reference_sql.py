@@ -746,6 +746,54 @@ WHERE docs.list_name IS NOT NULL
 GROUP BY 1, 2
 """
 
+REPLAY_SAVED_REPORT = REPORT_STEPS + f"""
+, numbers AS (SELECT user_id, min(member_no) AS member_no FROM ({TEAM_MEMBERS}) m WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT r.time_id, r.lookup_id, n.member_no, r.user_name, r.task_name, l.name AS doc_name, r.list_name, r.hours
+FROM rows r LEFT JOIN lookups l ON l.lookup_id = r.lookup_id LEFT JOIN numbers n ON n.user_id = r.user_id
+"""
+
+# Every response with the users and the span that it asked for.
+REQUESTED_SPANS = r"""
+WITH parsed AS (
+    SELECT team_id, fetched_at,
+        CASE WHEN status = 200 AND json_valid(body) THEN coalesce(json_type(body, '$.data') = 'ARRAY', false) ELSE false END AS good,
+        TRY_CAST(regexp_extract(regexp_extract(query, '(^|&)start_date=([^&]*)', 2), '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS s,
+        TRY_CAST(regexp_extract(regexp_extract(query, '(^|&)end_date=([^&]*)', 2), '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) AS e,
+        unnest(list_distinct(string_split(regexp_extract(query, '(^|&)assignee=([^&]*)', 2), ','))) AS user_id
+    FROM entry_responses
+),
+spans AS (SELECT * FROM parsed WHERE user_id <> '' AND s <= e)
+"""
+
+PLAN_REFETCHES = REQUESTED_SPANS + """
+, cuts AS (SELECT team_id, user_id, s AS p FROM spans UNION SELECT team_id, user_id, e + 1 FROM spans),
+pieces AS (SELECT *, lead(p) OVER (PARTITION BY team_id, user_id ORDER BY p) AS q FROM cuts),
+missing AS (
+    SELECT c.team_id, c.user_id, c.p, c.q FROM pieces c JOIN spans x
+        ON x.team_id = c.team_id AND x.user_id = c.user_id AND x.s <= c.p AND c.p <= x.e
+    WHERE c.q IS NOT NULL GROUP BY ALL
+    HAVING max(x.fetched_at) FILTER (WHERE NOT x.good) > coalesce(max(x.fetched_at) FILTER (WHERE x.good), '-infinity'::TIMESTAMPTZ)
+),
+marked AS (SELECT *, coalesce(lag(q) OVER w < p, true)::INT AS apart FROM missing WINDOW w AS (PARTITION BY team_id, user_id ORDER BY p)),
+runs AS (SELECT *, sum(apart) OVER (PARTITION BY team_id, user_id ORDER BY p) AS run FROM marked)
+SELECT team_id, user_id, min(p) AS start_ms, max(q) - 1 AS end_ms FROM runs GROUP BY team_id, user_id, run
+"""
+
+TASK_PROJECT_HISTORY = """
+WITH versions AS (
+    SELECT DISTINCT ON (id, fetched_at) id, fetched_at, name, list.id AS list_id, list.name AS list_name
+    FROM tasks WHERE id IS NOT NULL ORDER BY id, fetched_at, lookup_id COLLATE "C"
+),
+marked AS (
+    SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w
+        OR list_id IS DISTINCT FROM lag(list_id) OVER w OR list_name IS DISTINCT FROM lag(list_name) OVER w AS changed
+    FROM versions WINDOW w AS (PARTITION BY id ORDER BY fetched_at)
+)
+SELECT id AS task_id, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY id ORDER BY fetched_at) AS valid_to,
+    name AS task_name, list_id, list_name
+FROM marked WHERE changed
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -811,4 +859,7 @@ ALL = {
     "timesheet_report_job": TIMESHEET_REPORT_JOB,
     "report_request_status": REPORT_REQUEST_STATUS,
     "billable_project_hours": BILLABLE_PROJECT_HOURS,
+    "replay_saved_report": REPLAY_SAVED_REPORT,
+    "plan_refetches": PLAN_REFETCHES,
+    "task_project_history": TASK_PROJECT_HISTORY,
 }

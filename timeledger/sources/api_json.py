@@ -66,12 +66,13 @@ def scan_tasks(spark: SparkSession, path: str, layout: str = "documents", multi_
 
     ``layout='documents'``: one task document per file or line, requested by its own id.
     ``layout='snapshot'``: documents mapping requested id to task document.
+    With ``multi_line`` each file is one document; otherwise each line is one.
     """
     if layout == "snapshot":
         text = spark.read.text(path, wholetext=multi_line)
         entries = text.select(F.explode(F.from_json("value", f"MAP<STRING, {TASK_DOC_SCHEMA}>")).alias("lookup_id", "d"))
         return entries.select(
-            "lookup_id", F.col("d.id").alias("id"), F.lit(None).cast("string").alias("name"),
+            "lookup_id", F.col("d.id").alias("id"), F.col("d.name").alias("name"),
             F.col("d.list").alias("list"), F.struct(F.col("d.folder.id").alias("id"), F.lit(None).cast("string").alias("name")).alias("folder"),
             F.col("d.space").alias("space"), F.lit(None).cast("string").alias("err"), F.lit(None).cast("string").alias("ecode"),
         )

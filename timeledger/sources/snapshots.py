@@ -1,4 +1,4 @@
-"""JSON snapshots of a report run's selected entries and looked-up task documents.
+"""JSON snapshots of a report run's roster, selected entries and looked-up task documents.
 
 The entries snapshot holds documents of the response's own form,
 ``{"data": [entry, ...]}``; the tasks snapshot holds JSON maps from requested id
@@ -23,7 +23,7 @@ ENTRIES_SNAPSHOT_SCHEMA = (
 )
 
 TASK_DOC_SCHEMA = (
-    "STRUCT<id: STRING, list: STRUCT<id: STRING, name: STRING>, folder: STRUCT<id: STRING>, space: STRUCT<id: STRING>>"
+    "STRUCT<id: STRING, name: STRING, list: STRUCT<id: STRING, name: STRING>, folder: STRUCT<id: STRING>, space: STRUCT<id: STRING>>"
 )
 
 DEFAULT_ROWS_PER_DOCUMENT = 50_000
@@ -61,12 +61,23 @@ def read_entries_snapshot(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_roster_snapshot(teams: DataFrame, path: str) -> None:
+    """Save all teams, in their order and with their members, as one ``{"teams": [...]}`` document, replacing ``path``.
+
+    A roster doesn't grow with the entries, so it stays the single document that the service returns.
+    """
+    team = F.struct("team_pos", F.col("team_id").alias("id"), F.col("team_name").alias("name"), "members")
+    ordered = F.transform(F.array_sort(F.collect_list(team)), lambda t: t.dropFields("team_pos"))
+    teams.agg(ordered.alias("teams")).select(F.to_json(F.struct("teams")).alias("value")).coalesce(1).write.mode("overwrite").text(path)
+
+
 def write_tasks_snapshot(lookups: DataFrame, path: str, rows_per_document: int = DEFAULT_ROWS_PER_DOCUMENT) -> None:
     """Save looked-up documents as JSON maps from requested id to document, replacing ``path``."""
     docs = lookups.select(
         "lookup_id",
         F.struct(
             F.col("id"),
+            F.col("name"),
             F.struct(F.col("list_id").alias("id"), F.col("list_name").alias("name")).alias("list"),
             F.struct(F.col("folder_id").alias("id")).alias("folder"),
             F.struct(F.col("space_id").alias("id")).alias("space"),
