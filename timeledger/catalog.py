@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timeledger.operators import entries as E
 from timeledger.operators import estimates as X
@@ -26,6 +27,7 @@ from timeledger.operators import roster as R
 from timeledger.operators import suggest as SG
 from timeledger.operators import summaries as S
 from timeledger.operators import taskdocs as TD
+from timeledger.operators.responses import saved_candidates
 from timeledger.operators.versions import current_time_entries as _current
 from timeledger.plans import jobs as J
 from timeledger.plans import replay as RP
@@ -366,6 +368,21 @@ def upsert_time_entries(spark, base):
     return J.merge_into_entries(_t(spark, base, "time_entries"), J.read_landed(spark, landed), work_path(spark, "merged"))
 
 
+def compact_landed_responses(spark, base):
+    """Land and merge the responses in three lots, fold the parts and versions into one each, and read both tables."""
+    landed, merged, quarantine = (work_path(spark, name) for name in ("landed", "merged", "quarantine"))
+    responses = _t(spark, base, "entry_responses")
+    for lot in range(3):
+        J.land_responses(responses.where(F.pmod(F.xxhash64("response_id"), F.lit(3)) == lot), landed, quarantine)
+        J.merge_into_entries(_t(spark, base, "time_entries"), J.read_landed(spark, landed), merged)
+    J.compact_landed(spark, landed)
+    J.compact_merged(spark, merged)
+    columns = ["id", "response_id", "entry_pos", "fetched_at", "start_ms", "duration_ms", "user_id", "task_id"]
+    tables = {"landed": J.read_landed(spark, landed), "merged": J.read_merged(spark, merged)}
+    landed_rows, merged_rows = (rows.select(F.lit(name).alias("table_name"), *columns) for name, rows in tables.items())
+    return landed_rows.unionByName(merged_rows)
+
+
 def write_entries_snapshot(spark, base):
     """Write the selected entries as a JSON snapshot and read it back."""
     path = work_path(spark, "snapshots", "time_entries")
@@ -434,14 +451,13 @@ def stream_ingest_entry_responses(spark, base):
 
 
 def stream_upsert_entries(spark, base):
-    """Stream-land the responses, merge them into the entries table, read it back."""
-    landed, quarantine = work_path(spark, "stream_landed"), work_path(spark, "stream_quarantine")
+    """Merge the responses into the stored entries while they stream in, and read the table back."""
+    merged = work_path(spark, "merged")
+    J.merge_candidates(saved_candidates(_t(spark, base, "time_entries")), merged)
     stream = ST_I.response_stream(spark, _stream_glob(base, "entry_responses"))
-    query = ST_I.start_response_ingest(stream, landed, quarantine, work_path(spark, "checkpoints"))
+    query = ST_I.start_entry_merge(stream, merged, work_path(spark, "stream_quarantine"), work_path(spark, "checkpoints"))
     query.awaitTermination()
-    return J.merge_into_entries(
-        _t(spark, base, "time_entries"), read_parts_landed(spark, landed), work_path(spark, "merged")
-    )
+    return J.read_merged(spark, merged)
 
 
 def stream_daily_user_hours(spark, base):
@@ -460,9 +476,7 @@ def _stream_glob(base, name):
 
 def read_parts_landed(spark, landed):
     """Rows landed by the streaming ingestion under ``landed``."""
-    from timeledger.sources.versioned import read_parts
-
-    return read_parts(spark, landed, "batch", J.LANDED_SCHEMA).select(*J.LANDED_COLUMNS)
+    return J.read_landed(spark, landed, name="batch")
 
 
 def report_request_status(spark, base):

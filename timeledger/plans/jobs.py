@@ -19,13 +19,15 @@ from timeledger.operators import roster as R
 from timeledger.operators import summaries as S
 from timeledger.operators.history import PUBLISHED_COLUMNS, publish_enriched_entries
 from timeledger.operators.periods import period_bounds
-from timeledger.operators.responses import LANDED_COLUMNS, newest_versions, parse_responses, response_candidates, saved_candidates
+from timeledger.operators.responses import LANDED_COLUMNS, MERGED_COLUMNS, STORED_COLUMNS, parse_responses, response_candidates, saved_candidates
+from timeledger.operators.versions import ENTRY_VERSION_ORDER
 from timeledger.plans.report import WeeklyReport
 from timeledger.plans.selections import project_share_by
 from timeledger.settings import ReportSpec
 from timeledger.sources import report_files as RF
 from timeledger.sources import snapshots as SN
-from timeledger.sources.versioned import read_latest, read_parts, write_new_version, write_part
+from timeledger.sources.merged_table import fold_versions, merge_rows, read_version
+from timeledger.sources.versioned import commit_part, committed_parts, part_path, read_latest, read_named_parts, read_parts, write_new_version, write_part
 
 LANDED_SCHEMA = (
     "response_id BIGINT, entry_pos INT, id STRING, task_id STRING, task_name STRING, task_blocked BOOLEAN, "
@@ -35,8 +37,9 @@ LANDED_SCHEMA = (
 QUARANTINE_SCHEMA = "response_id BIGINT, team_id STRING, fetched_at TIMESTAMP, status INT, reason STRING"
 MERGED_SCHEMA = (
     "id STRING, source STRING, fetched_at TIMESTAMP, response_id BIGINT, entry_pos INT, start_ms BIGINT, "
-    "duration_ms BIGINT, user_id STRING, task_id STRING"
+    "duration_ms BIGINT, user_id STRING, task_id STRING, user_name STRING, team_id STRING"
 )
+PROCESSED_SCHEMA = "response_id BIGINT"
 PUBLISHED_SCHEMA = (
     "time_id STRING, user_id STRING, user_name STRING, task_id STRING, task_name STRING, list_id STRING, "
     "list_name STRING, folder_id STRING, space_id STRING, start_ms BIGINT, time_duration BIGINT, hours DOUBLE, "
@@ -136,60 +139,83 @@ def _run_key(ids: DataFrame, column: str) -> str:
     return f"{row['n']}-{abs(int(row['h'] or 0)) % (1 << 62):x}"
 
 
-def land_responses(responses: DataFrame, landed_dir: str, quarantine_dir: str) -> str | None:
+def land_responses(responses: DataFrame, landed_dir: str, quarantine_dir: str, name: str = "run") -> str | None:
     """Parse responses not loaded before; append good rows and quarantine bad responses.
 
     Every processed response is listed in a ledger, also one without entries,
-    and is skipped from then on. The ledger's part is written last: after an
-    interruption the same responses are parsed again under the same key.
+    and is skipped from then on. A part's rows and its share of the ledger are
+    committed by one marker, so after a stop at any point, and whatever has
+    arrived since, each response is landed once. ``name`` tells apart parts of
+    different origin in one folder.
     Returns the key of the part written, or None when nothing was new.
     """
     spark = responses.sparkSession
-    done = read_parts(spark, landed_dir, "processed", "response_id BIGINT")
-    fresh = responses.join(done, "response_id", "left_anti")
+    done = read_named_parts(spark, landed_dir, "processed", committed_parts(spark, landed_dir, name), PROCESSED_SCHEMA)
+    fresh = responses.dropDuplicates(["response_id"]).join(done, "response_id", "left_anti")
     ids = fresh.select("response_id")
     if ids.limit(1).count() == 0:
         return None
     key = _run_key(ids, "response_id")
     good, bad = parse_responses(fresh)
-    write_part(bad, quarantine_dir, "run", key)
-    write_part(good.select(*LANDED_COLUMNS), landed_dir, "run", key)
-    write_part(ids.distinct(), landed_dir, "processed", key)
+    write_part(bad, quarantine_dir, name, key)
+    good.select(*LANDED_COLUMNS).write.mode("overwrite").parquet(part_path(landed_dir, name, key))
+    ids.write.mode("overwrite").parquet(part_path(landed_dir, "processed", key))
+    commit_part(spark, landed_dir, name, key)
     return key
 
 
-def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:
+def read_landed(spark: SparkSession, landed_dir: str, name: str = "run") -> DataFrame:
     """The landed response rows of every finished ingestion part."""
-    return read_parts(spark, landed_dir, "run", LANDED_SCHEMA).select(*LANDED_COLUMNS)
+    return read_parts(spark, landed_dir, name, LANDED_SCHEMA).select(*LANDED_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """The quarantined responses of every finished ingestion part."""
-    return read_parts(spark, quarantine_dir, "run", QUARANTINE_SCHEMA)
+def read_quarantine(spark: SparkSession, quarantine_dir: str, name: str = "run") -> DataFrame:
+    """The quarantined responses; one that a stopped run had set aside before counts once."""
+    return read_parts(spark, quarantine_dir, name, QUARANTINE_SCHEMA).dropDuplicates(["response_id"])
+
+
+def compact_landed(spark: SparkSession, landed_dir: str, name: str = "run") -> str | None:
+    """Fold all landed parts and their ledger into one part, which replaces them in a single step.
+
+    Readers see the old parts or the new one. Parts that land in the meantime
+    stay beside it, and a stopped compaction leaves everything as it was.
+    Returns the key of the new part, or None when there was nothing to fold.
+    """
+    parts = committed_parts(spark, landed_dir, name)
+    if len(parts) < 2:
+        return None
+    rows, done = (read_named_parts(spark, landed_dir, kind, parts, schema) for kind, schema in ((name, LANDED_SCHEMA), ("processed", PROCESSED_SCHEMA)))
+    key = "folded-" + _run_key(spark.createDataFrame([(p,) for p in parts], "part STRING"), "part")
+    rows.write.mode("overwrite").parquet(part_path(landed_dir, name, key))
+    done.write.mode("overwrite").parquet(part_path(landed_dir, "processed", key))
+    commit_part(spark, landed_dir, name, key, replaces=parts)
+    return key
+
+
+def merge_candidates(candidates: DataFrame, table_dir: str) -> int:
+    """Merge entry versions into the stored entries, rewriting only buckets in which something changes; returns the new version."""
+    return merge_rows(candidates.select(*STORED_COLUMNS), table_dir, MERGED_SCHEMA, "id", ENTRY_VERSION_ORDER)
 
 
 def merge_into_entries(time_entries: DataFrame, landed: DataFrame, table_dir: str) -> DataFrame:
-    """Merge landed response rows into the merged entries table, writing a new version.
+    """Merge saved entries and landed response rows into the stored entries; return the table.
 
-    The first merge starts from the saved entries; later merges start from the
-    table's latest version. Newest version per id wins, so merging the same
-    responses again changes nothing, and an interrupted write leaves the
+    Newest version per id wins, so rows that arrive late or again, from either
+    side, are taken in without harm, and an interrupted write leaves the
     previous version in place.
     """
-    spark = time_entries.sparkSession
-    incoming = response_candidates(landed)
-    base = read_latest(spark, table_dir, MERGED_SCHEMA)
-    if base is None:
-        merged = newest_versions(saved_candidates(time_entries).unionByName(incoming))
-    else:
-        # The stored version has one row per id: only ids with incoming rows are
-        # re-resolved; the rest pass through an anti-join without a shuffle of the table.
-        ids = incoming.select("id").distinct()
-        untouched = base.join(ids, "id", "left_anti")
-        touched = newest_versions(base.join(ids, "id", "left_semi").unionByName(incoming))
-        merged = untouched.unionByName(touched)
-    write_new_version(merged, table_dir)
-    return read_latest(spark, table_dir, MERGED_SCHEMA)
+    merge_candidates(saved_candidates(time_entries).unionByName(response_candidates(landed)), table_dir)
+    return read_merged(time_entries.sparkSession, table_dir)
+
+
+def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored entries, one row per id."""
+    return read_version(spark, table_dir, MERGED_SCHEMA).select(*MERGED_COLUMNS)
+
+
+def compact_merged(spark: SparkSession, table_dir: str) -> int:
+    """Fold all versions of the stored entries into one; merges that finish in the meantime stay on top of it."""
+    return fold_versions(spark, table_dir, MERGED_SCHEMA, "id")
 
 
 def publish_entries(current: DataFrame, tasks: DataFrame, tz: str, table_dir: str) -> DataFrame:

@@ -794,6 +794,12 @@ SELECT id AS task_id, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION
 FROM marked WHERE changed
 """
 
+COMPACT_LANDED_RESPONSES = f"""
+SELECT 'landed' AS table_name, id, response_id, entry_pos, fetched_at, start_ms, duration_ms, user_id, task_id FROM ({INGEST_ENTRY_RESPONSES}) l
+UNION ALL
+SELECT 'merged', id, response_id, entry_pos, fetched_at, start_ms, duration_ms, user_id, task_id FROM ({UPSERT_TIME_ENTRIES}) m
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -859,6 +865,7 @@ ALL = {
     "timesheet_report_job": TIMESHEET_REPORT_JOB,
     "report_request_status": REPORT_REQUEST_STATUS,
     "billable_project_hours": BILLABLE_PROJECT_HOURS,
+    "compact_landed_responses": COMPACT_LANDED_RESPONSES,
     "replay_saved_report": REPLAY_SAVED_REPORT,
     "plan_refetches": PLAN_REFETCHES,
     "task_project_history": TASK_PROJECT_HISTORY,
