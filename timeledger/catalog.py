@@ -30,6 +30,7 @@ from timeledger.operators import taskdocs as TD
 from timeledger.operators.responses import saved_candidates
 from timeledger.operators.versions import current_time_entries as _current
 from timeledger.plans import jobs as J
+from timeledger.plans import refresh as RF
 from timeledger.plans import replay as RP
 from timeledger.plans.report import WeeklyReport
 from timeledger.session import work_path
@@ -383,6 +384,15 @@ def compact_landed_responses(spark, base):
     return landed_rows.unionByName(merged_rows)
 
 
+def refresh_dashboard_hours(spark, base):
+    """Build the dashboard feed from the saved entries, then refresh it with the new responses; lists the changed figures."""
+    landed, quarantine, merged, feed = (work_path(spark, name) for name in ("landed", "quarantine", "merged", "feed"))
+    tasks, tz = _t(spark, base, "tasks"), STANDARD_SPEC.tz
+    J.merge_candidates(saved_candidates(_t(spark, base, "time_entries")), merged)
+    RF.refresh_feed(spark, merged, tasks, tz, feed)
+    return RF.refresh_dashboard(_t(spark, base, "entry_responses"), tasks, tz, landed, quarantine, merged, feed)
+
+
 def write_entries_snapshot(spark, base):
     """Write the selected entries as a JSON snapshot and read it back."""
     path = work_path(spark, "snapshots", "time_entries")

@@ -800,6 +800,38 @@ UNION ALL
 SELECT 'merged', id, response_id, entry_pos, fetched_at, start_ms, duration_ms, user_id, task_id FROM ({UPSERT_TIME_ENTRIES}) m
 """
 
+REFRESH_DASHBOARD_HOURS = PUBLISHED_STEPS + f"""
+, candidates AS (
+    SELECT id, fetched_at, response_id, entry_pos, "user".username AS user_name,
+        CASE WHEN json_valid(task) AND json_type(task) = 'OBJECT' THEN json_extract_string(task, '$.id') END AS task_id,
+        TRY_CAST(regexp_extract(start, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS start_ms,
+        TRY_CAST(regexp_extract(duration, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS duration_ms
+    FROM time_entries
+    UNION ALL
+    SELECT id, fetched_at, response_id, entry_pos, user_name, task_id, start_ms, duration_ms
+    FROM ({INGEST_ENTRY_RESPONSES}) i WHERE id IS NOT NULL
+),
+merged AS (
+    SELECT * FROM candidates
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC, entry_pos DESC) = 1
+),
+after AS (
+    SELECT CAST(date_trunc('week', CAST(timezone('America/Sao_Paulo', make_timestamptz(start_ms * 1000)) AS DATE)) AS DATE) AS week_start,
+        user_name, list_name, coalesce(sum(duration_ms), 0) AS ms, count(*) AS n
+    FROM merged m JOIN docs d ON d.id = m.task_id
+    WHERE start_ms IS NOT NULL AND user_name IS NOT NULL AND list_name IS NOT NULL GROUP BY 1, 2, 3
+),
+before AS (
+    SELECT CAST(date_trunc('week', local_date) AS DATE) AS week_start, user_name, list_name,
+        coalesce(sum(time_duration), 0) AS ms, count(*) AS n
+    FROM pub WHERE user_name IS NOT NULL AND list_name IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT week_start, user_name, list_name, coalesce(b.ms, 0) / 3600000.0 AS hours_before, coalesce(a.ms, 0) / 3600000.0 AS hours_after,
+    coalesce(b.n, 0)::BIGINT AS n_before, coalesce(a.n, 0)::BIGINT AS n_after
+FROM before b FULL JOIN after a USING (week_start, user_name, list_name)
+WHERE coalesce(a.ms, 0) <> coalesce(b.ms, 0) OR coalesce(a.n, 0) <> coalesce(b.n, 0)
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -866,6 +898,7 @@ ALL = {
     "report_request_status": REPORT_REQUEST_STATUS,
     "billable_project_hours": BILLABLE_PROJECT_HOURS,
     "compact_landed_responses": COMPACT_LANDED_RESPONSES,
+    "refresh_dashboard_hours": REFRESH_DASHBOARD_HOURS,
     "replay_saved_report": REPLAY_SAVED_REPORT,
     "plan_refetches": PLAN_REFETCHES,
     "task_project_history": TASK_PROJECT_HISTORY,
