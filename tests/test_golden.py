@@ -189,12 +189,12 @@ def test_task_documents_and_snapshots_read_back(spark, report, tmp_path):
 
 
 def test_instant_timesheet_file_round_trip(spark, report, tmp_path):
-    from timeledger.sources.report_files import read_lines, split_fields, write_instant_timesheets
+    from timeledger.sources.report_files import read_records, write_instant_timesheets
 
     grid = report.timesheet_by_instant()
     out = str(tmp_path / "instant")
     write_instant_timesheets(grid, SPEC.tz, out)
-    lines = read_lines(spark, out).select("user_name", "line_no", split_fields(F.col("record")).alias("f")).collect()
+    lines = read_records(spark, out).withColumnRenamed("fields", "f").collect()
     ana = sorted((r["line_no"], r["f"]) for r in lines if r["user_name"] == "ana")
     header = ana[0][1]
     assert header[0] == "list_name" and header[-1] == "Total"
@@ -234,12 +234,12 @@ def test_odd_user_names_make_valid_directories(spark, tmp_path):
 
 
 def test_instant_timesheet_with_padding_row(spark, report, tmp_path):
-    from timeledger.sources.report_files import read_lines, split_fields, write_instant_timesheets
+    from timeledger.sources.report_files import read_records, write_instant_timesheets
 
     grid = report.timesheet_by_instant(keep_padding_row=True)
     out = str(tmp_path / "instant_padded")
     write_instant_timesheets(grid, SPEC.tz, out)
-    lines = read_lines(spark, out).select("user_name", "line_no", split_fields(F.col("record")).alias("f")).collect()
+    lines = read_records(spark, out).withColumnRenamed("fields", "f").collect()
     ana = [fields for _, fields in sorted((r["line_no"], r["f"]) for r in lines if r["user_name"] == "ana")]
     assert [f[0] for f in ana] == ["list_name", "0", "Alpha", "Customer onboarding programme", "Total"]
     assert ana[1][1:] == ["0.0", "", "", "", "0.0", "0.0", "0.0"]

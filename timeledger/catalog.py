@@ -32,6 +32,7 @@ from timeledger.operators.versions import current_time_entries as _current
 from timeledger.plans import jobs as J
 from timeledger.plans import refresh as RF
 from timeledger.plans import replay as RP
+from timeledger.plans import request_files as RQF
 from timeledger.plans.report import WeeklyReport
 from timeledger.session import work_path
 from timeledger.settings import ReportSpec, local_instant_ms
@@ -430,6 +431,11 @@ def export_instant_timesheets(spark, base):
     return J.export_instant_timesheets(weekly_report(spark, base), work_path(spark, "instant_timesheets"))
 
 
+def export_instant_timesheets_cells(spark, base):
+    """Write one start-instant timesheet CSV per user and read the filled cells back."""
+    return J.export_instant_timesheets_cells(weekly_report(spark, base), work_path(spark, "instant_timesheets"))
+
+
 def timesheet_report_job(spark, base):
     """The weekly run: snapshots and both report files per user; lists the files."""
     return J.timesheet_report_job(weekly_report(spark, base), work_path(spark, "weekly_run")).files
@@ -443,6 +449,14 @@ def report_requests_batch(spark, base):
     )
 
 
+def report_request_files(spark, base):
+    """Write both report files of every user of every report request; return the manifest."""
+    return RQF.write_request_files(
+        _t(spark, base, "time_entries"), _t(spark, base, "teams"), _t(spark, base, "tasks"),
+        _t(spark, base, "report_requests"), AS_OF, work_path(spark, "request_files"),
+    )
+
+
 def project_share_all_teams(spark, base):
     """The project-share report of every team at once."""
     return J.project_share_all_teams(

@@ -92,6 +92,7 @@ def local_label(instant: Column | str, tz: Column | str) -> Column:
     """Local wall-clock time with its UTC offset, e.g. '2024-01-01 09:00:00-03:00'.
 
     The offset keeps two instants apart when the local clock repeats an hour.
+    A fraction of a second, if there is one, takes six digits.
     """
     instant = _col(instant)
     local = local_time(instant, tz)
@@ -99,4 +100,6 @@ def local_label(instant: Column | str, tz: Column | str) -> Column:
     sign = F.when(offset < 0, F.lit("-")).otherwise(F.lit("+"))
     hours = F.lpad((F.abs(offset) / 60).cast("int").cast("string"), 2, "0")
     minutes = F.lpad((F.abs(offset) % 60).cast("string"), 2, "0")
-    return F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), sign, hours, F.lit(":"), minutes)
+    whole = F.unix_micros(instant) % 1_000_000 == 0
+    time = F.when(whole, F.date_format(local, "yyyy-MM-dd HH:mm:ss")).otherwise(F.date_format(local, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return F.concat(time, sign, hours, F.lit(":"), minutes)

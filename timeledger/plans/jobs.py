@@ -75,12 +75,15 @@ def export_instant_timesheets(report: WeeklyReport, path: str) -> DataFrame:
     and n_fields, read back from the files.
     """
     RF.write_instant_timesheets(report.timesheet_by_instant(), report.spec.tz, path)
-    lines = RF.read_lines(report.time_entries.sparkSession, path)
-    fields = lines.select("user_name", "line_no", RF.split_fields(F.col("record")).alias("_f"))
-    return fields.select(
-        "user_name", F.col("line_no").cast("int").alias("line_no"), F.col("_f")[0].alias("label"),
-        F.size("_f").cast("int").alias("n_fields"),
-    )
+    records = RF.read_records(report.time_entries.sparkSession, path)
+    return records.select("user_name", "line_no", F.col("fields")[0].alias("label"), F.size("fields").cast("int").alias("n_fields"))
+
+
+def export_instant_timesheets_cells(report: WeeklyReport, path: str) -> DataFrame:
+    """Write each user's start-instant timesheet CSV under ``path`` and read its filled cells back."""
+    RF.write_instant_timesheets(report.timesheet_by_instant(), report.spec.tz, path)
+    cells = RF.read_cells(report.time_entries.sparkSession, path).where("cell <> ''")
+    return cells.select("user_name", "line_no", "column_no", "label", F.col("column").alias("slot"), F.col("cell").cast("double").alias("hours"))
 
 
 @dataclass
@@ -113,23 +116,27 @@ def timesheet_report_job(report: WeeklyReport, out_dir: str) -> ReportRun:
     RF.write_instant_timesheets(
         report.timesheet_by_instant(), spec.tz, f"{out_dir}/report/{_period_folder('timesheet', spec)}"
     )
-    task_lines = S.task_hours(rows).groupBy("user_name").agg(F.count(F.lit(1)).alias("_n"))
-    projects = rows.where(F.col("list_name").isNotNull()).groupBy("user_name").agg(
-        F.count_distinct("list_name").alias("_n")
-    )
     tail = f" {spec.start_label} - {spec.end_label}.csv"
-    tasks_files = users.join(task_lines, "user_name", "left").select(
-        "user_name", F.lit(task_kind).alias("kind"), F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_rows")
-    )
-    sheet_files = users.join(projects, "user_name", "left").select(
-        "user_name", F.lit("timesheet").alias("kind"), (F.coalesce("_n", F.lit(0)) + 1).cast("bigint").alias("n_rows")
-    )
-    files = tasks_files.unionByName(sheet_files).select(
+    files = file_rows(rows, task_kind).select(
         "user_name", "kind", F.concat("user_name", F.lit(" - "), "kind", F.lit(tail)).alias("file_name"), "n_rows"
     )
     return ReportRun(files=files, summary=report.summary_lines())
 
 
+def file_rows(rows: DataFrame, task_kind: str) -> DataFrame:
+    """The two files of each user of some report rows: user_name, kind and the number of data rows, the totals' included."""
+    users = rows.select("user_name").distinct()
+    tasks = S.task_hours(rows).groupBy("user_name").agg(F.count(F.lit(1)).alias("_n"))
+    projects = rows.where(F.col("list_name").isNotNull()).groupBy("user_name").agg(F.count_distinct("list_name").alias("_n"))
+    task_files, sheet_files = (
+        users.join(counts, "user_name", "left").select(
+            "user_name", F.lit(kind).alias("kind"), (F.coalesce("_n", F.lit(0)) + totals).cast("bigint").alias("n_rows")
+        )
+        for kind, counts, totals in ((task_kind, tasks, 0), ("timesheet", projects, 1))
+    )
+    return task_files.unionByName(sheet_files)
+
+
 # -- ingestion of saved responses ----------------------------------------------
 def _run_key(ids: DataFrame, column: str) -> str:
     """A key that depends only on the set of values in ``column``, so a re-run of the same set reuses it."""

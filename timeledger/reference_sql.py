@@ -832,6 +832,41 @@ FROM before b FULL JOIN after a USING (week_start, user_name, list_name)
 WHERE coalesce(a.ms, 0) <> coalesce(b.ms, 0) OR coalesce(a.n, 0) <> coalesce(b.n, 0)
 """
 
+EXPORT_INSTANT_TIMESHEETS_CELLS = f"""
+WITH grid AS ({TIMESHEET_BY_INSTANT}),
+lines AS (SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY all_projects, list_name COLLATE "C")::INTEGER AS line_no
+    FROM (SELECT DISTINCT user_name, list_name, all_projects FROM grid)),
+columns AS (SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY all_slots, slot)::INTEGER AS column_no
+    FROM (SELECT DISTINCT user_name, slot, all_slots FROM grid WHERE all_projects))
+SELECT g.user_name, l.line_no, c.column_no, CASE WHEN g.all_projects THEN 'Total' ELSE g.list_name END AS label,
+    CASE WHEN g.all_slots THEN 'Total' ELSE strftime(timezone('America/Sao_Paulo', g.slot), '%Y-%m-%d %H:%M:%S')
+        || CASE WHEN epoch_us(g.slot) % 1000000 = 0 THEN '' ELSE '.' || lpad((epoch_us(g.slot) % 1000000)::VARCHAR, 6, '0') END || '-03:00' END AS slot,
+    g.hours
+FROM grid g JOIN lines l ON l.user_name = g.user_name AND l.all_projects = g.all_projects AND l.list_name IS NOT DISTINCT FROM g.list_name
+JOIN columns c ON c.user_name = g.user_name AND c.all_slots = g.all_slots AND c.slot IS NOT DISTINCT FROM g.slot
+WHERE g.hours IS NOT NULL
+"""
+
+# The manifest of all requests' report files, without the paths, which differ from run to run.
+REPORT_REQUEST_FILES = REPORT_REQUESTS_BATCH.split("totals AS (")[0] + """
+counts AS (
+    SELECT request_id, user_name,
+        count(DISTINCT (list_name, task_name)) FILTER (WHERE list_name IS NOT NULL AND task_name IS NOT NULL) AS tasks,
+        count(DISTINCT list_name) + 1 AS projects
+    FROM rows WHERE user_name IS NOT NULL GROUP BY 1, 2
+),
+files AS (
+    SELECT c.request_id, user_name, CASE lang WHEN 'pt' THEN 'tarefas' ELSE 'tasks' END AS kind, tasks AS n_rows
+    FROM counts c JOIN report_requests r USING (request_id)
+    UNION ALL
+    SELECT request_id, user_name, 'timesheet', projects FROM counts
+)
+SELECT f.request_id, user_name, kind, user_name || ' - ' || kind || ' '
+    || strftime(CAST(timezone(tz, make_timestamptz(start_ms * 1000)) AS DATE), '%b %d') || ' - '
+    || strftime(CAST(timezone(tz, make_timestamptz(end_ms * 1000)) AS DATE), '%b %d') || '.csv' AS file_name, n_rows::BIGINT AS n_rows
+FROM files f JOIN bounds USING (request_id)
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -897,6 +932,7 @@ ALL = {
     "timesheet_report_job": TIMESHEET_REPORT_JOB,
     "report_request_status": REPORT_REQUEST_STATUS,
     "billable_project_hours": BILLABLE_PROJECT_HOURS,
+    "export_instant_timesheets_cells": EXPORT_INSTANT_TIMESHEETS_CELLS,
     "compact_landed_responses": COMPACT_LANDED_RESPONSES,
     "refresh_dashboard_hours": REFRESH_DASHBOARD_HOURS,
     "replay_saved_report": REPLAY_SAVED_REPORT,
