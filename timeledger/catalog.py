@@ -350,6 +350,11 @@ def suggest_entry_project(spark, base):
     return SG.suggest_entry_project(current_time_entries(spark, base), _t(spark, base, "tasks"))
 
 
+def suggest_entry_project_accuracy(spark, base):
+    """How often project suggestions are right on entries whose project is known."""
+    return SG.suggestion_accuracy(current_time_entries(spark, base), _t(spark, base, "tasks"))
+
+
 # -- responses, merges and snapshots ----------------------------------------------------------
 def ingest_entry_responses(spark, base):
     """Land the saved responses once (bad ones quarantined) and read the rows back."""

@@ -867,6 +867,35 @@ SELECT f.request_id, user_name, kind, user_name || ' - ' || kind || ' '
 FROM files f JOIN bounds USING (request_id)
 """
 
+# Every known entry tested against all entries of the same user's other tasks.
+SUGGEST_ENTRY_PROJECT_ACCURACY = PUBLISHED_STEPS + """
+, cases AS (
+    SELECT user_id, task_id, task_name, d.list_name, sum(time_duration) FILTER (WHERE time_duration > 0) AS ms,
+        count(*) FILTER (WHERE start_ms IS NOT NULL) AS n
+    FROM ent e JOIN docs d ON d.id = e.task_id WHERE user_id IS NOT NULL AND d.list_name IS NOT NULL GROUP BY ALL
+),
+others AS (
+    SELECT c.user_id, c.task_id, c.task_name, o.list_name, sum(o.ms) AS ms, sum(o.n) AS n,
+        sum(o.ms) FILTER (WHERE o.task_name = c.task_name) AS name_ms
+    FROM cases c JOIN cases o ON o.user_id = c.user_id AND o.task_id <> c.task_id GROUP BY ALL
+),
+guesses AS (
+    SELECT user_id, task_id, task_name,
+        first(list_name ORDER BY ms DESC, list_name COLLATE "C") FILTER (WHERE ms > 0) AS by_user,
+        first(list_name ORDER BY name_ms DESC, list_name COLLATE "C") FILTER (WHERE name_ms > 0) AS by_name,
+        first(list_name ORDER BY n DESC, list_name COLLATE "C") FILTER (WHERE n > 0) AS usual
+    FROM others GROUP BY ALL
+),
+judged AS (
+    SELECT c.n, c.list_name, g.usual, unnest([{'reason': 'hidden', 'guess': by_user}, {'reason': 'no_document', 'guess': coalesce(by_name, by_user)}]) AS g
+    FROM cases c LEFT JOIN guesses g ON g.user_id = c.user_id AND g.task_id = c.task_id AND g.task_name IS NOT DISTINCT FROM c.task_name
+)
+SELECT g.reason, sum(n)::BIGINT AS n_entries, coalesce(sum(n) FILTER (WHERE g.guess = list_name), 0)::BIGINT AS n_correct,
+    coalesce(sum(n) FILTER (WHERE g.guess = list_name), 0)::DOUBLE / sum(n) AS accuracy,
+    coalesce(sum(n) FILTER (WHERE usual = list_name), 0)::BIGINT AS n_usual
+FROM judged GROUP BY ALL
+"""
+
 ALL = {
     "current_time_entries": CURRENT_TIME_ENTRIES,
     "filter_period": FILTER_PERIOD,
@@ -933,6 +962,7 @@ ALL = {
     "report_request_status": REPORT_REQUEST_STATUS,
     "billable_project_hours": BILLABLE_PROJECT_HOURS,
     "export_instant_timesheets_cells": EXPORT_INSTANT_TIMESHEETS_CELLS,
+    "suggest_entry_project_accuracy": SUGGEST_ENTRY_PROJECT_ACCURACY,
     "compact_landed_responses": COMPACT_LANDED_RESPONSES,
     "refresh_dashboard_hours": REFRESH_DASHBOARD_HOURS,
     "replay_saved_report": REPLAY_SAVED_REPORT,
