@@ -163,3 +163,27 @@ def test_stream_merges_each_batch_and_survives_a_stop(spark, tmp_path, monkeypat
     _response(spark, 0, [("same", "x", 99)]).write.mode("append").parquet(source)
     run()
     assert J.read_merged(spark, table).where(F.col("duration_ms") == 99).count() == 0
+
+
+def test_daily_hours_survive_a_stop_in_mid_batch(spark, odd_root, tmp_path, monkeypatch):
+    import timeledger.streaming.daily_hours as daily
+
+    entries = spark.read.parquet(f"{odd_root}/time_entries.parquet")
+    source, deltas, checkpoint = (str(tmp_path / n) for n in ("source", "deltas", "checkpoint"))
+
+    def run():
+        daily.start_daily_user_hours(daily.entry_stream(spark, source, 1), catalog.STANDARD_SPEC.tz, deltas, checkpoint).awaitTermination()
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    # The later half arrives first; then the run is stopped after a batch was merged, before its differences were written.
+    entries.where("fetched_at >= '2026-01-05'").coalesce(1).write.parquet(source)
+    run()
+    entries.where("fetched_at < '2026-01-05'").repartition(2).write.mode("append").parquet(source)
+    with monkeypatch.context() as m:
+        _stop_at(m, daily, "write_part", 1)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    assert rows(daily.daily_user_hours(spark, deltas)) == rows(catalog.stream_daily_user_hours(spark, odd_root))

@@ -17,7 +17,7 @@ from timeledger.operators.history import latest_task_by_id
 from timeledger.operators.responses import response_candidates
 from timeledger.plans.jobs import LANDED_SCHEMA, MERGED_SCHEMA, land_responses, merge_candidates
 from timeledger.session import reliable_checkpoint
-from timeledger.sources.merged_table import buckets_changed_since, latest_version, read_version
+from timeledger.sources.merged_table import changes_between, latest_version, read_version
 from timeledger.sources.versioned import commit_part, committed_parts, committed_versions, part_path, read_named_parts
 
 FIGURE = ["week_start", "user_name", "list_name"]
@@ -61,7 +61,8 @@ def refresh_feed(spark: SparkSession, table_dir: str, tasks: DataFrame, tz: str,
         latest.write.mode("overwrite").parquet(part_path(feed_dir, "projects", str(now)))
         has = read_named_parts(spark, feed_dir, "projects", [str(now)], PROJECTS_SCHEMA)
 
-        gone, new = _changed_entries(spark, table_dir, before, now)
+        changed = reliable_checkpoint(changes_between(spark, table_dir, MERGED_SCHEMA, before, now))
+        gone, new = changed.where("sign < 0"), changed.where("sign > 0")
         moves = _moved_entries(spark, table_dir, before, gone, had, has) if before else []
         signed = [_contributions(gone, had, tz, -1), _contributions(new, has, tz, 1)]
         for entries in moves:
@@ -78,15 +79,6 @@ def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
     return feed.select(*FIGURE, hours_of("ms").alias("hours"), F.col("n").alias("n_entries"))
 
 
-def _changed_entries(spark: SparkSession, table_dir: str, before: int, now: int) -> tuple[DataFrame, DataFrame]:
-    """Entry rows that are gone since version ``before``, and those that are new; only rewritten buckets are read."""
-    buckets = buckets_changed_since(spark, table_dir, before)
-    old, new = (read_version(spark, table_dir, MERGED_SCHEMA, version, buckets) for version in (before, now))
-    counted = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-    changed = reliable_checkpoint(counted.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0"))
-    return changed.where("sign < 0"), changed.where("sign > 0")
-
-
 def _moved_entries(spark: SparkSession, table_dir: str, before: int, gone: DataFrame, had: DataFrame, has: DataFrame) -> list[DataFrame]:
     """Unchanged entries of tasks whose project is another one now; the entries are read only if there are such tasks."""
     was = had.withColumnRenamed("list_name", "was")

@@ -53,6 +53,14 @@ def buckets_changed_since(spark: SparkSession, base: str, version: int) -> set[i
     return {b for m in markers(spark, base, "v") if m["part"].isdigit() and int(m["part"]) > version for b in m["buckets"]}
 
 
+def changes_between(spark: SparkSession, base: str, schema: str, before: int, now: int) -> DataFrame:
+    """Rows that version ``before`` had and ``now`` hasn't, with ``sign`` -1, and new ones with 1; only rewritten buckets are read."""
+    buckets = buckets_changed_since(spark, base, before)
+    old, new = (read_version(spark, base, schema, version, buckets) for version in (before, now))
+    counted = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    return counted.groupBy(*old.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+
+
 def merge_rows(incoming: DataFrame, base: str, schema: str, key: str, order: Sequence[str], n_buckets: int = BUCKETS) -> int:
     """Merge ``incoming`` into the table and return the new version's number.
 

@@ -1,38 +1,37 @@
 """Each user's hours per local day, kept current while saved entries stream in.
 
 A later version of an entry must replace the earlier one, not add to it, so
-the running total cannot be a plain streaming sum. A stateful operator keyed by
-entry id keeps the version it last counted and, when a newer version arrives,
-emits a retraction of the old contribution and the new one. The deltas are
-appended exactly once (file sink with checkpoint), and the daily totals are
-their sum. No watermark drops late rows: an entry fetched weeks after its start
-still moves its contribution.
+the running total cannot be a plain streaming sum. The newest version of every
+entry is kept in a stored table under the checkpoint folder. Each micro-batch
+merges its rows into that table, which tells what became of the entries it
+holds, and adds one small part of differences: old contributions taken off,
+new ones added. The daily totals are the sum of these parts. Nothing is dropped
+as late: an entry fetched weeks after its start still moves its contribution.
+
+Parts carry the number of the table's version that they lead to. A batch that
+was stopped anywhere is merged again, without effect, and the next part makes
+up for what was not written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from timeledger.functions.parsing import int_text
 from timeledger.functions.timeutil import local_date_of_ms
+from timeledger.operators.versions import ENTRY_VERSION_ORDER
+from timeledger.sources.merged_table import changes_between, merge_rows
+from timeledger.sources.versioned import committed_versions, read_parts, write_part
 
 TIME_ENTRIES_SCHEMA = (
     "id STRING, task STRING, description STRING, start STRING, `end` STRING, duration STRING, "
     "user STRUCT<id: STRING, username: STRING>, billable BOOLEAN, at STRING, team_id STRING, "
     "fetched_at TIMESTAMP, response_id BIGINT, entry_pos INT"
 )
-
-STATE_SCHEMA = (
-    "fetched_us BIGINT, response_id BIGINT, entry_pos INT, user_id STRING, day INT, duration_ms BIGINT, counted BOOLEAN"
-)
-DELTA_SCHEMA = "user_id STRING, day INT, delta_ms BIGINT, delta_n BIGINT"
+STATE_SCHEMA = "id STRING, fetched_at TIMESTAMP, response_id BIGINT, entry_pos INT, user_id STRING, local_date DATE, duration_ms BIGINT"
+DELTA_SCHEMA = "user_id STRING, local_date DATE, delta_ms BIGINT, delta_n BIGINT"
 
 
 def entry_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,79 +42,36 @@ def entry_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def _versions(entries: DataFrame, tz: str) -> DataFrame:
-    start = int_text("start")
-    return entries.select(
-        "id",
-        F.unix_micros("fetched_at").alias("fetched_us"),
-        "response_id",
-        "entry_pos",
-        F.col("user.id").alias("user_id"),
-        F.datediff(local_date_of_ms(start, tz), F.lit("1970-01-01").cast("date")).alias("day"),
-        int_text("duration").alias("duration_ms"),
-    )
-
-
 def start_daily_user_hours(
     entries: DataFrame, tz: str, deltas_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start maintaining per-user daily deltas from an entry stream.
+    """Start maintaining per-user daily totals from an entry stream.
 
-    The state function is defined here so that it is shipped to the workers
-    with the job rather than imported there.
+    ``checkpoint_dir`` holds the stream's progress and the entries' newest
+    versions; ``deltas_dir`` receives the differences.
     """
-
-    def _replace_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep the newest version of one entry; emit (retraction, addition) when it changes."""
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        fetched = rows["fetched_us"].to_numpy()
-        response = rows["response_id"].to_numpy()
-        position = rows["entry_pos"].to_numpy()
-        i = int(np.lexsort((position, response, fetched))[-1]) if len(rows) > 1 else 0
-        order = (int(fetched[i]), int(response[i]), int(position[i]))
-        old = state.get if state.exists else None
-        if old is not None and (old[0], old[1], old[2]) >= order:
-            return
-        user, day, duration = rows["user_id"].iat[i], rows["day"].iat[i], rows["duration_ms"].iat[i]
-        counted = not (pd.isna(user) or pd.isna(day) or pd.isna(duration))
-        out = []
-        if old is not None and old[6]:
-            out.append((old[3], old[4], -old[5], -1))
-        if counted:
-            out.append((user, int(day), int(duration), 1))
-        state.update((
-            order[0], order[1], order[2],
-            None if pd.isna(user) else user,
-            None if pd.isna(day) else int(day),
-            None if pd.isna(duration) else int(duration),
-            counted,
-        ))
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "day", "delta_ms", "delta_n"])
-
-    deltas = _versions(entries, tz).groupBy("id").applyInPandasWithState(
-        _replace_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        deltas.writeStream.format("parquet")
-        .option("path", deltas_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
+    state_dir = f"{checkpoint_dir.rstrip('/')}/entries"
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        start = int_text("start")
+        versions = batch.select(
+            "id", *ENTRY_VERSION_ORDER, F.col("user.id").alias("user_id"), local_date_of_ms(start, tz).alias("local_date"), int_text("duration").alias("duration_ms")
+        )
+        now = merge_rows(versions, state_dir, STATE_SCHEMA, "id", ENTRY_VERSION_ORDER)
+        before = (committed_versions(spark, deltas_dir) or [0])[-1]
+        counted = changes_between(spark, state_dir, STATE_SCHEMA, before, now).dropna(subset=["user_id", "local_date", "duration_ms"])
+        deltas = counted.groupBy("user_id", "local_date").agg(F.sum(F.col("sign") * F.col("duration_ms")).alias("delta_ms"), F.sum("sign").alias("delta_n"))
+        write_part(deltas, deltas_dir, "v", str(now))
+
+    writer = entries.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def daily_user_hours(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """The current totals: deltas summed per user and local day; emptied days disappear."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_dir)
-    totals = deltas.groupBy("user_id", "day").agg(
+    """The current totals: differences summed per user and local day; emptied days disappear."""
+    totals = read_parts(spark, deltas_dir, "v", DELTA_SCHEMA).groupBy("user_id", "local_date").agg(
         F.sum("delta_ms").alias("total_ms"), F.sum("delta_n").alias("n_entries")
     )
-    return totals.where(F.col("n_entries") > 0).select(
-        "user_id",
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("local_date"),
-        F.col("total_ms").cast("bigint").alias("total_ms"),
-        F.col("n_entries").cast("bigint").alias("n_entries"),
-    )
+    return totals.where(F.col("n_entries") > 0).select("user_id", "local_date", "total_ms", "n_entries")
