@@ -6,7 +6,8 @@ collection is the key of a table: 14 keys from 28 MinHash values make 49 tables
 of four values each.
 
 Documents with equal sets are one node. In each bucket, every node is first
-compared with the bucket's hub, the node that shares most buckets with others.
+compared with the bucket's hub, the node that shares most buckets with others
+and, of equals, the one whose shingles are most common.
 Edited copies of one text are closest to that text, so this joins them without
 pairing them all. Nodes that are still apart from others in a bucket are then
 looked up by the rarest shingles of their sets: two sets that are alike enough
@@ -134,6 +135,23 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     return frequencies
 
 
+def _commonness(texts: DataFrame) -> DataFrame:
+    """(node, ``common``): how many sets hold one of the node's shingles, on average over its set.
+
+    That is how much of it the others have, too, so a text that others were
+    edited from comes before its copies.
+    """
+    frequencies = _frequencies(texts)
+
+    def make():
+        def step(batch: pa.RecordBatch):
+            sets = (s for run in steps_of(column_of(batch, "text")) for s in shingle_sets(run, SHINGLE))
+            return [pa.array([float(frequencies[(s % np.uint64(COUNTERS)).astype(np.int64)].mean()) for s in sets], type=pa.float64())]
+        return step
+
+    return with_arrow_columns(texts.select(F.col("own").alias("node"), "text"), make, [T.StructField("common", T.DoubleType())], drop=("text",))
+
+
 def _sharing_rare(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of members (node, root) with different roots that can be alike enough by their rarest shingles.
 
@@ -194,13 +212,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc: str = "doc_id", tex
     crowds = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     shared = stored(entries.join(crowds, "key"), "buckets")
     company = stored(shared.groupBy("node").agg(F.sum("n").alias("company")), "company")
-    ranked = shared.join(company, "node")
-    hubs = ranked.groupBy("key").agg(F.max(F.struct("company", -F.col("node"))).alias("hub")).select("key", (-F.col("hub.col2")).alias("hub"))
+    texts = stored(named.select("own", "text").join(company.select(F.col("node").alias("own")), "own", "left_semi"), "candidate-texts")
+    # Copies whose edits change none of the MinHash values keep the same company as their source; in a bucket of two either may be the hub.
+    crowded = shared.filter("n > 2").select(F.col("node").alias("own")).distinct()
+    common = stored(_commonness(texts.join(crowded, "own", "left_semi")).groupBy("node").agg(F.max("common").alias("common")), "commonness")
+    ranked = shared.join(company, "node").join(common, "node", "left")
+    hubs = ranked.groupBy("key").agg(F.max(F.struct("company", "common", -F.col("node"))).alias("hub")).select("key", (-F.col("hub.col3")).alias("hub"))
     first = stored(
         shared.join(hubs, "key").filter("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(),
         "hub-pairs",
     )
-    texts = stored(named.select("own", "text").join(company.select(F.col("node").alias("own")), "own", "left_semi"), "candidate-texts")
     links = _confirmed(_likely(first, nodes, percent), texts, percent)
 
     # Who shares a bucket but isn't connected yet? Buckets of two have been compared.
