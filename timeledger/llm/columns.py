@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from timeledger.session import work_path
 
 #: Bytes of text that one step of an array computation takes, whatever the size of an Arrow batch.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 
 def with_arrow_columns(
