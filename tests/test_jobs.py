@@ -3,13 +3,14 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from timeledger import catalog
 from timeledger.catalog import STANDARD_SPEC
 from timeledger.plans import jobs as J
 from timeledger.sources.tables import read_table
-from timeledger.sources.versioned import committed_versions, read_parts
+from timeledger.sources.versioned import commit_part, committed_versions, read_parts
 from timeledger.streaming.ingest import response_stream, start_response_ingest
 
 
@@ -92,6 +93,53 @@ def test_publish_rerun_replaces_only_its_partitions(spark, odd_root, tmp_path):
     assert len(team_dirs) == n_teams
 
 
+def test_published_entries_leave_their_old_partitions(spark, odd_root, tmp_path):
+    tasks = read_table(spark, odd_root, "tasks")
+    out = str(tmp_path / "published")
+    base = read_table(spark, odd_root, "time_entries").limit(0)
+
+    def entries(*rows):  # Made-up entries (id, team, start).
+        given = spark.createDataFrame(list(rows), "id STRING, team_id STRING, start STRING").withColumn("task", F.lit('{"id": "t"}'))
+        return base.unionByName(given, allowMissingColumns=True)
+
+    day = 86_400_000
+    J.publish_entries(entries(("a", "x", f"{day}"), ("b", "x", f"{day}"), ("c", "x", f"{2 * day}"), ("d", "y", f"{day}")), tasks, "UTC", out)
+    # "a" and "c" move to a third day: "a" leaves "b" behind, "c" leaves an empty day.
+    for _ in range(2):
+        again = J.publish_entries(entries(("a", "x", f"{3 * day}"), ("c", "x", f"{3 * day}")), tasks, "UTC", out)
+        assert sorted((r["time_id"], r["team_id"], r["local_date"].day) for r in again.collect()) == [("a", "x", 4), ("b", "x", 2), ("c", "x", 4), ("d", "y", 2)]
+    back = J.publish_entries(entries(("c", "x", f"{2 * day}")), tasks, "UTC", out)
+    assert sorted((r["time_id"], r["local_date"].day) for r in back.collect()) == [("a", 4), ("b", 2), ("c", 3), ("d", 2)]
+
+
+def test_request_batch_goes_on_after_a_stop(spark, odd_root, tmp_path, monkeypatch):
+    args = [read_table(spark, odd_root, n) for n in ("time_entries", "teams", "tasks", "report_requests")]
+    requests = args[3].orderBy("request_id").limit(3)
+    out = str(tmp_path / "requests")
+    commits = []
+
+    def stop_second(spark, base, name, value):
+        if len(commits) == 1:
+            raise RuntimeError("stopped before the marker")
+        commits.append(value)
+        commit_part(spark, base, name, value)
+
+    monkeypatch.setattr(J, "commit_part", stop_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        J.run_report_requests(*args[:3], requests, catalog.AS_OF, out, per_run=1)
+    monkeypatch.undo()
+    assert J.read_request_status(spark, out).count() == 1
+    whole = J.run_report_requests(*args[:3], requests, catalog.AS_OF, str(tmp_path / "whole"))
+    resumed = J.run_report_requests(*args[:3], requests, catalog.AS_OF, out, per_run=2)
+    assert sorted(resumed.collect()) == sorted(whole.collect())
+
+    # Running a request again without any entries replaces its rows with none.
+    done = J.read_request_status(spark, out).where("status = 'done'").first()["request_id"]
+    left = J.run_report_requests(args[0].limit(0), *args[1:3], requests, catalog.AS_OF, out, again=[done])
+    assert sorted(left.collect()) == sorted(whole.where(F.col("request_id") != done).collect())
+    assert {r["request_id"]: r["status"] for r in J.read_request_status(spark, out).collect()}[done] == "empty"
+
+
 def test_weekly_job_writes_two_files_per_user(spark, odd_root, tmp_path):
     report = catalog.weekly_report(spark, odd_root)
     run = J.timesheet_report_job(report, str(tmp_path / "run"))

@@ -8,8 +8,9 @@ from pyspark.sql.types import MapType
 
 from timeledger.session import reliable_checkpoint
 
-# Largest side, in rows, that is broadcast by an explicit hint.
+# Largest side, in rows and in bytes of its values, that is broadcast by an explicit hint.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 # A key is never hot below this many rows of the large side.
 HOT_KEY_ROWS = 1_000_000
@@ -18,14 +19,20 @@ HOT_KEY_ROWS = 1_000_000
 SALTS = 64
 
 
+def _is_small(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` stays within both limits; no more than ``max_rows`` + 1 rows are measured."""
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{name}`") for name in df.columns])))
+    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes")).first()
+    return found["rows"] <= max_rows and found["bytes"] <= BROADCAST_BYTE_LIMIT
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the side is proven small by counting it.
+    """Hint a broadcast only when the side is proven small by measuring it.
 
-    Beyond the limit the side is returned as is, and the planner picks a
+    Beyond the limits the side is returned as is, and the planner picks a
     shuffle join (adaptive execution may still convert it at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if _is_small(df, max_rows) else df
 
 
 def skew_safe_join(
@@ -41,18 +48,19 @@ def skew_safe_join(
 ) -> DataFrame:
     """Join ``big`` to ``small`` on big_key = small_key (plus an optional ``extra`` condition).
 
-    A small side proven small by counting is broadcast, which no key skew can
+    A small side proven small by measuring is broadcast, which no key skew can
     hurt. Otherwise ``big`` is counted per key (one narrow, checkpointed row per
     key). A key is hot when it holds more than half of one shuffle partition's
     fair share of the rows, and at least ``hot_key_rows`` rows; there are at most
     2 x partitions such keys. Rows of hot keys are spread over ``salts`` salts on
     the big side and the matching small rows are copied once per salt, so no hot
-    key lands in a single task. Other keys join as usual (salt 0).
+    key lands in a single task. Other keys join as usual (salt 0). Rows of ``big``
+    without a key match nothing, so they are spread too where they are many.
     """
     cond = F.col(big_key) == F.col(small_key)
     if extra is not None:
         cond = cond & extra
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if _is_small(small, max_broadcast_rows):
         return big.join(F.broadcast(small), cond, how)
     per_key = reliable_checkpoint(big.groupBy(big_key).count())
     total = per_key.agg(F.sum("count").alias("n")).first()["n"] or 0
@@ -61,8 +69,9 @@ def skew_safe_join(
     hot = [r[big_key] for r in per_key.where(F.col("count") > threshold).select(big_key).collect()]
     if not hot:
         return big.join(small, cond, how)
-    is_hot_big = F.col(big_key).isin(hot)
-    is_hot_small = F.col(small_key).isin(hot)
+    keys = [key for key in hot if key is not None]
+    is_hot_big = F.col(big_key).isin(keys) | F.col(big_key).isNull()
+    is_hot_small = F.col(small_key).isin(keys)
     # The salt is a hash of the row's own values, so a retried task rebuilds the same salts.
     hashable = [f.name for f in big.schema.fields if not isinstance(f.dataType, MapType)]
     salted_big = big.withColumn(

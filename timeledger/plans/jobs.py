@@ -8,8 +8,10 @@ pick up only once finished.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from timeledger.operators.responses import LANDED_COLUMNS, MERGED_COLUMNS, STORE
 from timeledger.operators.versions import ENTRY_VERSION_ORDER
 from timeledger.plans.report import WeeklyReport
 from timeledger.plans.selections import project_share_by
+from timeledger.session import reliable_checkpoint
 from timeledger.settings import ReportSpec
 from timeledger.sources import report_files as RF
 from timeledger.sources import snapshots as SN
@@ -43,7 +46,7 @@ PROCESSED_SCHEMA = "response_id BIGINT"
 PUBLISHED_SCHEMA = (
     "time_id STRING, user_id STRING, user_name STRING, task_id STRING, task_name STRING, list_id STRING, "
     "list_name STRING, folder_id STRING, space_id STRING, start_ms BIGINT, time_duration BIGINT, hours DOUBLE, "
-    "team_id STRING, local_date DATE"
+    "emptied BOOLEAN, team_id STRING, local_date DATE"
 )
 
 
@@ -225,13 +228,31 @@ def compact_merged(spark: SparkSession, table_dir: str) -> int:
     return fold_versions(spark, table_dir, MERGED_SCHEMA, "id")
 
 
+def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The published entries, one row each."""
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(table_dir).where("emptied IS NULL").select(*PUBLISHED_COLUMNS)
+
+
 def publish_entries(current: DataFrame, tasks: DataFrame, tz: str, table_dir: str) -> DataFrame:
-    """Write the enriched entries partitioned by team and local date; re-runs replace only
-    the partitions they write. Returns the table read back."""
-    published = publish_enriched_entries(current, tasks, tz)
+    """Write the enriched entries partitioned by team and local date; return the table read back.
+
+    ``current`` holds all entries of the teams and days that it touches. A re-run
+    replaces the partitions of its entries and those that some of them have left
+    since the last run, and no others. A partition that lost its last entry keeps
+    one row, marked as ``emptied``, which ``read_published`` leaves out.
+    """
+    published = publish_enriched_entries(current, tasks, tz).withColumn("emptied", F.lit(None).cast("boolean"))
+    spark = published.sparkSession
+    try:
+        before = read_published(spark, table_dir)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        published = published.unionByName(_left_partitions(before, published), allowMissingColumns=True)
     # One task per (team, day) file; an explicit count keeps the writers parallel
     # instead of letting the shuffle be coalesced into a few tasks.
-    n_writers = int(published.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         published.repartition(n_writers, "team_id", "local_date")
         .write.mode("overwrite")
@@ -239,13 +260,30 @@ def publish_entries(current: DataFrame, tasks: DataFrame, tz: str, table_dir: st
         .partitionBy("team_id", "local_date")
         .parquet(table_dir)
     )
-    spark = current.sparkSession
-    return spark.read.schema(PUBLISHED_SCHEMA).parquet(table_dir).select(*PUBLISHED_COLUMNS)
+    return read_published(spark, table_dir)
+
+
+def _left_partitions(before: DataFrame, published: DataFrame) -> DataFrame:
+    """New content for the partitions that entries have left and that ``published`` doesn't write itself."""
+    def within(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+        places = places.toDF("_team", "_date")
+        return rows.join(places, F.col("team_id").eqNullSafe(F.col("_team")) & F.col("local_date").eqNullSafe(F.col("_date")), how)
+
+    now = reliable_checkpoint(published.select("time_id", "team_id", "local_date"))
+    ids = now.select("time_id")
+    moved = before.join(ids, "time_id", "left_semi").select("team_id", "local_date").distinct()
+    left = reliable_checkpoint(within(moved, now.select("team_id", "local_date").distinct(), "left_anti"))
+    staying = reliable_checkpoint(within(before, left, "left_semi").join(ids, "time_id", "left_anti"))
+    emptied = within(left, staying.select("team_id", "local_date").distinct(), "left_anti").withColumn("emptied", F.lit(True))
+    return staying.unionByName(emptied, allowMissingColumns=True)
 
 
 # -- many reports at once -----------------------------------------------------------
-REQUEST_STATUS_SCHEMA = "request_id INT, status STRING"
-REQUEST_SHARE_SCHEMA = "user_name STRING, list_name STRING, hours DOUBLE, share DOUBLE, request_id INT"
+REQUEST_STATUS_SCHEMA = "request_id INT, status STRING, run INT"
+REQUEST_SHARE_SCHEMA = "user_name STRING, list_name STRING, hours DOUBLE, share DOUBLE, run INT, request_id INT"
+
+#: Requests that are computed together and recorded as finished together.
+REQUESTS_PER_RUN = 500
 
 
 def request_selections(requests: DataFrame, teams: DataFrame, today: dt.date | str) -> tuple[DataFrame, DataFrame]:
@@ -274,46 +312,59 @@ def request_selections(requests: DataFrame, teams: DataFrame, today: dt.date | s
 
 
 def run_report_requests(
-    time_entries: DataFrame, teams: DataFrame, tasks: DataFrame, requests: DataFrame, today: dt.date | str, out_dir: str
+    time_entries: DataFrame, teams: DataFrame, tasks: DataFrame, requests: DataFrame, today: dt.date | str, out_dir: str,
+    again: Sequence[int] = (), per_run: int = REQUESTS_PER_RUN,
 ) -> DataFrame:
     """Run the project-share report of every pending request; return every request's rows.
 
-    Results are written under ``out_dir/shares`` partitioned by request_id (a
-    re-run replaces that request's partition) and each request is recorded as
-    done, empty or invalid under ``out_dir/status``. Requests already recorded
-    are not run again, so a stopped run resumes where it left off.
+    Requests are taken in runs of ``per_run``. A run writes its rows by
+    request_id and records each request as done, empty or invalid, and one
+    marker commits both, so a stopped batch goes on with the first run that
+    isn't finished. Recorded requests are not run again unless named in
+    ``again``; their new rows, or none, then stand in place of the earlier ones.
     """
     spark = time_entries.sparkSession
-    status_dir, shares_dir = f"{out_dir}/status", f"{out_dir}/shares"
-    recorded = read_parts(spark, status_dir, "run", "request_id INT, status STRING").select("request_id")
-    pending = requests.join(recorded, "request_id", "left_anti")
-    if pending.limit(1).count() > 0:
-        selections, validity = request_selections(pending, teams, today)
-        shares = project_share_by(time_entries, tasks, selections, "request_id")
-        shares = shares.select("user_name", "list_name", "hours", "share", "request_id")
-        (
-            shares.repartition("request_id").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("request_id").parquet(shares_dir)
-        )
-        written = spark.read.schema(REQUEST_SHARE_SCHEMA).parquet(shares_dir).select("request_id").distinct()
-        status = validity.join(written.withColumn("_has_rows", F.lit(True)), "request_id", "left").select(
-            "request_id",
-            F.when(F.col("invalid"), F.lit("invalid")).when(F.col("_has_rows"), F.lit("done")).otherwise(F.lit("empty")).alias("status"),
-        )
-        key = _run_key(pending.select("request_id"), "request_id")
-        write_part(status, status_dir, "run", key)
-    try:
-        result = spark.read.schema(REQUEST_SHARE_SCHEMA).parquet(shares_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        result = spark.createDataFrame([], REQUEST_SHARE_SCHEMA)
-    return result.select("request_id", "user_name", "list_name", "hours", "share")
+    recorded = _latest_outcomes(spark, out_dir).where(~F.col("request_id").isin(list(again)))
+    # One id per report that someone asked for: this list doesn't grow with the entries.
+    named = requests.where(F.col("request_id").isNotNull())
+    pending = sorted(r["request_id"] for r in named.join(recorded, "request_id", "left_anti").select("request_id").distinct().collect())
+    for start in range(0, len(pending), per_run):
+        chosen = requests.where(F.col("request_id").isin(pending[start : start + per_run]))
+        _finish_requests(time_entries, teams, tasks, chosen, today, out_dir)
+    latest = _shares_of_runs(spark, out_dir, committed_parts(spark, out_dir, "run")).join(_latest_outcomes(spark, out_dir).select("request_id", "run"), ["request_id", "run"], "left_semi")
+    return latest.select("request_id", "user_name", "list_name", "hours", "share")
+
+
+def _finish_requests(time_entries: DataFrame, teams: DataFrame, tasks: DataFrame, requests: DataFrame, today: dt.date | str, out_dir: str) -> None:
+    """Compute some requests together and commit their rows with their outcomes."""
+    spark = time_entries.sparkSession
+    run = max((int(r) for r in committed_parts(spark, out_dir, "run")), default=0) + 1
+    selections, validity = request_selections(requests, teams, today)
+    shares = project_share_by(time_entries, tasks, selections, "request_id").select("user_name", "list_name", "hours", "share", "request_id")
+    shares.repartition("request_id").write.mode("overwrite").partitionBy("request_id").parquet(part_path(out_dir, "run", str(run)))
+    written = _shares_of_runs(spark, out_dir, [str(run)]).select("request_id").distinct()
+    outcome = F.when(F.col("invalid"), F.lit("invalid")).when(F.col("_has_rows"), F.lit("done")).otherwise(F.lit("empty"))
+    status = validity.join(written.withColumn("_has_rows", F.lit(True)), "request_id", "left").select("request_id", outcome.alias("status"), F.lit(run).alias("run"))
+    status.write.mode("overwrite").parquet(part_path(out_dir, "outcomes", str(run)))
+    commit_part(spark, out_dir, "run", str(run))
+
+
+def _shares_of_runs(spark: SparkSession, out_dir: str, runs: Sequence[str]) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], REQUEST_SHARE_SCHEMA)
+    reader = spark.read.schema(REQUEST_SHARE_SCHEMA).option("basePath", f"{out_dir.rstrip('/')}/data")
+    return reader.parquet(*[part_path(out_dir, "run", run) for run in runs])
+
+
+def _latest_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """request_id, status and run of every request's last finished run."""
+    rows = read_named_parts(spark, out_dir, "outcomes", committed_parts(spark, out_dir, "run"), REQUEST_STATUS_SCHEMA)
+    return rows.groupBy("request_id").agg(F.max_by("status", "run").alias("status"), F.max("run").alias("run"))
 
 
 def read_request_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """The recorded outcome of every report request run under ``out_dir``."""
-    return read_parts(spark, f"{out_dir}/status", "run", REQUEST_STATUS_SCHEMA)
+    return _latest_outcomes(spark, out_dir).select("request_id", "status")
 
 
 def team_selections(teams: DataFrame, spec: ReportSpec) -> DataFrame:
