@@ -1,24 +1,28 @@
 """The text operators against brute force, exact round trips and held-out rows, on small made-up tables."""
 
 import hashlib
+import math
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from timeledger.llm import queries
+from timeledger.llm import likelihood, queries
 from timeledger.llm.byte_pairs import decode_ids, encode_texts, read_ranks
 from timeledger.llm.chat import format_conversations, loss_text, parse_turns
 from timeledger.llm.components import components
 from timeledger.llm.decontaminate import find_contamination
 from timeledger.llm.fingerprints import near_fingerprints, with_fingerprints
-from timeledger.llm.likelihood import score_texts
+from timeledger.llm.language import fit_language_models, identify_language
+from timeledger.llm.likelihood import Lattice, score_texts
 from timeledger.llm.main_text import main_text
 from timeledger.llm.near_duplicates import near_duplicates
 from timeledger.llm.shards import balanced_shards
+from timeledger.llm.toxicity import KINDS, _Reader
 
 ODD_TEXTS = [None, "", " ", "one", "One  two\n\n three ", "日本語 mixed é İ", "a" * 3000, "<|endoftext|> don't WE'LL", "\x1c\x1d a\x1f 　x"]
 
@@ -48,6 +52,9 @@ def test_conversations_read_back(spark):
     row = format_conversations(turns).select(parse_turns(F.col("formatted")).alias("turns"), loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).first()
     assert [(t["role"], t["text"]) for t in row["turns"]] == [(r or "", t or "") for r, t in zip(roles, texts, strict=True)]
     assert row["loss"] == "".join(t for r, t in zip(roles, texts, strict=True) if r == "assistant")
+    # A reader that stops at the first mark stops at the end of the turn.
+    formatted = format_conversations(turns).first()["formatted"]
+    assert formatted.count("</turn>") == formatted.count("### ") - formatted.count(r"\### ") == len(texts)
     assert format_conversations(turns.limit(0)).count() == 0
 
 
@@ -95,6 +102,16 @@ def test_near_duplicates_equal_a_full_comparison(spark):
     assert all(rows[i]["kept"] == (label[i] == i) for i in range(len(texts)))
 
 
+@pytest.mark.parametrize(("kind", "ids"), [("BIGINT", [-5, 3, -9, None]), ("STRING", ["b", "a", "c", None])])
+def test_near_duplicates_of_any_ids(spark, kind, ids):
+    words = [f"w{i}" for i in range(120)]
+    texts = [" ".join(words), " ".join([*words[:-1], "new"]), "another text", " ".join([*words, "more"])]
+    rows = near_duplicates(spark.createDataFrame(list(zip(ids, texts, strict=True)), f"doc_id {kind}, text STRING")).collect()
+    first = min(ids[:2])
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {ids[0]: first, ids[1]: first, ids[2]: ids[2], None: first}
+    assert {r["doc_id"] for r in rows if r["kept"]} == {first, ids[2]}
+
+
 def test_near_duplicates_in_a_large_family_of_forms(spark):
     # 300 made-up forms share most of their text; only the two of a pair are alike enough to be linked.
     form = [f"f{i}" for i in range(364)]
@@ -136,6 +153,53 @@ def test_scores_follow_the_word_counts(spark):
     assert rows[2]["score"] > rows[3]["score"] and all(r["score"] < 0 for r in rows.values())
 
 
+def test_a_word_is_scored_by_all_its_segmentations(monkeypatch):
+    pieces = [bytes([b]) for b in range(256)] + [b"an", b"na", b"ban", b" b", b" ba", b" banana", b"anan", b"a b"]
+    counts = np.arange(len(pieces), dtype=float) % 7
+    lattice = Lattice(pieces, counts, 10)
+    chances = {h: s for h, s in zip(lattice.hashes.tolist(), lattice.scores.tolist(), strict=True)}
+    assert len(chances) == len(pieces) - 1  # no word holds a blank inside
+    kinds = [p for p in pieces if p != b"a b"]
+    smooth = {p: counts[pieces.index(p)] + 0.02 for p in kinds}
+    totals = [sum(n for p, n in smooth.items() if (p[:1] == b" ") == first) for first in (False, True)]
+
+    def brute(word, start=0):
+        if start == len(word):
+            return 10 / (totals[0] + 10)
+        ways = (p for p in kinds if word.startswith(p, start))
+        return sum(smooth[p] / (totals[1] if p[:1] == b" " else totals[0] + 10) * brute(word, start + len(p)) for p in ways)
+
+    words = [b"banana", b"b", b"an", "é".encode(), b"bananaban", b"ananas"]
+    expected = [math.log(brute(b" " + w)) for w in words]
+    assert lattice.log_probs(words) == pytest.approx(expected)
+    monkeypatch.setattr(likelihood, "PLACES", 3)  # long words are taken in several runs
+    assert lattice.log_probs(words) == pytest.approx(expected)
+
+
+def test_rare_languages_with_letters_of_their_own(spark):
+    # Made-up words in four scripts, two of them rare.
+    random.seed(2)
+    scripts = [("common", 0x61, 26, 60), ("large", 0x4E00, 200, 60), ("rare", 0x10D0, 26, 8), ("rarer", 0x561, 26, 8)]
+    def sentence(first, size):
+        return "".join(" " if random.random() < 0.15 else chr(first + random.randrange(size)) for _ in range(60))
+
+    rows = [(sentence(first, size), name, i % 2) for name, first, size, n in scripts for i in range(2 * n)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id BIGINT, text STRING, lang STRING, learned INT")
+    models = fit_language_models(docs.filter("learned = 1"), "doc_id")
+    assert identify_language(docs, models).filter("lang_pred <> lang OR NOT accepted").count() == 0
+    odd = identify_language(_docs(spark, [None, "", "12 !", "ελληνικα γραμματα", "a" * 3_000_000]), models).orderBy("doc_id").collect()
+    assert [r["accepted"] for r in odd[:4]] == [False] * 4 and [r["lang_pred"] for r in odd[:3]] == ["und"] * 3 and odd[4]["lang_pred"] == "common"
+    unlearned = identify_language(docs, fit_language_models(docs.limit(0), "doc_id"))
+    assert unlearned.filter("accepted AND lang_pred = 'und'").count() == len(rows)
+
+
+def test_negations_soften_insults():
+    # Made-up insults.
+    kinds = [_Reader([]).features(text)[1:] for text in ("You are an idiot.", "You aren't an idiot.", "You aren’t an idiot.", "You are not an idiot.")]
+    assert [k[KINDS.index("softened")] > 0 for k in kinds] == [False, True, True, True]
+    assert kinds[0][KINDS.index("aimed_insult")] > 0
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rows = spark.range(1000).select("id", (F.col("id") % 7 + 1).alias("size"))
     found = sorted(balanced_shards(rows, "size", ["id"], 8).collect())

@@ -2,9 +2,10 @@ r"""Chat formatting that is certain to read back.
 
 A conversation becomes one text, each turn as ``### role: text </turn>`` on its
 own lines. The same rules that a reader follows are applied to every rendered
-turn. A turn that doesn't read back as it was gets its conflicting content
-escaped with backslashes, and then does: ``\`` and ``/`` after a backslash
-stand for themselves, and so does ``:`` in a role.
+turn. A turn that doesn't read back as it was, or that holds a turn's mark, gets
+its conflicting content escaped with backslashes, and then does: ``\``, ``/`` and
+``#`` after a backslash stand for themselves, and so does ``:`` in a role. So no
+mark stands in a text where one reads on, or stops, at the first mark.
 """
 
 from __future__ import annotations
@@ -13,16 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OPEN, MIDDLE, CLOSE = "### ", ": ", " </turn>\n"
+MARKS = "</turn>|### "
 #: A rendered turn: its role without a bare colon, then its text.
 TURN = r"\A### ((?:[^\\:]|\\[\s\S])*): ([\s\S]*)\z"
 
 
 def _unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\([\\/:])", "$1")
+    return F.regexp_replace(text, r"\\([\\/:#])", "$1")
 
 
 def _escaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("</turn>"), F.lit("<\\/turn>"))
+    doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(doubled, F.lit("</turn>"), F.lit("<\\/turn>")), F.lit(OPEN), F.lit("\\" + OPEN))
 
 
 def _rendered(role: Column, text: Column) -> Column:
@@ -54,6 +57,7 @@ def format_conversations(
     rows = turns.select(F.col(conversation), F.col(turn).alias("_turn"), role_text.alias("_role"), own_text.alias("_text"))
     plain = rows.withColumn("_plain", _rendered(F.col("_role"), F.col("_text")))
     same = parse_turns(F.col("_plain")) == F.array(F.struct(F.col("_role").alias("role"), F.col("_text").alias("text")))
+    same = same & ~F.col("_text").rlike(MARKS) & ~F.col("_role").rlike(MARKS)
     safe_role = F.when(same, F.col("_role")).otherwise(F.replace(_escaped(F.col("_role")), F.lit(":"), F.lit("\\:")))
     safe = plain.select(conversation, "_turn", "_role", "_text", safe_role.alias("_as_role"), F.when(same, F.col("_text")).otherwise(_escaped(F.col("_text"))).alias("_as_text"))
     shown = safe.withColumn("_shown", _rendered(F.col("_as_role"), F.col("_as_text")))

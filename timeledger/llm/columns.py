@@ -77,13 +77,13 @@ def fold_case(text: Column) -> Column:
     )
 
 
-def bounded_sample(df: DataFrame, by: str, key: str, limit: int, groups: int = 200) -> DataFrame:
-    """About ``limit`` rows at most of each of the ``groups`` most frequent values of ``by``, for fitting a model.
+def bounded_sample(df: DataFrame, by: str, key: str, limit: int) -> DataFrame:
+    """About ``limit`` rows at most of each value of ``by``, a label that a model is fitted for.
 
     A row is in the sample or not by the hash of its ``key`` alone, so the
     sample is the same in every run. Rows with a null ``by`` are never in it.
     """
-    counts = df.filter(F.col(by).isNotNull()).groupBy(by).count().orderBy(F.desc("count"), by).limit(groups).collect()
+    counts = df.filter(F.col(by).isNotNull()).groupBy(by).count().collect()
     if not counts:
         return df.limit(0)
     shares = F.create_map(*[F.lit(x) for row in counts for x in (row[0], min(1.0, limit / row[1]))])

@@ -1,17 +1,20 @@
 """Language identification by character language models with a calibrated rejection.
 
-Each language has an interpolated Kneser-Ney model of character trigrams. The
-n-grams are numbered by their characters and kept, with their log
-probabilities, as sorted arrays that are searched by bisection. A text gets the
-language whose model has the lowest cross-entropy per character.
+Each language has an interpolated Kneser-Ney model of character trigrams. An
+n-gram's key is made of its code points, 21 bits each, so every script has
+letters of its own. Keys and log probabilities are kept as sorted arrays that
+are searched by bisection. A text gets the language whose model has the lowest
+cross-entropy per character.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +23,16 @@ from pyspark.sql import types as T
 from timeledger.llm.columns import bounded_sample, column_of, steps_of, with_arrow_columns
 
 UNDETERMINED = "und"
-#: Bits of a character's number. 0 is a run of non-letters, 1 any letter outside the alphabet.
-BITS = 7
-SYMBOLS = 1 << BITS
-CODES = SYMBOLS**3
+#: Bits of a code point. Any run of characters that aren't letters counts as one character, 0.
+BITS = 21
+LAST, LAST_TWO = (1 << BITS) - 1, (1 << 2 * BITS) - 1
 DISCOUNT = 0.75
+#: Characters whose trigrams are looked up together, however long a text is.
+STEP = 1 << 20
+#: Values tried for the sharpness of the confidence.
+SHARPNESSES = 2.0 ** np.arange(-4, 6)
+#: A text is rejected beyond this multiple of the cross-entropy that 99 of 100 texts of its language stay within.
+TOLERANCE = 1.5
 
 
 @lru_cache(maxsize=1)
@@ -46,167 +54,160 @@ class HashArray:
         return np.where(self.keys[at] == keys, self.values[at], default)
 
 
+def _characters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of all texts, runs of others as one 0, and where each text's begin. Every text begins with a 0."""
+    lengths = np.array([len(t) + 1 for t in texts], dtype=np.int64)
+    points = np.frombuffer("".join(["\n" + t for t in texts]).encode("utf-32-le"), dtype=np.int32)
+    letter = _is_letter()[points]
+    opens = np.zeros(len(points), dtype=bool)
+    opens[np.cumsum(lengths) - lengths] = True
+    kept = letter | opens
+    kept[1:] |= letter[:-1]
+    return np.where(letter[kept], points[kept], 0), np.flatnonzero(opens[kept])
+
+
+def _trigrams(found: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The key of the trigram that ends at each character, in runs, each with the place of its first character."""
+    padded = np.concatenate([[0, 0], found]).astype(np.int32)
+    for low in range(0, len(found), STEP):
+        high = min(low + STEP, len(found))
+        two, one, own = (padded[low + i : high + i].astype(np.int64) for i in range(3))
+        begins = starts[np.searchsorted(starts, low - 1) : np.searchsorted(starts, high)] - low
+        here, later = begins[begins >= 0], begins[begins + 1 < high - low] + 1
+        one[here] = two[here] = two[later] = 0
+        yield low, (two << 2 * BITS) | (one << BITS) | own
+
+
 @dataclass
 class CharacterModel:
     """Interpolated Kneser-Ney probabilities of one language."""
 
     trigrams: HashArray
     bigrams: HashArray
-    singles: np.ndarray
+    singles: HashArray
     after_pair: HashArray
-    after_single: np.ndarray
+    after_single: HashArray
+    unseen: float
 
     @classmethod
-    def fit(cls, codes: np.ndarray, counts: np.ndarray) -> CharacterModel:
-        """From trigram numbers and how often each occurs."""
+    def fit(cls, codes: np.ndarray, counts: np.ndarray, letters: int) -> CharacterModel:
+        """From trigram keys and how often each occurs; ``letters`` is the number of characters of all languages."""
         counts = counts.astype(float)
-        bigrams, distinct = np.unique(codes % SYMBOLS**2, return_counts=True)  # in how many trigrams a bigram ends
-        singles = np.bincount(bigrams % SYMBOLS, minlength=SYMBOLS).astype(float)
-        singles = 0.95 * singles / singles.sum() + 0.05 / SYMBOLS
-
-        contexts = bigrams // SYMBOLS
-        total = np.bincount(contexts, weights=distinct, minlength=SYMBOLS)
-        kinds = np.bincount(contexts, minlength=SYMBOLS)
-        after_single = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        lower = (distinct - DISCOUNT) / total[contexts] + after_single[contexts] * singles[bigrams % SYMBOLS]
+        unseen = 0.05 / letters
+        bigrams, distinct = np.unique(codes & LAST_TWO, return_counts=True)  # in how many trigrams a bigram ends
+        own, kinds = np.unique(bigrams & LAST, return_counts=True)
+        singles = HashArray(own, 0.95 * kinds / kinds.sum() + unseen)
+
+        contexts, which, kinds = np.unique(bigrams >> BITS, return_inverse=True, return_counts=True)
+        total = np.bincount(which, weights=distinct)
+        after_single = DISCOUNT * kinds / total
+        lower = (distinct - DISCOUNT) / total[which] + after_single[which] * singles.get(bigrams & LAST, unseen)
         pair_table = HashArray(bigrams, lower)
 
-        pairs, which = np.unique(codes // SYMBOLS, return_inverse=True)
+        pairs, which, kinds = np.unique(codes >> BITS, return_inverse=True, return_counts=True)
         total = np.bincount(which, weights=counts)
-        after_pair = DISCOUNT * np.bincount(which) / total
-        top = (counts - DISCOUNT) / total[which] + after_pair[which] * pair_table.get(codes % SYMBOLS**2, 0.0)
-        return cls(HashArray(codes, np.log(top)), pair_table, singles, HashArray(pairs, after_pair), after_single)
+        after_pair = DISCOUNT * kinds / total
+        top = (counts - DISCOUNT) / total[which] + after_pair[which] * pair_table.get(codes & LAST_TWO, 0.0)
+        return cls(HashArray(codes, np.log(top)), pair_table, singles, HashArray(pairs, after_pair), HashArray(contexts, after_single), unseen)
 
     def log_probs(self, codes: np.ndarray) -> np.ndarray:
         """Log probability of each trigram's last character after its first two."""
-        middle, last = codes // SYMBOLS % SYMBOLS, codes % SYMBOLS
-        lower = self.bigrams.get(codes % SYMBOLS**2, self.after_single[middle] * self.singles[last])
-        return self.trigrams.get(codes, np.log(self.after_pair.get(codes // SYMBOLS, 1.0) * lower))
+        alone = self.after_single.get(codes >> BITS & LAST, 1.0) * self.singles.get(codes & LAST, self.unseen)
+        lower = self.bigrams.get(codes & LAST_TWO, alone)
+        return self.trigrams.get(codes, np.log(self.after_pair.get(codes >> BITS, 1.0) * lower))
 
 
 @dataclass
 class LanguageModels:
-    """Models by language; their size is bounded by the alphabet, not by the corpus."""
+    """Models by language; their size is bounded by the rows that each was fitted on."""
 
-    alphabet: np.ndarray
     models: dict[str, CharacterModel] = field(default_factory=dict)
     sharpness: float = 1.0
     limits: dict[str, float] = field(default_factory=dict)
 
-    def codes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Trigram numbers of all texts, where each text's begin, and whether a text has a letter."""
-        symbols = np.where(_is_letter(), 1, 0).astype(np.uint8)
-        symbols[self.alphabet] = np.arange(2, 2 + len(self.alphabet))
-        lengths = np.array([len(t) + 1 for t in texts], dtype=np.int64)
-        joined = "".join(["\n" + t for t in texts]).encode("utf-32-le")
-        found = symbols[np.frombuffer(joined, dtype=np.uint32)]
-        opens = np.zeros(len(found), dtype=bool)
-        opens[np.cumsum(lengths) - lengths] = True
-        kept = (found > 0) | opens
-        kept[1:] |= found[:-1] > 0
-        found, opens = found[kept].astype(np.int32), opens[kept]
-        starts = np.flatnonzero(opens)
-        one = np.concatenate([[0], found[:-1]])
-        two = np.concatenate([[0, 0], found[:-2]])[: len(found)]
-        one[starts] = two[starts] = 0
-        inner = starts + 1
-        two[inner[inner < len(found)]] = 0
-        letters = np.add.reduceat(found > 0, starts, dtype=np.int64) if len(starts) else np.empty(0, dtype=np.int64)
-        return (two * SYMBOLS + one) * SYMBOLS + found, starts, letters > 0
-
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cross-entropy per character by text and language, number of characters, and whether a text has a letter."""
-        codes, starts, lettered = self.codes(texts)
-        seen = np.zeros(CODES, dtype=bool)
-        seen[codes] = True
-        present = np.flatnonzero(seen)
-        sizes = np.diff(np.concatenate([starts, [len(codes)]]))
-        table = np.zeros(CODES, dtype=np.float32)
-        columns = []
-        for model in self.models.values():
-            table[present] = model.log_probs(present)
-            columns.append(-np.add.reduceat(table[codes], starts, dtype=np.float64) / sizes)
-        return np.stack(columns, axis=1), sizes, lettered
-
-    def confidences(self, entropies: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        scores = -self.sharpness * entropies * np.sqrt(sizes)[:, None]
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return scores / scores.sum(axis=1, keepdims=True)
+        found, starts = _characters(texts)
+        sizes = np.diff(np.concatenate([starts, [len(found)]]))
+        sums = np.zeros((len(texts), len(self.models)))
+        for low, codes in _trigrams(found, starts):
+            kinds, which = np.unique(codes, return_inverse=True)
+            first, after = np.searchsorted(starts, low, side="right") - 1, np.searchsorted(starts, low + len(codes))
+            begins = np.maximum(starts[first:after] - low, 0)
+            for i, model in enumerate(self.models.values()):
+                sums[first:after, i] -= np.add.reduceat(model.log_probs(kinds)[which], begins)
+        return sums / sizes[:, None], sizes, np.add.reduceat(found > 0, starts, dtype=np.int64) > 0
+
+
+def _confidences(entropies: np.ndarray, sizes: np.ndarray, sharpness: float) -> np.ndarray:
+    scores = -sharpness * entropies * np.sqrt(sizes)[:, None]
+    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return scores / scores.sum(axis=1, keepdims=True)
 
 
 def fit_language_models(labelled: DataFrame, key: str, text: str = "text", lang: str = "lang", per_language: int = 3000) -> LanguageModels:
     """Fit a model for every value of ``lang``, on about ``per_language`` rows each at most.
 
-    Rows with a null text or language teach nothing. The alphabet holds the
-    most frequent letters of the sample. The confidence's sharpness and each
-    language's rejection limit (a quarter above the highest cross-entropy of
-    its own rows) are set on the same rows.
+    Rows with a null text or language teach nothing. The confidence's sharpness
+    and each language's rejection limit are set on a fifth of the rows, by
+    models that learned from the others; the models returned learned from all.
+    A language with too few rows for that has no limit.
     """
     sample = bounded_sample(labelled.filter(F.col(text).isNotNull()).select(key, text, lang), lang, key, per_language)
-
-    def count_letters():
-        def step(batch: pa.RecordBatch):
-            joined = "".join(t.lower() for t in column_of(batch, text).to_pylist())
-            points, counts = np.unique(np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32), return_counts=True)
-            known = _is_letter()[points]
-            cells = [{"code": int(c), "n": int(n)} for c, n in zip(points[known], counts[known], strict=True)]
-            return [pa.array([cells] + [[]] * (batch.num_rows - 1), type=pa.list_(pa.struct([("code", pa.int64()), ("n", pa.int64())])))]
-        return step
-
-    cells = T.StructField("cells", T.ArrayType(T.StructType([T.StructField("code", T.LongType()), T.StructField("n", T.LongType())])))
-
-    def totals(df: DataFrame, *by: str) -> DataFrame:
-        return df.select(*by, F.inline("cells")).groupBy(*by, "code").agg(F.sum("n").alias("n"))
-
-    letters = totals(with_arrow_columns(sample.select(text), count_letters, [cells], drop=[text]))
-    top = letters.orderBy(F.desc("n"), "code").limit(SYMBOLS - 2).collect()
-    models = LanguageModels(np.array([r["code"] for r in top], dtype=np.int64))
+    kept = F.pmod(F.xxhash64(F.lit("calibration"), key, text), F.lit(5)) == 0
+    cell = pa.list_(pa.struct([("code", pa.int64()), ("n", pa.int64())]))
 
     def count_codes():
         def step(batch: pa.RecordBatch):
             rows = []
             for value in column_of(batch, text).to_pylist():
-                codes, counts = np.unique(models.codes([value.lower()])[0], return_counts=True)
-                rows.append([{"code": int(c), "n": int(n)} for c, n in zip(codes, counts, strict=True)])
-            return [pa.array(rows, type=pa.list_(pa.struct([("code", pa.int64()), ("n", pa.int64())])))]
+                runs = (np.unique(codes, return_counts=True) for _, codes in _trigrams(*_characters([value.lower()])))
+                rows.append([{"code": int(c), "n": int(n)} for codes, counts in runs for c, n in zip(codes, counts, strict=True)])
+            return [pa.array(rows, type=cell)]
         return step
 
-    counted = totals(with_arrow_columns(sample.select(text, lang), count_codes, [cells], drop=[text]), lang).toPandas()
-    for name, rows in sorted(counted.groupby(lang)):
-        models.models[name] = CharacterModel.fit(rows["code"].to_numpy(), rows["n"].to_numpy())
-    return _calibrated(models, sample, text, lang) if models.models else models
+    cells = T.StructField("cells", T.ArrayType(T.StructType([T.StructField("code", T.LongType()), T.StructField("n", T.LongType())])))
+    coded = with_arrow_columns(sample.select(text, lang, kept.alias("kept")), count_codes, [cells], drop=[text])
+    counted = coded.select(lang, "kept", F.inline("cells")).groupBy(lang, "kept", "code").agg(F.sum("n").alias("n")).toPandas()
+    letters = len(np.unique(counted["code"].to_numpy(dtype=np.int64) & LAST)) + 1
+
+    def fitted(rows: pd.DataFrame) -> dict[str, CharacterModel]:
+        sums = rows.groupby([lang, "code"], as_index=False)["n"].sum()
+        return {name: CharacterModel.fit(r["code"].to_numpy(), r["n"].to_numpy(), letters) for name, r in sums.groupby(lang)}
 
+    trial = fitted(counted[~counted["kept"].astype(bool)])
+    sharpness, limits = _calibrated(trial, sample.filter(kept & F.col(lang).isin(list(trial))), text, lang) if trial else (1.0, {})
+    return LanguageModels(fitted(counted), sharpness, limits)
 
-def _calibrated(models: LanguageModels, sample: DataFrame, text: str, lang: str) -> LanguageModels:
-    """Set the sharpness that makes the sample's own labels likeliest, and the rejection limits."""
-    names = list(models.models)
+
+def _calibrated(models: dict[str, CharacterModel], sample: DataFrame, text: str, lang: str) -> tuple[float, dict[str, float]]:
+    """The sharpness that makes the labels of ``sample`` likeliest, and the rejection limits."""
+    places = {name: i for i, name in enumerate(models)}
 
     def measure():
         def step(batch: pa.RecordBatch):
-            entropies, sizes, _ = models.entropies([t.lower() for t in column_of(batch, text).to_pylist()])
-            return [pa.array(entropies.tolist(), type=pa.list_(pa.float64())), pa.array(sizes, type=pa.int64())]
+            entropies, sizes, _ = LanguageModels(models).entropies([t.lower() for t in column_of(batch, text).to_pylist()])
+            own = np.array([places[name] for name in column_of(batch, lang).to_pylist()])
+            at = np.arange(len(own))
+            losses = [-np.log(np.maximum(_confidences(entropies, sizes, s)[at, own], 1e-6)) for s in SHARPNESSES]
+            return [pa.array(entropies[at, own]), pa.array(np.stack(losses, axis=1).tolist(), type=pa.list_(pa.float64()))]
         return step
 
-    fields = [T.StructField("entropies", T.ArrayType(T.DoubleType())), T.StructField("size", T.LongType())]
-    rows = with_arrow_columns(sample.select(text, lang), measure, fields, drop=[text]).toPandas()
-    rows = rows[rows[lang].isin(names)]
-    entropies, sizes = np.array(rows["entropies"].tolist()), rows["size"].to_numpy()
-    own = rows[lang].map(names.index).to_numpy()
-    at = np.arange(len(own))
-
-    def surprise(sharpness: float) -> float:
-        chosen = replace(models, sharpness=sharpness).confidences(entropies, sizes)[at, own]
-        return float(-np.log(np.maximum(chosen, 1e-6)).mean())
-
-    limits = {name: 1.25 * float(entropies[own == i, i].max()) for i, name in enumerate(names) if (own == i).any()}
-    return replace(models, sharpness=min(2.0 ** np.arange(-4, 6), key=surprise), limits=limits)
+    fields = [T.StructField("entropy", T.DoubleType()), T.StructField("losses", T.ArrayType(T.DoubleType()))]
+    measured = with_arrow_columns(sample.select(text, lang), measure, fields, drop=[text])
+    losses = [F.sum(F.get("losses", F.lit(i))).alias(f"loss_{i}") for i in range(len(SHARPNESSES))]
+    rows = measured.groupBy(lang).agg(F.percentile_approx("entropy", 0.99).alias("usual"), *losses).collect()
+    totals = [sum(r[f"loss_{i}"] for r in rows) for i in range(len(SHARPNESSES))]
+    sharpness = float(SHARPNESSES[int(np.argmin(totals))]) if rows else 1.0
+    return sharpness, {r[lang]: TOLERANCE * r["usual"] for r in rows}
 
 
 def identify_language(df: DataFrame, models: LanguageModels, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``accepted`` for each whole ``text``.
 
     A null text, or one without a letter, is ``und`` with score 0 and not
-    accepted, and so is every text when no language was learned. Any other
+    accepted. When no language was learned, every text is ``und`` with score 0
+    and accepted, since nothing speaks against it. Any other
     text gets the language of lowest cross-entropy per character (of equal
     ones the first by name). It is accepted if that cross-entropy is within
     the language's limit.
@@ -221,13 +222,13 @@ def identify_language(df: DataFrame, models: LanguageModels, text: str = "text",
                 if not names:
                     found += [UNDETERMINED] * len(run)
                     scores.append(np.zeros(len(run)))
-                    accepted.append(np.zeros(len(run), dtype=bool))
+                    accepted.append(np.ones(len(run), dtype=bool))
                     continue
                 entropies, sizes, lettered = models.entropies([t.lower() if t else "" for t in run.to_pylist()])
                 best = entropies.argmin(axis=1)
                 at = np.arange(len(best))
                 found += [names[b] if ok else UNDETERMINED for b, ok in zip(best, lettered, strict=True)]
-                scores.append(np.where(lettered, models.confidences(entropies, sizes)[at, best], 0.0))
+                scores.append(np.where(lettered, _confidences(entropies, sizes, models.sharpness)[at, best], 0.0))
                 accepted.append(lettered & (entropies[at, best] <= limits[best]))
             return [pa.array(found, type=pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(accepted))]
         return step

@@ -1,13 +1,14 @@
 """Probability of texts under a subword lattice.
 
-A word can be cut into vocabulary pieces in many ways. Each piece has a
-unigram score, and a forward recursion in log space adds up the probabilities
-of all ways to cut the word. Words of the training texts also have their own
-frequency, discounted so that what is left pays for words never seen. A text's
+A word, with the blank before it, can be cut into vocabulary pieces in many
+ways. Each piece has a unigram score, and a forward recursion in log space adds
+up the probabilities of all ways to cut the word. Every word of the training
+texts is one more piece of the lattice, with its own frequency, discounted so
+that what is left pays for all other ways and for words never seen. A text's
 probability is that of its words and of its end.
 
 Texts are scored in blocks of bounded size. Each block gets only the entries of
-its own words, so the vocabulary never has to fit on one machine.
+its own words, so the words of the corpus never have to fit on one machine.
 """
 
 from __future__ import annotations
@@ -24,48 +25,81 @@ from timeledger.llm.byte_pairs import Encoder
 from timeledger.llm.columns import column_of, steps_of, stored, with_arrow_columns
 from timeledger.llm.shingles import FACTOR, mixed, word_hashes
 
-#: Taken from the count of every word seen in training.
-DISCOUNT = 0.6
-#: Bytes in the longest piece of the lattice.
-LONGEST = 12
+#: Added to the count of every vocabulary piece.
+ADDED = 0.02
+#: Scores of pieces that the recursion holds at once, and places of a word whose pieces are looked up together.
+CELLS, PLACES = 1 << 21, 1 << 14
 #: Bytes of text that are scored together.
 BLOCK_BYTES = 32 << 20
 
 
 class Lattice:
-    """Unigram scores of pieces, in arrays sorted by the pieces' hashes."""
+    """Unigram scores of pieces, in arrays sorted by the pieces' hashes.
+
+    Pieces with a blank in front begin a word; the others, or the word's end,
+    follow. Each of the two kinds has probabilities that add up to one.
+    """
 
     def __init__(self, tokens: Sequence[bytes], counts: np.ndarray, words: int):
-        chances = (counts + 0.02) / (counts.sum() + 0.02 * len(tokens) + words)
-        self.end = np.log(max(words, 1) / (counts.sum() + 0.02 * len(tokens) + max(words, 1)))
-        known = [i for i, t in enumerate(tokens) if 0 < len(t) <= LONGEST]
-        hashes = np.array([self._hash(np.frombuffer(tokens[i], dtype=np.uint8)[None, :])[0] for i in known])
-        order = np.argsort(hashes)
-        self.hashes, self.scores = hashes[order], np.log(chances[known])[order]
+        opening = np.array([t[:1] == b" " for t in tokens])
+        usable = np.array([len(t[1:].split()) == 1 and not t[1:2].isspace() or len(t) == 1 for t in tokens])
+        smooth = np.where(usable, counts + ADDED, 0.0)
+        following = smooth[~opening].sum() + max(words, 1)
+        scores = np.log(np.maximum(smooth, 1e-300) / np.where(opening, max(smooth[opening].sum(), ADDED), following))
+        self.end = np.log(max(words, 1) / following)
+        lengths = np.array([len(t) for t in tokens]) * usable
+        self.longest = int(lengths.max())
+        hashes = np.zeros(len(tokens), dtype=np.uint64)
+        for length in np.unique(lengths[usable]).tolist():
+            chosen = np.flatnonzero(lengths == length)
+            letters = np.frombuffer(b"".join([tokens[i] for i in chosen]), dtype=np.uint8).reshape(-1, length)
+            value = np.zeros(len(chosen), dtype=np.uint64)
+            for column in letters.T:
+                value = self._longer(value, column)
+            hashes[chosen] = mixed(value)
+        order = np.flatnonzero(usable)[np.argsort(hashes[usable])]
+        self.hashes, self.scores = hashes[order], scores[order]
 
     @staticmethod
-    def _hash(pieces: np.ndarray) -> np.ndarray:
-        value = np.full(len(pieces), pieces.shape[1], dtype=np.uint64)
-        for column in pieces.T:
-            value = (value + column + np.uint64(1)) * np.uint64(FACTOR)
-        return mixed(value)
+    def _longer(value: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        return (value + letter + np.uint64(1)) * np.uint64(FACTOR)
+
+    def _scores(self, values: np.ndarray) -> np.ndarray:
+        hashes = mixed(values)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.scores[at], -np.inf)
+
+    def _forward(self, letters: np.ndarray) -> np.ndarray:
+        """Log of the summed probabilities of all ways to cut each row into pieces."""
+        n, longest = letters.shape[1], min(self.longest, letters.shape[1])
+        before = np.full((len(letters), longest), -np.inf)
+        before[:, -1] = 0.0
+        for low in range(0, n, PLACES):
+            high, first = min(low + PLACES, n), max(0, low - longest + 1)
+            # Scores of the pieces that end at each place, the longest first.
+            ending = np.full((len(letters), high - low, longest), -np.inf)
+            span = letters[:, first:high]
+            values = np.zeros(span.shape, dtype=np.uint64)
+            for size in range(1, min(longest, span.shape[1]) + 1):
+                values = self._longer(values[:, : span.shape[1] - size + 1], span[:, size - 1 :])
+                start = max(0, low + 1 - first - size)
+                ending[:, first + start + size - low - 1 :, longest - size] = self._scores(values[:, start:])
+            sums = np.concatenate([before, np.empty((len(letters), high - low))], axis=1)
+            for at in range(high - low):
+                sums[:, longest + at] = np.logaddexp.reduce(sums[:, at : at + longest] + ending[:, at], axis=1)
+            before = sums[:, -longest:]
+        return before[:, -1]
 
     def log_probs(self, words: Sequence[bytes]) -> np.ndarray:
         """Log probability of each word, added up over all its segmentations."""
-        lengths = np.array([len(w) for w in words])
+        lengths = np.array([len(w) + 1 for w in words])
         result = np.full(len(words), self.end)
-        for length in np.unique(lengths[lengths > 0]).tolist():
+        for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
-            letters = np.frombuffer(b"".join([words[i] for i in rows]), dtype=np.uint8).reshape(-1, length)
-            forward = np.full((length + 1, len(rows)), -np.inf)
-            forward[0] = 0.0
-            for stop in range(1, length + 1):
-                for start in range(max(0, stop - LONGEST), stop):
-                    hashes = self._hash(letters[:, start:stop])
-                    at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-                    found = np.flatnonzero(self.hashes[at] == hashes)
-                    forward[stop, found] = np.logaddexp(forward[stop, found], forward[start, found] + self.scores[at[found]])
-            result[rows] += forward[length]
+            together = max(1, CELLS // (min(length, PLACES) * min(length, self.longest)))
+            for run in np.split(rows, range(together, len(rows), together)):
+                letters = np.frombuffer(b"".join([b" " + words[i] for i in run]), dtype=np.uint8).reshape(-1, length)
+                result[run] += self._forward(letters)
         return result
 
 
@@ -97,7 +131,7 @@ def _piece_counts(words: DataFrame, tokens: Sequence[bytes]) -> np.ndarray:
         encoder = Encoder(tokens)
 
         def step(batch: pa.RecordBatch):
-            ids, _ = encoder.encode([w.decode("utf-8", "replace") for w in column_of(batch, "word").to_pylist()])
+            ids, _ = encoder.encode([" " + w.decode("utf-8", "replace") for w in column_of(batch, "word").to_pylist()])
             pieces, n = np.unique(ids, return_counts=True)
             cells = [{"piece": int(p), "n": int(c)} for p, c in zip(pieces, n, strict=True)]
             return [pa.array([cells] + [[]] * (batch.num_rows - 1), type=pa.list_(pa.struct([("piece", pa.int64()), ("n", pa.int64())])))]
@@ -121,11 +155,15 @@ def score_texts(docs: DataFrame, tokens: Sequence[bytes], key: str = "doc_id", t
     tokens = list(tokens)
     docs = docs.select(key, F.coalesce(text, F.lit("")).alias(text), F.coalesce(F.col(trained), F.lit(False)).alias(trained))
     words = stored(_vocabulary(docs, text, trained), "word-counts")
-    seen = words.filter("n > 0").agg(F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    seen = words.filter("n > 0").agg(
+        F.count("*").alias("kinds"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")
+    ).first()
     sizes = docs.agg(F.count(F.when(F.col(trained), 1)).alias("texts"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")).first()
     total, kinds, ends = seen["n"] + sizes["texts"], seen["kinds"], sizes["texts"]
     lattice = Lattice(tokens, _piece_counts(words, tokens), kinds)
-    rest = DISCOUNT * kinds / total if kinds else 1.0
+    # Taken from the count of every word seen in training, by how many were seen once and twice.
+    discount = (seen["once"] + 1) / (seen["once"] + 2 * seen["twice"] + 2)
+    rest = discount * kinds / total if kinds else 1.0
 
     def price():
         def step(batch: pa.RecordBatch):
@@ -133,7 +171,7 @@ def score_texts(docs: DataFrame, tokens: Sequence[bytes], key: str = "doc_id", t
             n = np.asarray(column_of(batch, "n"), dtype=float)
             unseen = np.log(rest) + lattice.log_probs(own.to_pylist())
             with np.errstate(divide="ignore"):
-                chances = np.logaddexp(np.log(np.maximum(n - DISCOUNT, 0) / max(total, 1)), unseen)
+                chances = np.logaddexp(np.log(np.maximum(n - discount, 0) / max(total, 1)), unseen)
             return [pa.array(word_hashes(own)[0].view(np.int64)), pa.array(chances / np.log(10))]
         return step
 

@@ -73,9 +73,11 @@ def _described(docs: DataFrame, text: str) -> DataFrame:
     return with_arrow_columns(docs, make, fields, drop=(text,))
 
 
-def _node(doc: str, text: str) -> Column:
-    """The document's id, or a negative number from its text where it has none."""
-    return F.coalesce(F.col(doc).cast("bigint"), -F.pmod(F.xxhash64(F.col(text)), F.lit(2**62)) - 2)
+def _node(docs: DataFrame, doc: str, text: str) -> Column:
+    """The document's id where it is an integer, or else a number made of the id, or of the text where it has none."""
+    whole = isinstance(docs.schema[doc].dataType, T.IntegralType)
+    own = F.col(doc).cast("bigint") if whole else F.when(F.col(doc).isNotNull(), F.xxhash64(doc))
+    return F.coalesce(own, F.xxhash64(F.lit("no id"), text))
 
 
 def _entries(nodes: DataFrame) -> DataFrame:
@@ -198,13 +200,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc: str = "doc_id", tex
     """
     if not 80 <= percent <= 100:
         raise ValueError("percent must be 80 to 100")
-    named = docs.select(F.col(doc), _node(doc, text).alias("own"), F.col(text).alias("text"))
+    named = docs.select(F.col(doc), _node(docs, doc, text).alias("own"), F.col(text).alias("text"))
     rows = stored(_described(named, "text"), "shingle-sets")
     worded = rows.filter("n_shingles > 0")
     nodes = stored(
         worded.groupBy("set_sum", "set_xor").agg(
-            F.coalesce(F.min(F.when(F.col("own") >= 0, F.col("own"))), F.min("own")).alias("node"),
-            F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima"),
+            F.min("own").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima"),
         ),
         "distinct-sets",
     )
@@ -235,8 +236,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc: str = "doc_id", tex
     sets = worded.join(nodes.select("set_sum", "set_xor", "node"), ["set_sum", "set_xor"])
     same = sets.filter("own != node").select(F.col("node").alias("a"), F.col("own").alias("b")).distinct()
     groups = components(links.union(more).union(same))
-    named_groups = groups.groupBy("root").agg(F.min(F.when(F.col("node") >= 0, F.col("node"))).alias("smallest"), F.min("node").alias("stand_in"))
-    labels = groups.join(named_groups, "root").select(F.col("node").alias("own"), "smallest", F.coalesce("smallest", "stand_in").alias("chosen"))
+    ids = rows.select(F.col("own").alias("node"), F.col(doc).alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "node")).alias("first")
+    chosen = groups.join(ids, "node").groupBy("root").agg(first)
+    labels = groups.join(chosen, "root").select(F.col("node").alias("own"), F.col("first.id").alias("smallest"), F.col("first.node").alias("chosen"))
     grouped = rows.join(labels, "own", "left")
     return grouped.select(
         doc, F.col("own").alias("node"), "n_shingles",

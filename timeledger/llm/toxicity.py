@@ -40,7 +40,8 @@ REPORTS = "said says called calls wrote claimed reported quoted sagte nannte sch
 
 #: Kinds of clauses that the grammar tells apart.
 KINDS = ("insult", "aimed_insult", "piled_insults", "softened", "threat", "aimed_threat")
-TOKENS = re.compile(r"[^\W\d_]+|[.!?;:\n]+")
+#: Words, English contractions of "not" as a whole, and ends of clauses.
+TOKENS = re.compile(r"[^\W\d_]+(?:(?<=n)['’]t\b)?|[.!?;:\n]+")
 #: Lengths of word beginnings that are learned beside whole words.
 STEMS = (4, 5)
 
@@ -122,6 +123,8 @@ class _Classes(dict):
             kind = END
         elif word in self.known:
             kind = self.known[word]
+        elif word.endswith(("n't", "n’t")):
+            kind = NEGATION
         else:
             kind = INSULT if any(term in self.insults for term in _terms(word)) else OTHER
         if len(self) > 1_000_000:
@@ -206,8 +209,8 @@ def _learn_insults(sample: DataFrame, text: str, label: str, lift: float, suppor
     if not sizes.get(True) or not sizes.get(False):
         return []
     rate = (F.col("toxic") / sizes[True]) / ((F.col("clean") + 0.5) / sizes[False])
-    chosen = sums.filter((F.col("contexts") >= support) & (rate >= lift)).orderBy(F.desc("contexts"), F.desc("toxic"), "term")
-    return [r["term"] for r in chosen.limit(5000).collect()]
+    chosen = sums.filter((F.col("contexts") >= support) & (rate >= lift)).orderBy("term")
+    return [r["term"] for r in chosen.collect()]  # terms of a sample of bounded size
 
 
 def fit_toxicity(
