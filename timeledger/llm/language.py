@@ -155,15 +155,20 @@ def fit_language_models(labelled: DataFrame, key: str, text: str = "text", lang:
     """
     sample = bounded_sample(labelled.filter(F.col(text).isNotNull()).select(key, text, lang), lang, key, per_language)
     kept = F.pmod(F.xxhash64(F.lit("calibration"), key, text), F.lit(5)) == 0
-    cell = pa.list_(pa.struct([("code", pa.int64()), ("n", pa.int64())]))
 
     def count_codes():
         def step(batch: pa.RecordBatch):
-            rows = []
-            for value in column_of(batch, text).to_pylist():
-                runs = (np.unique(codes, return_counts=True) for _, codes in _trigrams(*_characters([value.lower()])))
-                rows.append([{"code": int(c), "n": int(n)} for codes, counts in runs for c, n in zip(codes, counts, strict=True)])
-            return [pa.array(rows, type=cell)]
+            # The counts of each language's rows go into the first of them.
+            groups: dict[tuple[str, bool], list[int]] = {}
+            for row, group in enumerate(zip(column_of(batch, lang).to_pylist(), column_of(batch, "kept").to_pylist(), strict=True)):
+                groups.setdefault(group, []).append(row)
+            codes, counts = ([np.empty(0, dtype=np.int64)] * batch.num_rows for _ in range(2))
+            for rows in groups.values():
+                runs = (_characters([t.lower() for t in run.to_pylist()]) for run in steps_of(column_of(batch, text).take(pa.array(rows))))
+                found = [np.unique(part, return_counts=True) for run in runs for _, part in _trigrams(*run)]
+                codes[rows[0]], counts[rows[0]] = (np.concatenate(x) for x in zip(*found, strict=True))
+            ends = np.cumsum([0, *map(len, codes)]).astype(np.int32)
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([np.concatenate(codes), np.concatenate(counts)], names=["code", "n"]))]
         return step
 
     cells = T.StructField("cells", T.ArrayType(T.StructType([T.StructField("code", T.LongType()), T.StructField("n", T.LongType())])))
@@ -185,8 +190,11 @@ def _calibrated(models: dict[str, CharacterModel], sample: DataFrame, text: str,
     places = {name: i for i, name in enumerate(models)}
 
     def measure():
+        trial = LanguageModels(models)
+
         def step(batch: pa.RecordBatch):
-            entropies, sizes, _ = LanguageModels(models).entropies([t.lower() for t in column_of(batch, text).to_pylist()])
+            parts = [trial.entropies([t.lower() for t in run.to_pylist()])[:2] for run in steps_of(column_of(batch, text))]
+            entropies, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
             own = np.array([places[name] for name in column_of(batch, lang).to_pylist()])
             at = np.arange(len(own))
             losses = [-np.log(np.maximum(_confidences(entropies, sizes, s)[at, own], 1e-6)) for s in SHARPNESSES]

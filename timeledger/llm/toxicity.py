@@ -42,6 +42,8 @@ REPORTS = "said says called calls wrote claimed reported quoted sagte nannte sch
 KINDS = ("insult", "aimed_insult", "piled_insults", "softened", "threat", "aimed_threat")
 #: Words, English contractions of "not" as a whole, and ends of clauses.
 TOKENS = re.compile(r"[^\W\d_]+(?:(?<=n)['’]t\b)?|[.!?;:\n]+")
+#: Words whose classes a task keeps at hand.
+REMEMBERED = 200_000
 #: Lengths of word beginnings that are learned beside whole words.
 STEMS = (4, 5)
 
@@ -127,7 +129,7 @@ class _Classes(dict):
             kind = NEGATION
         else:
             kind = INSULT if any(term in self.insults for term in _terms(word)) else OTHER
-        if len(self) > 1_000_000:
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = kind
         return kind
@@ -179,7 +181,6 @@ def _learn_insults(sample: DataFrame, text: str, label: str, lift: float, suppor
     copies of one toxic text don't teach the rest of their words.
     """
     row = T.StructType([T.StructField("term", T.StringType()), T.StructField("toxic", T.LongType()), T.StructField("clean", T.LongType()), T.StructField("contexts", T.LongType())])
-    kind = pa.list_(pa.struct([("term", pa.string()), ("toxic", pa.int64()), ("clean", pa.int64()), ("contexts", pa.int64())]))
 
     def make():
         def step(batch: pa.RecordBatch):
@@ -197,8 +198,10 @@ def _learn_insults(sample: DataFrame, text: str, label: str, lift: float, suppor
                 counts = toxic if marked else clean
                 for term in found:
                     counts[term] += 1
-            terms = [{"term": t, "toxic": toxic.get(t, 0), "clean": clean.get(t, 0), "contexts": contexts.get(t, 0)} for t in {*toxic, *clean}]
-            return [pa.array([terms] + [[]] * (batch.num_rows - 1), type=kind)]
+            terms = list({*toxic, *clean})
+            columns = [pa.array(terms, type=pa.string()), *(pa.array([n.get(t, 0) for t in terms], type=pa.int64()) for n in (toxic, clean, contexts))]
+            ends = pa.array([0] + [len(terms)] * batch.num_rows, type=pa.int32())
+            return [pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, names=row.names))]
         return step
 
     counted = with_arrow_columns(sample.select(text, label), make, [T.StructField("terms", T.ArrayType(row))], drop=[text, label])
