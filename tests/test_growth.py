@@ -34,3 +34,13 @@ def test_wide_timesheets_have_every_column(spark, tmp_path):
     assert [records[i][0] for i in range(4)] == ["list_name", LABEL, "empty", "Total"]
     assert {len(fields) for fields in records.values()} == {SLOTS + 2}
     assert {i: f for i, f in enumerate(records[1][1:], 1) if f} == {4: "0.25", SLOTS: "0.25", SLOTS + 1: "0.5"}
+
+
+def test_filled_cells_of_wide_timesheets(spark, tmp_path):
+    _wide_sheet(spark, str(tmp_path))
+    cells = RF.read_filled_cells(spark, str(tmp_path))
+    assert cells.where("line_no = 3").count() == SLOTS + 1
+    few = sorted(tuple(r) for r in cells.where("line_no < 3").select("line_no", "column_no", "label", "column", "cell").collect())
+    assert few == [
+        (1, 4, LABEL, "1970-01-01 00:03:00+00:00", "0.25"), (1, SLOTS, LABEL, "1970-01-14 21:19:00+00:00", "0.25"), (1, SLOTS + 1, LABEL, "Total", "0.5"),
+    ]
