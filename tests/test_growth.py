@@ -44,3 +44,15 @@ def test_filled_cells_of_wide_timesheets(spark, tmp_path):
     assert few == [
         (1, 4, LABEL, "1970-01-01 00:03:00+00:00", "0.25"), (1, SLOTS, LABEL, "1970-01-14 21:19:00+00:00", "0.25"), (1, SLOTS + 1, LABEL, "Total", "0.5"),
     ]
+
+
+def test_jobs_do_not_grow_with_the_requests(spark, odd_root, tmp_path):
+    entries, teams, tasks, requests = (spark.read.parquet(f"{odd_root}/{n}.parquet") for n in ("time_entries", "teams", "tasks", "report_requests"))
+
+    def n_jobs(name, chosen):
+        spark.sparkContext.setJobGroup(name, name)
+        write_request_files(entries, teams, tasks, chosen, catalog.AS_OF, str(tmp_path / name))
+        spark.sparkContext.setJobGroup("other", "other")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert n_jobs("all", requests) < 2 * n_jobs("one", requests.where("request_id = 1"))
