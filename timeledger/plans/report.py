@@ -93,6 +93,11 @@ class WeeklyReport:
         """The report rows: flat entries joined to their project, with hours."""
         return E.enrich_entries(self.flat, self.task_dim)
 
+    def checkpoint_selected(self) -> "WeeklyReport":
+        """Materialise the selected entries, for runs that save them and report on them, so the history is read once."""
+        self.__dict__["selected"] = reliable_checkpoint(self.selected.select(*REPORT_ENTRY_COLUMNS))
+        return self
+
     def checkpoint_rows(self) -> "WeeklyReport":
         """Materialise the report rows in the shared checkpoint folder, for runs that build several reports."""
         self.__dict__["rows"] = reliable_checkpoint(self.rows)
