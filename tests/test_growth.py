@@ -56,3 +56,15 @@ def test_jobs_do_not_grow_with_the_requests(spark, odd_root, tmp_path):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
 
     assert n_jobs("all", requests) < 2 * n_jobs("one", requests.where("request_id = 1"))
+
+
+def _scans(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+
+def test_runs_that_save_entries_read_the_history_once(spark, odd_root, tmp_path):
+    for run in (jobs.timesheet_report_job, replay.save_run):
+        report = catalog.weekly_report(spark, odd_root)
+        assert _scans(report.in_period) == 1
+        run(report, str(tmp_path / run.__name__))
+        assert _scans(report.selected) == 0

@@ -24,6 +24,8 @@ def save_run(report: WeeklyReport, path: str, rows_per_document: int = SN.DEFAUL
     last one's in place. Text, nulls and empty text return as they were.
     """
 
+    report.checkpoint_selected()
+
     def write(folder: str) -> None:
         SN.write_roster_snapshot(report.teams, f"{folder}/roster")
         SN.write_entries_snapshot(report.selected, f"{folder}/entries", rows_per_document)
