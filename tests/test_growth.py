@@ -68,3 +68,8 @@ def test_runs_that_save_entries_read_the_history_once(spark, odd_root, tmp_path)
         assert _scans(report.in_period) == 1
         run(report, str(tmp_path / run.__name__))
         assert _scans(report.selected) == 0
+
+
+def test_period_entries_scan_the_history_once(spark, odd_root):
+    entries = spark.read.parquet(f"{odd_root}/time_entries.parquet")
+    assert _scans(current_entries_where(entries, in_period(0, 1))) == 1

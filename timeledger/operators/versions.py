@@ -41,11 +41,12 @@ def current_time_entries(time_entries: DataFrame) -> DataFrame:
 def current_entries_where(time_entries: DataFrame, condition: Column) -> DataFrame:
     """Current entries whose current version satisfies ``condition``.
 
-    Only ids with at least one version satisfying the condition can qualify, so
-    versions are resolved for those ids alone. A weekly report therefore
-    shuffles the ids of its own period rather than the whole history; the
-    result is the same as filtering ``current_time_entries``.
+    The other rows take part only to outdate older versions, so of them just the
+    id and the version are shuffled. A weekly report therefore shuffles the
+    whole rows of its own period alone, not of the history; the result is the
+    same as filtering ``current_time_entries``. Rows without an id are left out.
     """
-    candidates = time_entries.where(condition).select("id").distinct()
-    scoped = time_entries.join(candidates, "id", "left_semi")
-    return current_time_entries(scoped).where(condition)
+    always = {"id", *ENTRY_VERSION_ORDER}
+    marked = time_entries.where(F.col("id").isNotNull()).withColumn("_meets", F.coalesce(condition, F.lit(False)))
+    slim = marked.select("_meets", *[F.col(c) if c in always else F.when(F.col("_meets"), F.col(c)).alias(c) for c in time_entries.columns])
+    return current_time_entries(slim).where("_meets").drop("_meets")

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from timeledger.session import reliable_checkpoint
+
 ENTRY_FIELDS = ["id", "task", "description", "start", "end", "duration", "user"]
 
 ENTRIES_SNAPSHOT_SCHEMA = (
@@ -31,7 +33,9 @@ DEFAULT_ROWS_PER_DOCUMENT = 50_000
 
 def _buckets(df: DataFrame, key: str, rows_per_document: int) -> tuple[DataFrame, int]:
     """Tag rows with a document key: a hash bucket of about ``rows_per_document`` rows,
-    split further by row number within the bucket so no document exceeds the bound."""
+    split further by row number within the bucket so no document exceeds the bound.
+    The rows are materialised first, as counting them would otherwise compute them twice."""
+    df = reliable_checkpoint(df)
     n = df.count()
     n_buckets = max(1, math.ceil(n / rows_per_document))
     hashed = df.withColumn("_hash_bucket", F.pmod(F.xxhash64(key), F.lit(n_buckets)))
