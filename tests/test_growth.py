@@ -73,3 +73,21 @@ def test_runs_that_save_entries_read_the_history_once(spark, odd_root, tmp_path)
 def test_period_entries_scan_the_history_once(spark, odd_root):
     entries = spark.read.parquet(f"{odd_root}/time_entries.parquet")
     assert _scans(current_entries_where(entries, in_period(0, 1))) == 1
+
+
+def test_merging_known_rows_again_stores_only_newer_ones(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def record(df):
+        stored.append(df.count())
+        return df.checkpoint()
+
+    monkeypatch.setattr(merged_table, "reliable_checkpoint", record)
+    schema = "id STRING, at INT, text STRING"
+    rows = [(f"k{i}", 1, "old") for i in range(50)]
+    for lot in (rows, [*rows, ("k7", 2, "new"), ("k8", 0, "late")]):
+        merged_table.merge_rows(spark.createDataFrame(lot, schema), str(tmp_path), schema, "id", ["at"])
+    assert stored == [1]
+    merged_table.fold_versions(spark, str(tmp_path), schema, "id")
+    back = {tuple(r) for r in merged_table.read_version(spark, str(tmp_path), schema).collect()}
+    assert back == {*rows, ("k7", 2, "new")} - {("k7", 1, "old")}

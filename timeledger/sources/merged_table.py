@@ -73,13 +73,15 @@ def merge_rows(incoming: DataFrame, base: str, schema: str, key: str, order: Seq
     known = markers(spark, base, "v")
     version = max((_number(m["part"]) for m in known), default=0) + 1
     n_buckets = next((m["n_buckets"] for m in known if m["n_buckets"]), n_buckets)
-    newest = latest_per_key(incoming, [key], [F.col(c).desc() for c in order]).withColumn("bucket", bucket_of(key, n_buckets))
-    if known:
-        newest = reliable_checkpoint(newest)
-        stored = read_version(spark, base, schema, buckets=_distinct_buckets(newest))
-        old = stored.select(F.col(key).alias("_key"), F.struct(*order).alias("_order"))
-        is_new = F.col("_order").isNull() | (F.struct(*order) > F.col("_order"))
-        newest = reliable_checkpoint(newest.join(old, F.col(key).eqNullSafe(F.col("_key")), "left").where(is_new).drop("_key", "_order"))
+    newest_first = [F.col(c).desc() for c in order]
+    if not known:
+        newest = latest_per_key(incoming, [key], newest_first).withColumn("bucket", bucket_of(key, n_buckets))
+    else:
+        # Stored rows compete by their order alone, and win against equal ones.
+        stored = read_version(spark, base, schema).select(key, *order, F.lit(True).alias("_stored"))
+        rivals = incoming.withColumn("_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+        winners = latest_per_key(rivals, [key], [*newest_first, F.col("_stored").desc()]).where(~F.col("_stored")).drop("_stored")
+        newest = reliable_checkpoint(winners.withColumn("bucket", bucket_of(key, n_buckets)))
         touched = _distinct_buckets(newest)
         if not touched:
             commit_part(spark, base, "v", str(version), n_buckets=n_buckets)
@@ -98,7 +100,8 @@ def fold_versions(spark: SparkSession, base: str, schema: str, key: str) -> int:
     if known and not any(m["part"] == f"{version}{_FOLDED}" for m in known):
         n_buckets = next(m["n_buckets"] for m in known if m["n_buckets"])
         whole = read_version(spark, base, schema, version).withColumn("bucket", bucket_of(key, n_buckets))
-        _write(whole, base, f"{version}{_FOLDED}", n_buckets)
+        # The files that are read hold one bucket each, so no row has to move to another task.
+        _write_buckets(whole, base, f"{version}{_FOLDED}", n_buckets)
     return version
 
 
@@ -107,8 +110,12 @@ def _distinct_buckets(rows: DataFrame) -> list[int]:
 
 
 def _write(rows: DataFrame, base: str, part: str, n_buckets: int) -> None:
+    _write_buckets(rows.repartition(n_buckets, "bucket"), base, part, n_buckets)
+
+
+def _write_buckets(rows: DataFrame, base: str, part: str, n_buckets: int) -> None:
     path = part_path(base, "v", part)
-    rows.repartition(n_buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
     spark = rows.sparkSession
     written = _distinct_buckets(spark.read.schema("bucket INT").parquet(path))
     commit_part(spark, base, "v", part, buckets=written, n_buckets=n_buckets)
