@@ -91,3 +91,19 @@ def test_merging_known_rows_again_stores_only_newer_ones(spark, tmp_path, monkey
     merged_table.fold_versions(spark, str(tmp_path), schema, "id")
     back = {tuple(r) for r in merged_table.read_version(spark, str(tmp_path), schema).collect()}
     assert back == {*rows, ("k7", 2, "new")} - {("k7", 1, "old")}
+
+
+def test_runs_of_requests_share_the_current_entries(spark, odd_root, tmp_path, monkeypatch):
+    entries, teams, tasks, requests = (spark.read.parquet(f"{odd_root}/{n}.parquet") for n in ("time_entries", "teams", "tasks", "report_requests"))
+    resolved = []
+
+    def count(*args):
+        resolved.append(args)
+        return current_entries_where(*args)
+
+    monkeypatch.setattr(selections, "current_entries_where", count)
+    few = requests.where("request_id <= 4")
+    today = dt.date.fromisoformat(catalog.AS_OF)
+    runs = jobs.run_report_requests(entries, teams, tasks, few, today, str(tmp_path / "runs"), per_run=2)
+    assert len(resolved) == 1
+    assert sorted(map(tuple, runs.collect())) == sorted(map(tuple, jobs.run_report_requests(entries, teams, tasks, few, today, str(tmp_path / "one")).collect()))
