@@ -107,3 +107,5 @@ def test_runs_of_requests_share_the_current_entries(spark, odd_root, tmp_path, m
     runs = jobs.run_report_requests(entries, teams, tasks, few, today, str(tmp_path / "runs"), per_run=2)
     assert len(resolved) == 1
     assert sorted(map(tuple, runs.collect())) == sorted(map(tuple, jobs.run_report_requests(entries, teams, tasks, few, today, str(tmp_path / "one")).collect()))
+    outcomes = [sorted(map(tuple, jobs.read_request_status(spark, str(tmp_path / name)).collect())) for name in ("runs", "one")]
+    assert outcomes[0] == outcomes[1] and len(outcomes[0]) == 4
