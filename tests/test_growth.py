@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from timeledger import catalog
@@ -16,6 +17,31 @@ SLOTS = 20_000
 LABEL = 'a "b",\nc'
 
 
+@pytest.fixture(scope="module")
+def base(spark, tmp_path_factory):
+    """A folder of small saved tables with made-up people, entries and requests."""
+    folder, at = str(tmp_path_factory.mktemp("tables")), dt.datetime(2026, 3, 20)
+    user = "STRUCT<id: STRING, username: STRING, email: STRING, role: INT>"
+    members = [({"id": f"u{i}", "username": f"name {i}", "email": None, "role": 1},) for i in range(3)]
+    start = catalog.STANDARD_SPEC.start_ms
+    entries = [
+        (f"e{i}", f'{{"id": "k{i % 4}", "name": "n{i % 4}"}}', "", str(start + i * 3_600_000), None, "60000", (f"u{i % 3}", f"name {i % 3}"), True, "0", "t", at, i, 0)
+        for i in range(60)
+    ]
+    tables = {
+        "teams": ([("t", "first", 0, members)], f"team_id STRING, team_name STRING, team_pos INT, members ARRAY<STRUCT<user: {user}>>"),
+        "time_entries": (entries, "id STRING, task STRING, description STRING, start STRING, `end` STRING, duration STRING, user STRUCT<id: STRING, username: STRING>, "
+                         "billable BOOLEAN, at STRING, team_id STRING, fetched_at TIMESTAMP, response_id BIGINT, entry_pos INT"),
+        "tasks": ([(f"k{i}", f"k{i}", f"n{i}", (f"l{i}", f"list {i}"), ("f", None), ("s",), at) for i in range(3)],
+                  "lookup_id STRING, id STRING, name STRING, list STRUCT<id: STRING, name: STRING>, folder STRUCT<id: STRING, name: STRING>, space STRUCT<id: STRING>, fetched_at TIMESTAMP"),
+        "report_requests": ([(i, None, i if i < 4 else None, "2026-03-02", "2026-03-05", "UTC", "pt" if i % 2 else "en", at) for i in range(8)],
+                            "request_id INT, team_id STRING, member_no INT, start_date STRING, end_date STRING, tz STRING, lang STRING, requested_at TIMESTAMP"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
 def _wide_sheet(spark, path):
     """A made-up user with a column for each of many starts, and two projects with few filled cells."""
     slots = spark.range(SLOTS).select(F.timestamp_seconds(F.col("id") * 60).alias("slot"), "id")
@@ -46,8 +72,8 @@ def test_filled_cells_of_wide_timesheets(spark, tmp_path):
     ]
 
 
-def test_jobs_do_not_grow_with_the_requests(spark, odd_root, tmp_path):
-    entries, teams, tasks, requests = (spark.read.parquet(f"{odd_root}/{n}.parquet") for n in ("time_entries", "teams", "tasks", "report_requests"))
+def test_jobs_do_not_grow_with_the_requests(spark, base, tmp_path):
+    entries, teams, tasks, requests = (spark.read.parquet(f"{base}/{n}.parquet") for n in ("time_entries", "teams", "tasks", "report_requests"))
 
     def n_jobs(name, chosen):
         spark.sparkContext.setJobGroup(name, name)
@@ -62,16 +88,16 @@ def _scans(df):
     return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
 
 
-def test_runs_that_save_entries_read_the_history_once(spark, odd_root, tmp_path):
+def test_runs_that_save_entries_read_the_history_once(spark, base, tmp_path):
     for run in (jobs.timesheet_report_job, replay.save_run):
-        report = catalog.weekly_report(spark, odd_root)
+        report = catalog.weekly_report(spark, base)
         assert _scans(report.in_period) == 1
         run(report, str(tmp_path / run.__name__))
         assert _scans(report.selected) == 0
 
 
-def test_period_entries_scan_the_history_once(spark, odd_root):
-    entries = spark.read.parquet(f"{odd_root}/time_entries.parquet")
+def test_period_entries_scan_the_history_once(spark, base):
+    entries = spark.read.parquet(f"{base}/time_entries.parquet")
     assert _scans(current_entries_where(entries, in_period(0, 1))) == 1
 
 
@@ -93,8 +119,8 @@ def test_merging_known_rows_again_stores_only_newer_ones(spark, tmp_path, monkey
     assert back == {*rows, ("k7", 2, "new")} - {("k7", 1, "old")}
 
 
-def test_runs_of_requests_share_the_current_entries(spark, odd_root, tmp_path, monkeypatch):
-    entries, teams, tasks, requests = (spark.read.parquet(f"{odd_root}/{n}.parquet") for n in ("time_entries", "teams", "tasks", "report_requests"))
+def test_runs_of_requests_share_the_current_entries(spark, base, tmp_path, monkeypatch):
+    entries, teams, tasks, requests = (spark.read.parquet(f"{base}/{n}.parquet") for n in ("time_entries", "teams", "tasks", "report_requests"))
     resolved = []
 
     def count(*args):
@@ -102,7 +128,7 @@ def test_runs_of_requests_share_the_current_entries(spark, odd_root, tmp_path, m
         return current_entries_where(*args)
 
     monkeypatch.setattr(selections, "current_entries_where", count)
-    few = requests.where("request_id <= 4")
+    few = requests.where("request_id < 4")
     today = dt.date.fromisoformat(catalog.AS_OF)
     runs = jobs.run_report_requests(entries, teams, tasks, few, today, str(tmp_path / "runs"), per_run=2)
     assert len(resolved) == 1
