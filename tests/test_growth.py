@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from timeledger import catalog
+from timeledger.operators import summaries as S
 from timeledger.operators.periods import in_period
 from timeledger.operators.versions import current_entries_where
 from timeledger.plans import jobs, replay, selections
 from timeledger.plans.request_files import write_request_files
+from timeledger.session import reliable_checkpoint
 from timeledger.sources import merged_table
 from timeledger.sources import report_files as RF
 
@@ -135,3 +137,35 @@ def test_runs_of_requests_share_the_current_entries(spark, base, tmp_path, monke
     assert sorted(map(tuple, runs.collect())) == sorted(map(tuple, jobs.run_report_requests(entries, teams, tasks, few, today, str(tmp_path / "one")).collect()))
     outcomes = [sorted(map(tuple, jobs.read_request_status(spark, str(tmp_path / name)).collect())) for name in ("runs", "one")]
     assert outcomes[0] == outcomes[1] and len(outcomes[0]) == 4
+
+
+def test_requests_for_the_same_entries_do_not_store_them_again(spark, base, tmp_path, monkeypatch):
+    entries, teams, tasks, requests = (spark.read.parquet(f"{base}/{n}.parquet") for n in ("time_entries", "teams", "tasks", "report_requests"))
+    stored = []
+
+    def record(rows):
+        kept = reliable_checkpoint(rows)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(selections, "reliable_checkpoint", record)
+    jobs.run_report_requests(entries, teams, tasks, requests, catalog.AS_OF, str(tmp_path / "out"))
+    assert stored and max(stored) <= entries.count()
+    assert {r["status"] for r in jobs.read_request_status(spark, str(tmp_path / "out")).where("request_id > 3").collect()} == {"done"}
+
+
+def test_summed_times_give_the_shares_of_single_entries(spark, base):
+    entries, tasks = (spark.read.parquet(f"{base}/{n}.parquet") for n in ("time_entries", "tasks"))
+    # Made-up moves: the document of k3 is that of k1, which has one of its own, and that of k0 has an id of its own.
+    moves = [("k3", "k1", "moved", ("l9", "list 9")), ("k0", "k9", "gone", ("l8", "list 8"))]
+    moved = spark.createDataFrame(moves, "lookup_id STRING, id STRING, name STRING, list STRUCT<id: STRING, name: STRING>").withColumn("fetched_at", F.lit(dt.datetime(2026, 4, 1)))
+    tasks = tasks.unionByName(moved, allowMissingColumns=True)
+    hour, start = 3_600_000, catalog.STANDARD_SPEC.start_ms
+    # Bounds within the day, on an entry's start and a millisecond beside it.
+    spans = [(i, f"u{u}", start + i * 5 * hour + i % 3 - 1, start + (i * 7 + u) * hour + i % 2) for i in range(8) for u in range(3)]
+    chosen = spark.createDataFrame(spans, "key INT, user_id STRING, start_ms BIGINT, end_ms BIGINT")
+    summed = selections.project_share_by(selections.report_times(entries, tasks, chosen), chosen, "key")
+    single = S.project_share(selections.report_rows(entries, tasks, chosen, "key"), by=["key"])
+    rows = sorted(map(tuple, single.collect()))
+    assert sorted(map(tuple, summed.collect())) == rows
+    assert {"list 1", "list 9"} <= {r[2] for r in rows}
